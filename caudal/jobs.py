@@ -11,10 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caudal.plans import customers as CU
+from caudal.plans import delivery as D
 from caudal.plans import explore as X
 from caudal.plans import layers as L
+from caudal.plans import model as M
+from caudal.plans import pipeline as P
+from caudal.plans import quality as Q
+from caudal.plans import registry as RG
 from caudal.plans import reports as R
+from caudal.plans import trends as TR
+from caudal.sources import catalog as CA
 from caudal.sources import feeds
+from caudal.sources import tables as T
 
 
 def _silver_bills(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,3 +127,245 @@ def explore_avg_tax_percent(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def explore_rows_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.explore_rows_by_region(_joined(spark, source_dir))
+
+
+# Quality checks
+
+
+def audit_consumption_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.audit_consumption_nulls(_silver_bills(spark, source_dir))
+
+
+def audit_cutoff_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.audit_cutoff_nulls(_silver_cutoffs(spark, source_dir))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.null_profile(_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir))
+
+
+def rejected_consumption_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine list of unparseable bill values, saved and read back."""
+    rejected = Q.rejected_consumption_values(feeds.consumption_feed(spark, source_dir))
+    path = T.layer_path(T.work_root(spark, source_dir, "quarantine"), T.SILVER, "consumo_agua_rejeitados")
+    return T.save_and_reload(rejected, path)
+
+
+def rejected_cutoff_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine list of unparseable cutoff values, saved and read back."""
+    rejected = Q.rejected_cutoff_values(feeds.cutoff_feed(spark, source_dir))
+    path = T.layer_path(T.work_root(spark, source_dir, "quarantine"), T.SILVER, "corte_agua_rejeitados")
+    return T.save_and_reload(rejected, path)
+
+
+def status_spelling_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.status_spelling_report(feeds.cutoff_feed(spark, source_dir))
+
+
+def implausible_bills(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.implausible_bills(_silver_bills(spark, source_dir))
+
+
+def unmatched_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.unmatched_cutoffs(_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir))
+
+
+# Deliveries
+
+
+def dedup_consumption_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per delivered bill line, saved as a deduplicated Bronze table."""
+    dedup = D.first_arrival(feeds.consumption_feed(spark, source_dir))
+    path = T.layer_path(T.work_root(spark, source_dir, "dedup"), T.BRONZE, "consumo_agua_dedup")
+    return T.save_and_reload(dedup, path)
+
+
+def dedup_cutoff_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per delivered cutoff line, saved as a deduplicated Bronze table."""
+    dedup = D.first_arrival(feeds.cutoff_feed(spark, source_dir))
+    path = T.layer_path(T.work_root(spark, source_dir, "dedup"), T.BRONZE, "corte_agua_dedup")
+    return T.save_and_reload(dedup, path)
+
+
+def duplicate_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.duplicate_feed_lines(feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir))
+
+
+def file_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.file_manifest(feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir))
+
+
+def late_arrival_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.late_arrival_summary(feeds.consumption_feed(spark, source_dir))
+
+
+# Trends
+
+
+def monthly_consumption_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TR.monthly_consumption_by_region(_silver_bills(spark, source_dir))
+
+
+def monthly_consumption_pivot_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TR.monthly_consumption_pivot_by_region(_silver_bills(spark, source_dir))
+
+
+def consumption_rollup_region_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TR.consumption_rollup_region_city(_silver_bills(spark, source_dir))
+
+
+def consumption_percentiles_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TR.consumption_percentiles_by_city(_silver_bills(spark, source_dir))
+
+
+def distinct_customers_by_city_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TR.distinct_customers_by_city_approx(_silver_bills(spark, source_dir))
+
+
+def tax_share_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TR.tax_share_by_region(_silver_bills(spark, source_dir))
+
+
+def consumption_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TR.consumption_month_over_month(_silver_bills(spark, source_dir))
+
+
+def billing_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TR.billing_gaps(_silver_bills(spark, source_dir))
+
+
+def unusual_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TR.unusual_consumption(_silver_bills(spark, source_dir))
+
+
+# Customers
+
+
+def top_customers_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.top_customers_per_city(_silver_bills(spark, source_dir))
+
+
+def heavy_late_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.heavy_late_customers(_gold(spark, source_dir))
+
+
+def days_late_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.days_late_histogram(_silver_cutoffs(spark, source_dir))
+
+
+def consumption_lateness_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.consumption_lateness_correlation(matched_bills_cutoffs(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.customer_segments(_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir))
+
+
+def repeat_cutoff_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.repeat_cutoff_customers(_silver_cutoffs(spark, source_dir))
+
+
+def cutoff_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.cutoff_episodes(_silver_cutoffs(spark, source_dir))
+
+
+def cutoff_latest_prior_bill(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.cutoff_latest_prior_bill(_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir))
+
+
+def avg_bill_by_status_attached(spark: SparkSession, source_dir: str) -> DataFrame:
+    attached = CU.cutoff_latest_prior_bill(
+        _silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir), with_amount=True
+    )
+    return CU.avg_bill_by_status_attached(attached)
+
+
+def cutoff_rate_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.cutoff_rate_by_neighborhood(_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir))
+
+
+# Registry and identity
+
+
+def registry_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RG.registry_duplicates(feeds.registry(spark, source_dir))
+
+
+def registry_link_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RG.registry_link_customers(_silver_bills(spark, source_dir), feeds.registry(spark, source_dir))
+
+
+def customer_entity_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RG.customer_entity_components(
+        _silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir), feeds.registry(spark, source_dir)
+    )
+
+
+# Layer writes and pipeline runs
+
+
+def bronze_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save Bronze ``consumo_agua_raw`` and return it read back."""
+    bronze = L.bronze_consumption(feeds.consumption_feed(spark, source_dir))
+    root = T.work_root(spark, source_dir, "bronze")
+    return T.save_and_reload(bronze, T.layer_path(root, T.BRONZE, P.BRONZE_BILLS))
+
+
+def bronze_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save Bronze ``corte_agua_raw`` and return it read back."""
+    bronze = L.bronze_cutoffs(feeds.cutoff_feed(spark, source_dir))
+    root = T.work_root(spark, source_dir, "bronze")
+    return T.save_and_reload(bronze, T.layer_path(root, T.BRONZE, P.BRONZE_CUTOFFS))
+
+
+def refresh_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and save the five layer tables; their row counts."""
+    root = T.work_root(spark, source_dir, "layers")
+    return P.refresh_all_layers(spark, feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir), root)
+
+
+def gold_analysis_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the five Gold reports from the Gold table saved by ``refresh_all_layers``."""
+    return P.gold_analysis_reports(spark, T.work_root(spark, source_dir, "layers"))
+
+
+def exploratory_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the five exploratory reports from one name-only join."""
+    root = T.work_root(spark, source_dir, "explore")
+    return P.exploratory_analysis(
+        spark, feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir), root
+    )
+
+
+def preview_layer_rows(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """Any ``n`` Gold rows, for a quick look."""
+    return R.preview(_gold(spark, source_dir), n)
+
+
+# Relational model
+
+
+def _dedup_silver_bills(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.silver_consumption(D.first_arrival(feeds.consumption_feed(spark, source_dir)), "arquivo", "linha")
+
+
+def _dedup_silver_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.silver_cutoffs(D.first_arrival(feeds.cutoff_feed(spark, source_dir)), "arquivo", "linha")
+
+
+def model_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill ``consumo_agua.cliente`` and return it."""
+    table = M.model_customers(_gold(spark, source_dir))
+    return CA.replace_model_table(spark, table, CA.CUSTOMERS, T.work_root(spark, source_dir, "model"))
+
+
+def model_bills(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill ``consumo_agua.conta_consumo`` and return it."""
+    table = M.model_bills(_dedup_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir))
+    return CA.replace_model_table(spark, table, CA.BILLS, T.work_root(spark, source_dir, "model"))
+
+
+def model_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill ``consumo_agua.corte`` and return it."""
+    table = M.model_cutoffs(_dedup_silver_cutoffs(spark, source_dir))
+    return CA.replace_model_table(spark, table, CA.CUTOFFS, T.work_root(spark, source_dir, "model"))

@@ -8,9 +8,9 @@ skewed inner join, but not a full outer join, and never the output side.
 
 ``pair_join`` keeps the exact join semantics and spreads the work:
 
-1. Rows with a NULL in any key can never match.  They skip the shuffle and
-   are added back as unmatched rows, so a mass of NULL keys does not land in
-   one partition.
+1. Rows with a NULL in any key can never match.  Their join cell is a hash
+   of the row itself, so a mass of NULL keys spreads over all partitions
+   instead of landing in one, and outer joins return them as unmatched.
 2. Per-key row counts of both sides are computed with partial aggregation
    (skew-safe), and the heaviest keys above a threshold are kept: at most
    ``max_hot_keys`` of them, so the hot-key table has a proven size bound
@@ -72,9 +72,11 @@ def hot_keys(
     ``__pj_s1`` and ``__pj_s2`` (grid rows and columns).
     """
     m, n = F.col("__pj_m"), F.col("__pj_n")
-    left_counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("__pj_m"))
-    right_counts = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("__pj_n"))
-    stats = left_counts.join(right_counts, list(keys), "full").na.fill(0, ["__pj_m", "__pj_n"])
+    # One aggregation over both sides: a single shuffle, combined map-side.
+    tagged = left.select(*keys, F.lit(1).alias("__pj_l")).unionByName(right.select(*keys, F.lit(0).alias("__pj_l")))
+    stats = tagged.groupBy(*keys).agg(
+        F.sum("__pj_l").cast("long").alias("__pj_m"), F.sum(1 - F.col("__pj_l")).cast("long").alias("__pj_n")
+    )
     pairs = m * n
     heavy = stats.where((m > split_rows) | (n > split_rows) | (pairs > split_pairs))
     top = heavy.orderBy(F.desc(pairs + m + n), *[F.asc(k) for k in keys]).limit(max_hot_keys)
@@ -109,10 +111,12 @@ def pair_join(
     split_rows: int = SPLIT_ROWS,
     split_pairs: int = SPLIT_PAIRS,
     max_hot_keys: int = MAX_HOT_KEYS,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Equi-join ``left`` and ``right`` on ``left_keys[i] == right_keys[i]``.
 
-    ``how`` is ``inner``, ``left`` or ``full``.  NULL keys never match.
+    ``how`` is ``inner``, ``left`` or ``full``.  NULL keys never match,
+    unless ``null_safe`` is set: then NULL equals NULL, as in ``<=>``.
     The two sides must have disjoint column names; the output has every left
     column, then every right column, with NULLs on the missing side of an
     unmatched row.  Each matching pair appears once per pair of input rows,
@@ -127,15 +131,29 @@ def pair_join(
         raise ValueError(f"column names on both sides: {sorted(clash)}")
 
     left_cols, right_cols = list(left.columns), list(right.columns)
-    keys = _key_names(len(left_keys))
-    lk = left.select("*", *[F.col(c).alias(k) for c, k in zip(left_keys, keys)])
-    rk = right.select("*", *[F.col(c).alias(k) for c, k in zip(right_keys, keys)])
-    l_ok, r_ok = lk.where(_all_not_null(keys)), rk.where(_all_not_null(keys))
+    if null_safe:
+        # Each key becomes (is NULL, value or ''), which is never NULL.
+        keys = _key_names(2 * len(left_keys))
+
+        def encode(names: Sequence[str]) -> list[Column]:
+            out = []
+            for i, c in enumerate(names):
+                out.append(F.col(c).isNull().alias(keys[2 * i]))
+                out.append(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(keys[2 * i + 1]))
+            return out
+
+        lk = left.select("*", *encode(left_keys))
+        rk = right.select("*", *encode(right_keys))
+    else:
+        keys = _key_names(len(left_keys))
+        lk = left.select("*", *[F.col(c).alias(k) for c, k in zip(left_keys, keys)])
+        rk = right.select("*", *[F.col(c).alias(k) for c, k in zip(right_keys, keys)])
+    complete = _all_not_null(keys)
 
     hot = F.broadcast(
         hot_keys(
-            l_ok.select(*keys),
-            r_ok.select(*keys),
+            lk.where(complete).select(*keys),
+            rk.where(complete).select(*keys),
             keys,
             split_rows=split_rows,
             split_pairs=split_pairs,
@@ -144,45 +162,34 @@ def pair_join(
     )
 
     s1, s2 = F.coalesce(F.col("__pj_s1"), F.lit(1)), F.coalesce(F.col("__pj_s2"), F.lit(1))
-    l_salted = (
-        l_ok.join(hot, keys, "left")
-        .withColumn("__pj_a", F.pmod(F.xxhash64(*left_cols), s1).cast("int"))
-        .withColumn("__pj_b", F.explode(F.sequence(F.lit(0), s2 - 1)))
-        .select(
-            *left_cols,
-            *keys,
-            (F.col("__pj_a") * s2 + F.col("__pj_b")).alias(_CELL),
-            F.col("__pj_n").alias("__pj_left_partners"),
-            F.lit(True).alias(_LEFT_MARK),
-        )
-    )
-    r_salted = (
-        r_ok.join(hot, keys, "left")
-        .withColumn("__pj_b", F.pmod(F.xxhash64(*right_cols), s2).cast("int"))
-        .withColumn("__pj_a", F.explode(F.sequence(F.lit(0), s1 - 1)))
-        .select(
-            *right_cols,
-            *keys,
-            (F.col("__pj_a") * s2 + F.col("__pj_b")).alias(_CELL),
-            F.col("__pj_m").alias("__pj_right_partners"),
-            F.lit(True).alias(_RIGHT_MARK),
+
+    def salted(side: DataFrame, cols: list[str], is_left: bool, partners: str, mark: str) -> DataFrame:
+        # Left rows take a row band and are copied across the column bands;
+        # right rows take a column band and are copied across the row bands.
+        own_band = F.pmod(F.xxhash64(*cols), s1 if is_left else s2)
+        copies = s2 if is_left else s1
+        band, copy = F.col("__pj_band"), F.col("__pj_copy")
+        grid_cell = band * s2 + copy if is_left else copy * s2 + band
+        # Rows with a NULL key can never match; their cell is a hash of the
+        # row, so they spread over all partitions instead of meeting in one.
+        cell = F.when(complete, grid_cell).otherwise(F.xxhash64(*cols))
+        return (
+            side.join(hot, keys, "left")
+            .select(
+                "*",
+                own_band.cast("long").alias("__pj_band"),
+                F.explode(F.sequence(F.lit(0), copies - 1)).alias("__pj_copy"),
+            )
+            .select(*cols, *keys, cell.alias(_CELL), F.col(partners).alias(partners + "_of"), F.lit(True).alias(mark))
         )
-    )
+
+    l_salted = salted(lk, left_cols, True, "__pj_n", _LEFT_MARK)
+    r_salted = salted(rk, right_cols, False, "__pj_m", _RIGHT_MARK)
 
     joined = l_salted.join(r_salted, [*keys, _CELL], how)
     if how in ("left", "full"):
         # A left copy alone in its cell while its key has right rows elsewhere.
-        joined = joined.where(
-            F.col(_RIGHT_MARK).isNotNull() | (F.coalesce(F.col("__pj_left_partners"), F.lit(0)) == 0)
-        )
-    if how == "full":
-        joined = joined.where(
-            F.col(_LEFT_MARK).isNotNull() | (F.coalesce(F.col("__pj_right_partners"), F.lit(0)) == 0)
-        )
-    out = joined.select(*left_cols, *right_cols)
-
-    if how in ("left", "full"):
-        out = out.unionByName(lk.where(~_all_not_null(keys)).select(*left_cols), allowMissingColumns=True)
+        joined = joined.where(F.col(_RIGHT_MARK).isNotNull() | (F.coalesce(F.col("__pj_n_of"), F.lit(0)) == 0))
     if how == "full":
-        out = out.unionByName(rk.where(~_all_not_null(keys)).select(*right_cols), allowMissingColumns=True)
-    return out.select(*left_cols, *right_cols)
+        joined = joined.where(F.col(_LEFT_MARK).isNotNull() | (F.coalesce(F.col("__pj_m_of"), F.lit(0)) == 0))
+    return joined.select(*left_cols, *right_cols)
