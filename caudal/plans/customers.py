@@ -304,3 +304,127 @@ def cutoff_rate_by_neighborhood(silver_bills: DataFrame, silver_cutoffs: DataFra
         .agg(F.count(F.lit(1)).alias("clientes"), F.count("__hit").alias("clientes_com_corte"))
         .withColumn("taxa", F.col("clientes_com_corte").cast("double") / F.col("clientes").cast("double"))
     )
+
+
+# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+
+TOP_CUSTOMERS_PER_CITY_SQL = f"""
+WITH {L.SILVER_CTES_SQL},
+totals AS (SELECT cidade, nome_cliente, bairro, sum(consumo_m3) AS consumo_total FROM silver_consumption
+           WHERE cidade IS NOT NULL AND nome_cliente IS NOT NULL AND consumo_m3 IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY cidade ORDER BY consumo_total DESC, nome_cliente,
+                                                  bairro NULLS LAST) AS INTEGER) AS posicao FROM totals)
+SELECT cidade, posicao, nome_cliente, bairro, consumo_total FROM ranked WHERE posicao <= 5
+"""
+
+HEAVY_LATE_CUSTOMERS_SQL = f"""
+WITH {L.GOLD_CTES_SQL}
+SELECT nome_cliente, cidade, bairro, max(consumo_m3) AS maior_consumo, max(tempo_atraso_dias) AS maior_atraso
+FROM gold WHERE nome_cliente IS NOT NULL AND consumo_m3 IS NOT NULL AND tempo_atraso_dias IS NOT NULL
+GROUP BY ALL
+ORDER BY maior_consumo DESC, maior_atraso DESC, nome_cliente NULLS LAST, cidade NULLS LAST, bairro NULLS LAST
+LIMIT 10
+"""
+
+DAYS_LATE_HISTOGRAM_SQL = f"""
+WITH {L.SILVER_CTES_SQL}
+SELECT status_corte,
+       CASE WHEN tempo_atraso_dias < 0 THEN 'negativo' WHEN tempo_atraso_dias < 30 THEN '0-29'
+            WHEN tempo_atraso_dias < 60 THEN '30-59' WHEN tempo_atraso_dias < 90 THEN '60-89'
+            WHEN tempo_atraso_dias < 120 THEN '90-119' WHEN tempo_atraso_dias < 180 THEN '120-179' ELSE '180+' END AS faixa,
+       count(*) AS cortes
+FROM silver_cutoffs WHERE status_corte IS NOT NULL AND tempo_atraso_dias IS NOT NULL GROUP BY ALL
+"""
+
+CONSUMPTION_LATENESS_CORRELATION_SQL = f"""
+WITH {L.SILVER_CTES_SQL},
+m AS (SELECT CAST(b.consumo_m3 AS DOUBLE) x, CAST(b.valor_conta AS DOUBLE) v, CAST(c.tempo_atraso_dias AS DOUBLE) d
+      FROM silver_consumption b JOIN silver_cutoffs c ON b.nome_cliente = c.nome_cliente
+       AND b.cidade = c.cidade_corte_derivada AND b.bairro = c.bairro_corte_derivado
+      WHERE b.consumo_m3 IS NOT NULL AND b.valor_conta IS NOT NULL AND c.tempo_atraso_dias IS NOT NULL)
+SELECT count(*) AS pares,
+       CASE WHEN count(*) >= 2 THEN covar_pop(x, d) / nullif(stddev_pop(x) * stddev_pop(d), 0) END AS corr_consumo_atraso,
+       CASE WHEN count(*) >= 2 THEN covar_pop(v, d) / nullif(stddev_pop(v) * stddev_pop(d), 0) END AS corr_conta_atraso,
+       CASE WHEN count(*) >= 2 THEN covar_pop(x, v) / nullif(stddev_pop(x) * stddev_pop(v), 0) END AS corr_consumo_conta
+FROM m
+"""
+
+# The exact decimal mean, rounded half up to 7 places, as an integer of 1e-7 units.
+_MEAN7_SQL = (
+    "sign(sum(CAST(consumo_m3 * 1000 AS HUGEINT))) * ((abs(sum(CAST(consumo_m3 * 1000 AS HUGEINT))) * 20000"
+    " + count(consumo_m3)) // (2 * count(consumo_m3)))"
+)
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH {L.SILVER_CTES_SQL},
+means AS (SELECT nome_cliente, cidade, bairro, {_MEAN7_SQL} AS m FROM silver_consumption
+          WHERE nome_cliente IS NOT NULL GROUP BY ALL HAVING count(consumo_m3) > 0),
+ranked AS (SELECT *, count(*) OVER (ORDER BY m RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS r,
+                  count(*) OVER () AS n FROM means),
+cut AS (SELECT DISTINCT nome_cliente, cidade_corte_derivada, bairro_corte_derivado FROM silver_cutoffs)
+SELECT r.nome_cliente, r.cidade, r.bairro, CAST(r.m AS DOUBLE) / 10000000 AS consumo_medio,
+       CAST(ceil(4 * r.r / r.n) AS INTEGER) AS quartil_consumo, c.nome_cliente IS NOT NULL AS tem_corte
+FROM ranked r LEFT JOIN cut c ON r.nome_cliente = c.nome_cliente AND r.cidade = c.cidade_corte_derivada
+  AND r.bairro = c.bairro_corte_derivado
+"""
+
+REPEAT_CUTOFF_CUSTOMERS_SQL = f"""
+WITH {L.SILVER_CTES_SQL},
+d AS (SELECT DISTINCT nome_cliente, cidade_corte_derivada, bairro_corte_derivado, data_corte FROM silver_cutoffs
+      WHERE nome_cliente IS NOT NULL AND data_corte IS NOT NULL AND status_corte = 'efetivado'),
+g AS (SELECT *, date_diff('day', lag(data_corte) OVER (PARTITION BY nome_cliente, cidade_corte_derivada,
+                 bairro_corte_derivado ORDER BY data_corte), data_corte) AS gap FROM d)
+SELECT nome_cliente, cidade_corte_derivada, bairro_corte_derivado, count(*) AS cortes_efetivados,
+       min(data_corte) AS primeiro_corte, max(data_corte) AS ultimo_corte, CAST(min(gap) AS INTEGER) AS menor_intervalo_dias
+FROM g GROUP BY ALL HAVING count(*) >= 2 AND min(gap) <= 365
+"""
+
+CUTOFF_EPISODES_SQL = f"""
+WITH {L.SILVER_CTES_SQL},
+d AS (SELECT nome_cliente, cidade_corte_derivada, bairro_corte_derivado, data_corte, count(*) AS n FROM silver_cutoffs
+      WHERE nome_cliente IS NOT NULL AND data_corte IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, CASE WHEN date_diff('day', lag(data_corte) OVER w, data_corte) <= 60 THEN 0 ELSE 1 END AS start FROM d
+      WINDOW w AS (PARTITION BY nome_cliente, cidade_corte_derivada, bairro_corte_derivado ORDER BY data_corte)),
+e AS (SELECT *, sum(start) OVER (PARTITION BY nome_cliente, cidade_corte_derivada, bairro_corte_derivado ORDER BY data_corte
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episodio FROM s)
+SELECT nome_cliente, cidade_corte_derivada, bairro_corte_derivado, CAST(episodio AS INTEGER) AS episodio,
+       min(data_corte) AS inicio, max(data_corte) AS fim, sum(n) AS registros
+FROM e GROUP BY ALL
+"""
+
+_ATTACHED_CTES_SQL = f"""
+{L.SILVER_CTES_SQL},
+due AS (SELECT nome_cliente, cidade, bairro, data_vencimento, count(*) AS contas_no_vencimento,
+               avg(valor_conta) AS valor_medio
+        FROM silver_consumption
+        WHERE nome_cliente IS NOT NULL AND cidade IS NOT NULL AND bairro IS NOT NULL AND data_vencimento IS NOT NULL
+        GROUP BY ALL),
+attached AS (
+  SELECT c.nome_cliente, c.cidade_corte_derivada, c.bairro_corte_derivado, c.data_corte, c.status_corte,
+         c.tempo_atraso_dias, d.data_vencimento, coalesce(d.contas_no_vencimento, 0) AS contas_no_vencimento,
+         CAST(date_diff('day', d.data_vencimento, c.data_corte) AS INTEGER) AS dias_apos_vencimento, d.valor_medio
+  FROM silver_cutoffs c ASOF LEFT JOIN due d
+    ON c.nome_cliente = d.nome_cliente AND c.cidade_corte_derivada = d.cidade
+   AND c.bairro_corte_derivado = d.bairro AND c.data_corte >= d.data_vencimento)
+"""
+
+CUTOFF_LATEST_PRIOR_BILL_SQL = f"WITH {_ATTACHED_CTES_SQL} SELECT * EXCLUDE (valor_medio) FROM attached"
+
+AVG_BILL_BY_STATUS_ATTACHED_SQL = f"""
+WITH {_ATTACHED_CTES_SQL}
+SELECT status_corte, avg(CAST(valor_medio AS DOUBLE)) AS media_valor_conta, count(*) AS cortes FROM attached
+WHERE status_corte IS NOT NULL AND data_vencimento IS NOT NULL AND valor_medio IS NOT NULL
+GROUP BY status_corte ORDER BY media_valor_conta DESC, status_corte
+"""
+
+CUTOFF_RATE_BY_NEIGHBORHOOD_SQL = f"""
+WITH {L.SILVER_CTES_SQL},
+billed AS (SELECT DISTINCT replace(cidade, ' ', '') AS cidade, replace(bairro, ' ', '') AS bairro, nome_cliente
+           FROM silver_consumption WHERE nome_cliente IS NOT NULL AND cidade IS NOT NULL AND bairro IS NOT NULL),
+cut AS (SELECT DISTINCT cidade_corte_derivada, bairro_corte_derivado, nome_cliente FROM silver_cutoffs)
+SELECT b.cidade, b.bairro, count(*) AS clientes, count(c.nome_cliente) AS clientes_com_corte,
+       count(c.nome_cliente) / count(*) AS taxa
+FROM billed b LEFT JOIN cut c ON b.cidade = c.cidade_corte_derivada AND b.bairro = c.bairro_corte_derivado
+ AND b.nome_cliente = c.nome_cliente
+GROUP BY b.cidade, b.bairro
+"""

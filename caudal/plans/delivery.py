@@ -101,3 +101,41 @@ def late_arrival_summary(consumption_feed: DataFrame, late_after_days: int = LAT
         )
     )
 
+
+
+# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+
+DEDUP_CONSUMPTION_FEED_SQL = """
+SELECT * FROM consumo_agua QUALIFY row_number() OVER (PARTITION BY arquivo, linha ORDER BY recebido_em) = 1
+"""
+
+DEDUP_CUTOFF_FEED_SQL = """
+SELECT * FROM corte_agua QUALIFY row_number() OVER (PARTITION BY arquivo, linha ORDER BY recebido_em) = 1
+"""
+
+_LINES_SQL = """
+SELECT '{feed}' AS feed, arquivo, linha, count(*) AS copias, count(DISTINCT recebido_em) AS cargas,
+       min(recebido_em) AS primeiro_recebimento, max(recebido_em) AS ultimo_recebimento
+FROM {feed} GROUP BY arquivo, linha HAVING count(*) >= 2
+"""
+DUPLICATE_FEED_LINES_SQL = _LINES_SQL.format(feed="consumo_agua") + " UNION ALL " + _LINES_SQL.format(feed="corte_agua")
+
+_MANIFEST_SQL = """
+SELECT '{feed}' AS feed, arquivo, count(DISTINCT recebido_em) AS cargas, count(DISTINCT linha) AS linhas_distintas,
+       min(linha) AS primeira_linha, max(linha) AS ultima_linha,
+       max(linha) - min(linha) + 1 - count(DISTINCT linha) AS linhas_faltantes,
+       min(recebido_em) AS primeiro_recebimento, max(recebido_em) AS ultimo_recebimento
+FROM {feed} GROUP BY arquivo
+"""
+FILE_MANIFEST_SQL = _MANIFEST_SQL.format(feed="consumo_agua") + " UNION ALL " + _MANIFEST_SQL.format(feed="corte_agua")
+
+LATE_ARRIVAL_SUMMARY_SQL = """
+WITH m AS (
+  SELECT CASE WHEN regexp_full_match(trim(mes_referencia_str), '(0[1-9]|1[0-2])/[0-9]{4}')
+              THEN make_date(CAST(substr(trim(mes_referencia_str), 4, 4) AS INT), CAST(substr(trim(mes_referencia_str), 1, 2) AS INT), 1)
+         END AS mes, recebido_em
+  FROM consumo_agua)
+SELECT mes, count(*) AS linhas, count(*) FILTER (WHERE date_diff('day', last_day(mes), CAST(recebido_em AS DATE)) > 30) AS atrasadas,
+       CAST(max(date_diff('day', last_day(mes), CAST(recebido_em AS DATE))) AS INTEGER) AS atraso_max_dias
+FROM m WHERE mes IS NOT NULL GROUP BY mes
+"""

@@ -121,3 +121,61 @@ EXPLORE_REPORTS = {
     "explore_avg_tax_percent": explore_avg_tax_percent,
     "explore_rows_by_region": explore_rows_by_region,
 }
+
+
+# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+
+_NUMERAL_SQL = r"TRY_CAST(nullif(regexp_extract({c}, '^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$', 1), '') AS DOUBLE)"
+_ISO_SQL = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"
+
+EXPLORE_JOINED_CTE_SQL = f"""
+joined AS (
+  SELECT b.nome_cliente, b.regiao, b.cidade, b.bairro, b.consumo_m3, b.valor_conta, b.valor_imposto,
+         b.mes_referencia_str, b.data_vencimento, c.tempo_atraso_conta, c.data_corte, c.status_corte, c.localidade
+  FROM (SELECT upper(trim(nome_cliente)) AS nome_cliente, regiao, cidade, bairro,
+               {_NUMERAL_SQL.format(c="consumo_m3_str")} AS consumo_m3,
+               {_NUMERAL_SQL.format(c="valor_conta_str")} AS valor_conta,
+               {_NUMERAL_SQL.format(c="valor_imposto_str")} AS valor_imposto,
+               mes_referencia_str, {_ISO_SQL.format(c="data_vencimento_str")} AS data_vencimento
+        FROM consumo_agua) b
+  LEFT JOIN (SELECT upper(trim(nome_cliente)) AS nome_cliente,
+                    {_NUMERAL_SQL.format(c="tempo_atraso_conta")} AS tempo_atraso_conta,
+                    {_ISO_SQL.format(c="data_corte_str")} AS data_corte, status_corte, localidade
+             FROM corte_agua) c
+  ON b.nome_cliente = c.nome_cliente
+)
+"""
+
+EXPLORE_JOINED_BY_NAME_SQL = f"WITH {EXPLORE_JOINED_CTE_SQL} SELECT * FROM joined"
+
+EXPLORE_TOP_CONSUMERS_SQL = f"""
+WITH {EXPLORE_JOINED_CTE_SQL}
+SELECT * FROM joined
+ORDER BY consumo_m3 DESC NULLS LAST, tempo_atraso_conta DESC NULLS LAST, nome_cliente NULLS LAST, regiao NULLS LAST,
+         cidade NULLS LAST, bairro NULLS LAST, valor_conta NULLS LAST, valor_imposto NULLS LAST,
+         mes_referencia_str NULLS LAST, data_vencimento NULLS LAST, data_corte NULLS LAST, status_corte NULLS LAST,
+         localidade NULLS LAST
+LIMIT 10
+"""
+
+EXPLORE_AVG_CONSUMPTION_BY_NEIGHBORHOOD_SQL = f"""
+WITH {EXPLORE_JOINED_CTE_SQL}
+SELECT bairro, avg(consumo_m3) AS media_consumo FROM joined GROUP BY bairro
+ORDER BY media_consumo DESC NULLS LAST, bairro NULLS LAST
+"""
+
+EXPLORE_AVG_BILL_CARRIED_OUT_SQL = f"""
+WITH {EXPLORE_JOINED_CTE_SQL}
+SELECT avg(valor_conta) AS media_valor_conta FROM joined WHERE status_corte = 'Efetivado'
+"""
+
+EXPLORE_AVG_TAX_PERCENT_SQL = f"""
+WITH {EXPLORE_JOINED_CTE_SQL}
+SELECT avg(valor_imposto / valor_conta * 100) AS media_percentual_imposto FROM joined
+WHERE valor_conta <> 0 AND valor_imposto IS NOT NULL
+"""
+
+EXPLORE_ROWS_BY_REGION_SQL = f"""
+WITH {EXPLORE_JOINED_CTE_SQL}
+SELECT regiao, count(*) AS count FROM joined GROUP BY regiao ORDER BY count DESC, regiao NULLS LAST
+"""

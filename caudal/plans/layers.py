@@ -188,3 +188,79 @@ def gold_customers(bills: DataFrame, cutoffs: DataFrame, symmetric: bool = False
         ],
         *[F.col(_C + c).alias(c) for c in ("tempo_atraso_dias", "data_corte", "status_corte")],
     )
+
+
+# Reference SQL (DuckDB) over the raw tables ``consumo_agua`` and
+# ``corte_agua``; tests compare the Spark plans above with it.
+
+SILVER_CONSUMPTION_SQL = r"""
+SELECT
+  trim(lower(regiao)) AS regiao,
+  trim(lower(cidade)) AS cidade,
+  trim(lower(bairro)) AS bairro,
+  TRY_CAST(nullif(regexp_extract(consumo_m3_str, '^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(18,3)) AS consumo_m3,
+  TRY_CAST(nullif(regexp_extract(valor_conta_str, '^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(18,2)) AS valor_conta,
+  TRY_CAST(nullif(regexp_extract(valor_imposto_str, '^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(18,2)) AS valor_imposto,
+  trim(lower(nome_cliente)) AS nome_cliente,
+  trim(mes_referencia_str) AS mes_referencia,
+  CASE WHEN regexp_full_match(regexp_replace(data_vencimento_str, 'dd$', ''), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+       THEN CAST(try_strptime(regexp_replace(data_vencimento_str, 'dd$', ''), '%d/%m/%Y') AS DATE) END AS data_vencimento
+FROM consumo_agua
+"""
+
+SILVER_CUTOFFS_SQL = r"""
+SELECT
+  trim(lower(nome_cliente)) AS nome_cliente,
+  TRY_CAST(nullif(regexp_extract(tempo_atraso_conta, '^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$', 1), '') AS INTEGER) AS tempo_atraso_dias,
+  CASE WHEN regexp_full_match(data_corte_str, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+       THEN CAST(try_strptime(data_corte_str, '%d/%m/%Y') AS DATE) END AS data_corte,
+  trim(lower(status_corte)) AS status_corte,
+  replace(string_split(trim(lower(localidade)), ' - ')[1], ' ', '') AS cidade_corte_derivada,
+  replace(string_split(trim(lower(localidade)), ' - ')[2], ' ', '') AS bairro_corte_derivado
+FROM corte_agua
+"""
+
+SILVER_CTES_SQL = f"silver_consumption AS ({SILVER_CONSUMPTION_SQL}), silver_cutoffs AS ({SILVER_CUTOFFS_SQL})"
+
+MATCHED_BILLS_CUTOFFS_SQL = f"""
+WITH {SILVER_CTES_SQL}
+SELECT b.*, c.tempo_atraso_dias, c.data_corte, c.status_corte
+FROM silver_consumption b JOIN silver_cutoffs c
+  ON b.nome_cliente = c.nome_cliente AND b.cidade = c.cidade_corte_derivada AND b.bairro = c.bairro_corte_derivado
+"""
+
+MATCHED_BILLS_CUTOFFS_SYMMETRIC_SQL = f"""
+WITH {SILVER_CTES_SQL}
+SELECT b.*, c.tempo_atraso_dias, c.data_corte, c.status_corte
+FROM silver_consumption b JOIN silver_cutoffs c
+  ON b.nome_cliente = c.nome_cliente AND replace(b.cidade, ' ', '') = c.cidade_corte_derivada
+ AND replace(b.bairro, ' ', '') = c.bairro_corte_derivado
+"""
+
+_GOLD_SELECT_SQL = """
+SELECT coalesce(b.nome_cliente, c.nome_cliente) AS nome_cliente,
+       coalesce(b.cidade, c.cidade_corte_derivada) AS cidade,
+       coalesce(b.bairro, c.bairro_corte_derivado) AS bairro,
+       b.regiao, b.consumo_m3, b.valor_conta, b.valor_imposto, b.mes_referencia, b.data_vencimento,
+       c.tempo_atraso_dias, c.data_corte, c.status_corte
+FROM silver_consumption b FULL OUTER JOIN silver_cutoffs c
+"""
+
+GOLD_CTES_SQL = (
+    f"{SILVER_CTES_SQL}, gold AS ({_GOLD_SELECT_SQL} ON b.nome_cliente = c.nome_cliente"
+    " AND b.cidade = c.cidade_corte_derivada AND b.bairro = c.bairro_corte_derivado)"
+)
+GOLD_SYMMETRIC_CTES_SQL = (
+    f"{SILVER_CTES_SQL}, gold AS ({_GOLD_SELECT_SQL} ON b.nome_cliente = c.nome_cliente"
+    " AND replace(b.cidade, ' ', '') = c.cidade_corte_derivada AND replace(b.bairro, ' ', '') = c.bairro_corte_derivado)"
+)
+
+SILVER_CONSUMPTION_QUERY_SQL = f"WITH {SILVER_CTES_SQL} SELECT * FROM silver_consumption"
+SILVER_CUTOFFS_QUERY_SQL = f"WITH {SILVER_CTES_SQL} SELECT * FROM silver_cutoffs"
+GOLD_CUSTOMERS_SQL = f"WITH {GOLD_CTES_SQL} SELECT * FROM gold"
+GOLD_CUSTOMERS_SYMMETRIC_SQL = f"WITH {GOLD_SYMMETRIC_CTES_SQL} SELECT * FROM gold"
+BRONZE_CONSUMPTION_SQL = (
+    "SELECT regiao, cidade, bairro, consumo_m3_str, valor_conta_str, valor_imposto_str, nome_cliente,"
+    " mes_referencia_str, data_vencimento_str FROM consumo_agua"
+)
+BRONZE_CUTOFFS_SQL = "SELECT nome_cliente, tempo_atraso_conta, data_corte_str, status_corte, localidade FROM corte_agua"

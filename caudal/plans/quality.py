@@ -150,3 +150,80 @@ def unmatched_cutoffs(silver_bills: DataFrame, silver_cutoffs: DataFrame, **join
         .otherwise("sem_conta")
     )
     return with_spaces.select(*L.SILVER_CUTOFF_COLUMNS, causa.alias("causa"))
+
+
+# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+
+AUDIT_CONSUMPTION_NULLS_SQL = f"""
+WITH {L.SILVER_CTES_SQL}
+SELECT sum(CASE WHEN consumo_m3 IS NULL THEN 1 ELSE 0 END) AS total_nulos_consumo_m3,
+       sum(CASE WHEN valor_conta IS NULL THEN 1 ELSE 0 END) AS total_nulos_valor_conta,
+       sum(CASE WHEN data_vencimento IS NULL THEN 1 ELSE 0 END) AS total_nulos_data_vencimento
+FROM silver_consumption
+"""
+
+AUDIT_CUTOFF_NULLS_SQL = f"""
+WITH {L.SILVER_CTES_SQL}
+SELECT sum(CASE WHEN data_corte IS NULL THEN 1 ELSE 0 END) AS total_nulos_data_corte,
+       sum(CASE WHEN tempo_atraso_dias IS NULL THEN 1 ELSE 0 END) AS total_nulos_tempo_atraso_dias
+FROM silver_cutoffs
+"""
+
+_PROFILE_BRANCH_SQL = (
+    "SELECT '{table}' AS tabela, '{col}' AS coluna, count(*) FILTER (WHERE {col} IS NULL) AS nulos,"
+    " count(*) AS linhas FROM {view}"
+)
+NULL_PROFILE_SQL = f"WITH {L.SILVER_CTES_SQL} " + " UNION ALL ".join(
+    [_PROFILE_BRANCH_SQL.format(table="consumo_agua_silver", col=c, view="silver_consumption") for c in L.SILVER_CONSUMPTION_COLUMNS]
+    + [_PROFILE_BRANCH_SQL.format(table="corte_agua_silver", col=c, view="silver_cutoffs") for c in L.SILVER_CUTOFF_COLUMNS]
+)
+
+_REJECT_SQL = "SELECT arquivo, linha, recebido_em, '{raw}' AS coluna, {raw} AS valor FROM t WHERE {raw} IS NOT NULL AND {clean} IS NULL"
+
+REJECTED_CONSUMPTION_VALUES_SQL = (
+    "WITH t AS (SELECT c.*, s.* EXCLUDE (regiao, cidade, bairro, nome_cliente) FROM consumo_agua c POSITIONAL JOIN "
+    f"({L.SILVER_CONSUMPTION_SQL}) s) "
+    + " UNION ALL ".join(
+        _REJECT_SQL.format(raw=r, clean=c)
+        for r, c in (
+            ("consumo_m3_str", "consumo_m3"),
+            ("valor_conta_str", "valor_conta"),
+            ("valor_imposto_str", "valor_imposto"),
+            ("data_vencimento_str", "data_vencimento"),
+        )
+    )
+)
+
+REJECTED_CUTOFF_VALUES_SQL = (
+    "WITH t AS (SELECT c.*, s.tempo_atraso_dias, s.data_corte FROM corte_agua c POSITIONAL JOIN "
+    f"({L.SILVER_CUTOFFS_SQL}) s) "
+    + " UNION ALL ".join(
+        _REJECT_SQL.format(raw=r, clean=c) for r, c in (("tempo_atraso_conta", "tempo_atraso_dias"), ("data_corte_str", "data_corte"))
+    )
+)
+
+STATUS_SPELLING_REPORT_SQL = """
+SELECT status_corte AS status_bruto, trim(lower(status_corte)) AS status_normalizado, count(*) AS linhas
+FROM corte_agua GROUP BY status_corte
+"""
+
+IMPLAUSIBLE_BILLS_SQL = f"""
+WITH {L.SILVER_CTES_SQL}
+SELECT *, CASE WHEN consumo_m3 < 0 THEN 'consumo_negativo' WHEN valor_conta < 0 THEN 'conta_negativa'
+               WHEN valor_imposto > valor_conta THEN 'imposto_maior_que_conta' END AS motivo
+FROM silver_consumption
+WHERE consumo_m3 < 0 OR valor_conta < 0 OR valor_imposto > valor_conta
+"""
+
+UNMATCHED_CUTOFFS_SQL = f"""
+WITH {L.SILVER_CTES_SQL}
+SELECT c.*, CASE WHEN c.nome_cliente IS NULL THEN 'nome_nulo'
+                 WHEN c.cidade_corte_derivada IS NULL OR c.bairro_corte_derivado IS NULL THEN 'local_nulo'
+                 WHEN EXISTS (SELECT 1 FROM silver_consumption b WHERE b.nome_cliente = c.nome_cliente
+                              AND replace(b.cidade, ' ', '') = c.cidade_corte_derivada
+                              AND replace(b.bairro, ' ', '') = c.bairro_corte_derivado) THEN 'espacos'
+                 ELSE 'sem_conta' END AS causa
+FROM silver_cutoffs c
+WHERE NOT EXISTS (SELECT 1 FROM silver_consumption b WHERE b.nome_cliente = c.nome_cliente
+                  AND b.cidade = c.cidade_corte_derivada AND b.bairro = c.bairro_corte_derivado)
+"""

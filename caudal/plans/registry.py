@@ -102,3 +102,24 @@ def customer_entity_components(silver_bills: DataFrame, silver_cutoffs: DataFram
     )
     comps = connected_components(nodes, reg_edges.unionByName(cut_edges))
     return comps.select(F.col("node").alias("no"), F.col("component").alias("componente"), F.col("size").alias("tamanho"))
+
+
+# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+
+REGISTRY_DUPLICATES_SQL = """
+SELECT trim(lower(nome)) AS nome, trim(lower(cidade)) AS cidade, trim(lower(bairro)) AS bairro,
+       list(id_cliente ORDER BY id_cliente) AS ids, count(*) AS registros
+FROM cadastro_cliente
+WHERE trim(lower(nome)) IS NOT NULL AND trim(lower(cidade)) IS NOT NULL AND trim(lower(bairro)) IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+REGISTRY_LINK_CUSTOMERS_SQL = f"""
+WITH {L.SILVER_CTES_SQL},
+keys AS (SELECT DISTINCT nome_cliente, cidade, bairro FROM silver_consumption WHERE nome_cliente IS NOT NULL),
+reg AS (SELECT trim(lower(nome)) AS nome, trim(lower(cidade)) AS cidade, trim(lower(bairro)) AS bairro, id_cliente
+        FROM cadastro_cliente)
+SELECT k.nome_cliente, k.cidade, k.bairro, min(r.id_cliente) AS id_cliente, count(r.id_cliente) AS candidatos
+FROM keys k LEFT JOIN reg r ON k.nome_cliente = r.nome AND k.cidade = r.cidade AND k.bairro = r.bairro
+GROUP BY ALL
+"""

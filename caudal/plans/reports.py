@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.cleaning import safe_percent
+from caudal.plans.layers import GOLD_CTES_SQL, GOLD_SYMMETRIC_CTES_SQL
 
 TOP_K = 10
 
@@ -97,3 +98,42 @@ GOLD_REPORTS = {
     "avg_tax_percent": avg_tax_percent,
     "cutoffs_by_region": cutoffs_by_region,
 }
+
+
+# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+
+TOP_LATE_HEAVY_CONSUMERS_SQL = f"""
+WITH {GOLD_CTES_SQL}
+SELECT nome_cliente, cidade, bairro, consumo_m3, tempo_atraso_dias, status_corte FROM gold
+WHERE consumo_m3 IS NOT NULL AND tempo_atraso_dias IS NOT NULL
+ORDER BY consumo_m3 DESC, tempo_atraso_dias DESC, nome_cliente ASC NULLS LAST, cidade ASC NULLS LAST,
+         bairro ASC NULLS LAST, status_corte ASC NULLS LAST
+LIMIT 10
+"""
+
+AVG_CONSUMPTION_BY_NEIGHBORHOOD_SQL = f"""
+WITH {GOLD_CTES_SQL}
+SELECT bairro, avg(consumo_m3) AS media_consumo_m3 FROM gold WHERE bairro IS NOT NULL
+GROUP BY bairro ORDER BY media_consumo_m3 DESC NULLS LAST, bairro
+"""
+
+AVG_BILL_BY_CUTOFF_STATUS_SQL = f"""
+WITH {GOLD_CTES_SQL}
+SELECT status_corte, avg(valor_conta) AS media_valor_conta, count(*) AS quantidade_registros FROM gold
+WHERE status_corte IS NOT NULL AND valor_conta IS NOT NULL
+GROUP BY status_corte ORDER BY media_valor_conta DESC, status_corte
+"""
+
+AVG_TAX_PERCENT_SQL = f"""
+WITH {GOLD_CTES_SQL}
+SELECT avg(CAST(valor_imposto AS DOUBLE) / CAST(valor_conta AS DOUBLE) * 100) AS media_percentual_imposto
+FROM gold WHERE valor_conta <> 0 AND valor_imposto IS NOT NULL
+"""
+
+_CUTOFFS_BY_REGION_BODY_SQL = """
+SELECT regiao, count(*) AS numero_de_cortes FROM gold
+WHERE data_corte IS NOT NULL AND regiao IS NOT NULL
+GROUP BY regiao ORDER BY numero_de_cortes DESC, regiao
+"""
+CUTOFFS_BY_REGION_SQL = f"WITH {GOLD_CTES_SQL} {_CUTOFFS_BY_REGION_BODY_SQL}"
+CUTOFFS_BY_REGION_SYMMETRIC_SQL = f"WITH {GOLD_SYMMETRIC_CTES_SQL} {_CUTOFFS_BY_REGION_BODY_SQL}"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.cleaning import billing_month
 from caudal.operators.pair_join import pair_join
+from caudal.plans import layers as L
 
 CUSTOMER_KEY = ("nome_cliente", "cidade", "bairro")
 # The five regions, as cleaned, and the pivot column names they get.
@@ -164,3 +165,74 @@ def unusual_consumption(
     return joined.where(consumo > F.lit(factor) * F.col("mediana")).select(
         *CUSTOMER_KEY, "mes_referencia", "consumo_m3", "mediana", (consumo / F.col("mediana")).alias("razao")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+
+_MONTH_SQL = (
+    "CASE WHEN regexp_full_match(mes_referencia, '(0[1-9]|1[0-2])/[0-9]{4}') THEN "
+    "make_date(CAST(substr(mes_referencia, 4, 4) AS INT), CAST(substr(mes_referencia, 1, 2) AS INT), 1) END"
+)
+MONTHLY_CTES_SQL = f"{L.SILVER_CTES_SQL}, monthly AS (SELECT *, {_MONTH_SQL} AS mes FROM silver_consumption)"
+
+MONTHLY_CONSUMPTION_BY_REGION_SQL = f"""
+WITH {MONTHLY_CTES_SQL}
+SELECT regiao, mes, count(*) AS contas, sum(consumo_m3) AS consumo_total, sum(valor_conta) AS valor_total,
+       avg(consumo_m3) AS consumo_medio
+FROM monthly WHERE mes IS NOT NULL AND regiao IS NOT NULL GROUP BY regiao, mes
+"""
+
+MONTHLY_CONSUMPTION_PIVOT_BY_REGION_SQL = f"""
+WITH {MONTHLY_CTES_SQL}
+SELECT mes, sum(consumo_m3) FILTER (WHERE regiao = 'norte') AS norte,
+       sum(consumo_m3) FILTER (WHERE regiao = 'nordeste') AS nordeste,
+       sum(consumo_m3) FILTER (WHERE regiao = 'centro-oeste') AS centro_oeste,
+       sum(consumo_m3) FILTER (WHERE regiao = 'sudeste') AS sudeste,
+       sum(consumo_m3) FILTER (WHERE regiao = 'sul') AS sul
+FROM monthly WHERE mes IS NOT NULL AND regiao IN ('norte', 'nordeste', 'centro-oeste', 'sudeste', 'sul')
+GROUP BY mes
+"""
+
+CONSUMPTION_ROLLUP_REGION_CITY_SQL = f"""
+WITH {L.SILVER_CTES_SQL}
+SELECT CASE grouping_id(regiao, cidade, bairro) WHEN 0 THEN 'bairro' WHEN 1 THEN 'cidade' WHEN 3 THEN 'regiao' ELSE 'total' END AS nivel,
+       regiao, cidade, bairro, count(*) AS contas, sum(consumo_m3) AS consumo_total
+FROM silver_consumption GROUP BY ROLLUP (regiao, cidade, bairro)
+"""
+
+TAX_SHARE_BY_REGION_SQL = f"""
+WITH {L.SILVER_CTES_SQL}
+SELECT regiao, sum(valor_imposto) AS soma_imposto, sum(valor_conta) AS soma_conta,
+       CAST(sum(valor_imposto) AS DOUBLE) / nullif(CAST(sum(valor_conta) AS DOUBLE), 0) * 100 AS participacao_imposto
+FROM silver_consumption
+WHERE regiao IS NOT NULL AND valor_conta IS NOT NULL AND valor_imposto IS NOT NULL GROUP BY regiao
+"""
+
+CONSUMPTION_MONTH_OVER_MONTH_SQL = f"""
+WITH {MONTHLY_CTES_SQL},
+per_month AS (SELECT nome_cliente, cidade, bairro, mes, sum(consumo_m3) AS consumo_mes FROM monthly
+              WHERE nome_cliente IS NOT NULL AND mes IS NOT NULL GROUP BY ALL)
+SELECT *, lag(consumo_mes) OVER w AS consumo_anterior, consumo_mes - lag(consumo_mes) OVER w AS variacao
+FROM per_month WINDOW w AS (PARTITION BY nome_cliente, cidade, bairro ORDER BY mes)
+"""
+
+BILLING_GAPS_SQL = f"""
+WITH {MONTHLY_CTES_SQL},
+months AS (SELECT DISTINCT nome_cliente, cidade, bairro, mes FROM monthly WHERE nome_cliente IS NOT NULL AND mes IS NOT NULL),
+gaps AS (SELECT *, date_diff('month', mes, lead(mes) OVER (PARTITION BY nome_cliente, cidade, bairro ORDER BY mes)) - 1 AS n
+         FROM months)
+SELECT nome_cliente, cidade, bairro, CAST(mes + INTERVAL 1 MONTH AS DATE) AS inicio_lacuna, CAST(n AS INTEGER) AS meses_faltantes
+FROM gaps WHERE n > 0
+"""
+
+UNUSUAL_CONSUMPTION_SQL = f"""
+WITH {L.SILVER_CTES_SQL},
+rows_ AS (SELECT * FROM silver_consumption WHERE nome_cliente IS NOT NULL AND consumo_m3 IS NOT NULL),
+stats AS (SELECT nome_cliente, cidade, bairro, count(*) AS n, median(CAST(consumo_m3 AS DOUBLE)) AS mediana
+          FROM rows_ GROUP BY ALL)
+SELECT r.nome_cliente, r.cidade, r.bairro, r.mes_referencia, r.consumo_m3, s.mediana,
+       CAST(r.consumo_m3 AS DOUBLE) / s.mediana AS razao
+FROM rows_ r JOIN stats s ON r.nome_cliente = s.nome_cliente AND r.cidade IS NOT DISTINCT FROM s.cidade
+  AND r.bairro IS NOT DISTINCT FROM s.bairro
+WHERE s.n >= 3 AND s.mediana > 0 AND CAST(r.consumo_m3 AS DOUBLE) > 3 * s.mediana
+"""
