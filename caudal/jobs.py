@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from caudal.plans import customers as CU
 from caudal.plans import delivery as D
 from caudal.plans import explore as X
+from caudal.plans import identity as ID
 from caudal.plans import layers as L
 from caudal.plans import model as M
+from caudal.plans import modeling as MO
 from caudal.plans import pipeline as P
 from caudal.plans import quality as Q
 from caudal.plans import registry as RG
@@ -369,3 +371,30 @@ def model_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill ``consumo_agua.corte`` and return it."""
     table = M.model_cutoffs(_dedup_silver_cutoffs(spark, source_dir))
     return CA.replace_model_table(spark, table, CA.CUTOFFS, T.work_root(spark, source_dir, "model"))
+
+
+# Forecasts, clusters, risk and identity
+
+
+def consumption_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three-month linear-trend consumption forecast per city."""
+    return MO.consumption_forecast(_silver_bills(spark, source_dir))
+
+
+def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers grouped by consumption, bill and lateness with k-means."""
+    return MO.customer_clusters(MO.customer_features(_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir)))
+
+
+def cutoff_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next-month cutoff risk per customer from a logistic model."""
+    rows = MO.monthly_risk_rows(_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir))
+    scores, _ = MO.cutoff_risk_model(rows)
+    return scores
+
+
+def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One identity per customer across bills, cutoffs and the registry."""
+    return ID.customer_identity_resolution(
+        feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir), feeds.registry(spark, source_dir)
+    )

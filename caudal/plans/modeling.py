@@ -1,0 +1,187 @@
+"""Forecasts, behaviour clusters and a cutoff-risk model.
+
+Features are built with grouped aggregations and windows over per-customer
+monthly rows (at most one row per customer and month); the models are
+Spark ML estimators, which train with distributed passes over the data.
+The trend forecast is a per-series least-squares line computed with the
+``regr_*`` aggregates, so it trains in one grouped aggregation.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from caudal.operators.pair_join import pair_join
+from caudal.plans import layers as L
+from caudal.plans.trends import with_month
+
+HORIZON_MONTHS = 3
+CLUSTERS = 4
+SEED = 7
+CARRIED_OUT = "efetivado"
+
+
+def _month_index(mes: str) -> F.Column:
+    return (F.year(mes) * 12 + F.month(mes) - 1).cast("double")
+
+
+def consumption_forecast(silver_bills: DataFrame, keys: tuple[str, ...] = ("cidade",), horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Linear-trend forecast of monthly consumption per series for ``horizon`` months.
+
+    A series is one value of ``keys`` (a city by default, or a customer key);
+    rows whose first key column is NULL belong to no series.
+    Output: keys, ``mes`` (a month after the series' last month),
+    ``consumo_previsto``, and the fitted ``tendencia_mensal`` (m³ per month)
+    and ``meses_historico``.
+    """
+    monthly = (
+        with_month(silver_bills)
+        .where(F.col("mes").isNotNull() & F.col("consumo_m3").isNotNull())
+        .where(F.col(keys[0]).isNotNull())
+        .groupBy(*keys, "mes")
+        .agg(F.sum("consumo_m3").cast("double").alias("consumo"))
+        .withColumn("t", _month_index("mes"))
+    )
+    fit = monthly.groupBy(*keys).agg(
+        F.regr_slope("consumo", "t").alias("tendencia_mensal"),
+        F.regr_intercept("consumo", "t").alias("__b"),
+        F.avg("consumo").alias("__media"),
+        F.max("mes").alias("__ultimo"),
+        F.count(F.lit(1)).alias("meses_historico"),
+    )
+    ahead = fit.withColumn("__h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    mes = F.add_months("__ultimo", F.col("__h"))
+    # Series with one month have no slope: the forecast is their mean.
+    value = F.coalesce(F.col("__b") + F.col("tendencia_mensal") * _month_index("mes"), F.col("__media"))
+    return ahead.withColumn("mes", mes).select(
+        *keys, "mes", value.alias("consumo_previsto"), "tendencia_mensal", "meses_historico"
+    )
+
+
+def customer_features(silver_bills: DataFrame, silver_cutoffs: DataFrame, **join_options) -> DataFrame:
+    """Per named bill customer key: mean consumption, mean bill and lateness."""
+    bills = (
+        silver_bills.where(F.col("nome_cliente").isNotNull())
+        .groupBy(*L.BILL_KEY)
+        .agg(
+            F.avg(F.col("consumo_m3").cast("double")).alias("consumo_medio"),
+            F.avg(F.col("valor_conta").cast("double")).alias("conta_media"),
+            F.count(F.lit(1)).alias("contas"),
+        )
+    )
+    late = (
+        silver_cutoffs.groupBy(*[F.col(c).alias(f"__c_{b}") for c, b in zip(L.CUTOFF_KEY, L.BILL_KEY)])
+        .agg(F.max("tempo_atraso_dias").alias("atraso_maximo"), F.count(F.lit(1)).alias("cortes"))
+    )
+    joined = pair_join(bills, late, list(L.BILL_KEY), [f"__c_{b}" for b in L.BILL_KEY], "left", **join_options)
+    return joined.select(
+        *L.BILL_KEY,
+        F.coalesce("consumo_medio", F.lit(0.0)).alias("consumo_medio"),
+        F.coalesce("conta_media", F.lit(0.0)).alias("conta_media"),
+        F.coalesce(F.col("atraso_maximo").cast("double"), F.lit(0.0)).alias("atraso_maximo"),
+        F.coalesce("cortes", F.lit(0)).alias("cortes"),
+        "contas",
+    )
+
+
+def customer_clusters(features: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
+    """K-means clusters of customers on standardized behaviour features."""
+    cols = ["consumo_medio", "conta_media", "atraso_maximo"]
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=cols, outputCol="__raw"),
+            StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True),
+            KMeans(k=k, seed=seed, featuresCol="__features", predictionCol="grupo"),
+        ]
+    )
+    model = pipeline.fit(features)
+    return model.transform(features).select(*L.BILL_KEY, *cols, "cortes", F.col("grupo").cast("int"))
+
+
+def monthly_risk_rows(silver_bills: DataFrame, silver_cutoffs: DataFrame, **join_options) -> DataFrame:
+    """One row per named customer key and billing month, with history features.
+
+    ``cortado_mes_seguinte`` is 1.0 when the key has a carried-out cutoff in
+    the following calendar month.
+    """
+    key = list(L.BILL_KEY)
+    monthly = (
+        with_month(silver_bills)
+        .where(F.col("nome_cliente").isNotNull() & F.col("cidade").isNotNull() & F.col("bairro").isNotNull())
+        .where(F.col("mes").isNotNull())
+        .groupBy(*key, "mes")
+        .agg(
+            F.sum(F.col("consumo_m3").cast("double")).alias("consumo"),
+            F.sum(F.col("valor_conta").cast("double")).alias("valor"),
+        )
+    )
+    cuts = (
+        silver_cutoffs.where((F.col("status_corte") == CARRIED_OUT) & F.col("data_corte").isNotNull())
+        .select(
+            *[F.col(c).alias(f"__k_{b}") for c, b in zip(L.CUTOFF_KEY, key)],
+            F.trunc("data_corte", "month").alias("__k_mes"),
+            F.col("tempo_atraso_dias").cast("double").alias("__atraso"),
+        )
+        .groupBy(*[f"__k_{b}" for b in key], "__k_mes")
+        .agg(F.count(F.lit(1)).alias("cortes_mes"), F.max("__atraso").alias("atraso_mes"))
+    )
+    joined = pair_join(
+        monthly, cuts, [*key, "mes"], [*[f"__k_{b}" for b in key], "__k_mes"], "left", **join_options
+    ).select(*key, "mes", "consumo", "valor", F.coalesce("cortes_mes", F.lit(0)).alias("cortes_mes"), "atraso_mes")
+    w = Window.partitionBy(*key).orderBy("mes")
+    history = w.rowsBetween(Window.unboundedPreceding, 0)
+    following = F.lead("mes").over(w)
+    next_cut = F.lead("cortes_mes").over(w)
+    return joined.select(
+        *key,
+        "mes",
+        F.coalesce("consumo", F.lit(0.0)).alias("consumo"),
+        F.coalesce("valor", F.lit(0.0)).alias("valor"),
+        F.sum("cortes_mes").over(history).cast("double").alias("cortes_ate_mes"),
+        F.coalesce(F.max("atraso_mes").over(history), F.lit(0.0)).alias("atraso_max_ate_mes"),
+        F.coalesce(F.avg("consumo").over(w.rowsBetween(-2, 0)), F.lit(0.0)).alias("consumo_media_3m"),
+        F.when((following == F.add_months("mes", 1)) & (next_cut > 0), 1.0).otherwise(0.0).alias("cortado_mes_seguinte"),
+        (following.isNotNull()).alias("__tem_seguinte"),
+    )
+
+
+RISK_FEATURES = ["consumo", "valor", "cortes_ate_mes", "atraso_max_ate_mes", "consumo_media_3m"]
+
+
+def cutoff_risk_model(rows: DataFrame, test_fraction: float = 0.25, seed: int = SEED) -> tuple[DataFrame, float]:
+    """Train a logistic model of next-month cutoff risk; score each key's latest month.
+
+    Training uses months whose following month is known, split by customer
+    (a hash of the key), so held-out customers measure the model.  Returns
+    the scores and the held-out area under the ROC curve.
+    """
+    labelled = rows.where(F.col("__tem_seguinte"))
+    bucket = F.pmod(F.xxhash64(*L.BILL_KEY), F.lit(1000)) < int(test_fraction * 1000)
+    train, test = labelled.where(~bucket), labelled.where(bucket)
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=RISK_FEATURES, outputCol="__raw"),
+            StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True),
+            LogisticRegression(featuresCol="__features", labelCol="cortado_mes_seguinte", maxIter=50, regParam=0.01),
+        ]
+    )
+    model = pipeline.fit(train)
+    auc = BinaryClassificationEvaluator(labelCol="cortado_mes_seguinte").evaluate(model.transform(test))
+    latest = rows.withColumn("__rn", F.row_number().over(Window.partitionBy(*L.BILL_KEY).orderBy(F.col("mes").desc())))
+    scored = model.transform(latest.where(F.col("__rn") == 1))
+    return (
+        scored.select(
+            *L.BILL_KEY,
+            F.col("mes").alias("ultimo_mes"),
+            F.add_months("mes", 1).alias("mes_previsto"),
+            vector_to_array("probability")[1].alias("risco_corte"),
+        ),
+        auc,
+    )

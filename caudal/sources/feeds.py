@@ -77,8 +77,24 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one named Parquet table from a source folder."""
-    return spark.read.parquet(table_path(source_dir, name))
+    """Read one named Parquet table from a source folder, spread over the cluster."""
+    return spread(spark.read.parquet(table_path(source_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has task slots.
+
+    A feed delivered as one file with one row group is read by one task, and
+    the row-local cleaning after it would then run on one core.  Large
+    inputs already have many more splits than slots and are left alone, so
+    this adds a shuffle only where the input is small.  Rows are placed by a
+    hash of their own values, which is deterministic on a retried task
+    without the sort a round-robin placement needs.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, *df.columns)
+    return df
 
 
 def require_text_columns(df: DataFrame, columns: tuple[str, ...], feed: str) -> DataFrame:
