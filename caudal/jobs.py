@@ -23,6 +23,7 @@ from caudal.plans import quality as Q
 from caudal.plans import registry as RG
 from caudal.plans import reports as R
 from caudal.plans import trends as TR
+from caudal.plans import upsert as UP
 from caudal.sources import catalog as CA
 from caudal.sources import feeds
 from caudal.sources import tables as T
@@ -398,3 +399,9 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
     return ID.customer_identity_resolution(
         feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir), feeds.registry(spark, source_dir)
     )
+
+
+def incremental_model_upsert(spark: SparkSession, source_dir: str, period: str = "month") -> DataFrame:
+    """Merge the feeds' loads, in arrival order, into the three model tables."""
+    root = T.work_root(spark, source_dir, f"upsert-{period}")
+    return UP.apply_loads(spark, feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir), root, period)

@@ -77,21 +77,27 @@ def first_arrivals(stream: DataFrame, retention_days: int | None = None, max_dis
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("recebido_em", kind="stable")
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         last = pd.Timestamp(state.get[0]) if state.exists else None
-        keep = []
-        for idx, arrived in zip(rows.index, rows["recebido_em"]):
-            if last is None or (retention is not None and arrived - last > retention):
-                keep.append(idx)
-                last = arrived
-        if keep or not state.exists:
+        if last is None and len(rows) == 1:
+            # The usual case: a line seen for the first time, in one copy.
+            keep_rows, last = rows, rows["recebido_em"].iloc[0]
+        else:
+            rows = rows.sort_values("recebido_em", kind="stable")
+            keep = []
+            for pos, arrived in enumerate(rows["recebido_em"]):
+                if last is None or (retention is not None and arrived - last > retention):
+                    keep.append(pos)
+                    last = arrived
+            keep_rows = rows.iloc[keep]
+        if len(keep_rows) or not state.exists:
             state.update((last.to_pydatetime(),))
         if retention is not None:
             expiry = int((last + retention).timestamp() * 1000)
             state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-        out = rows.loc[keep, columns]
-        if len(out):
-            yield out
+        if len(keep_rows):
+            yield keep_rows[columns]
 
     timeout = GroupStateTimeout.EventTimeTimeout if retention is not None else GroupStateTimeout.NoTimeout
     source = stream
