@@ -76,24 +76,30 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one named Parquet table from a source folder, spread over the cluster."""
-    return spread(spark.read.parquet(table_path(source_dir, name)))
+def read_table(spark: SparkSession, source_dir: str, name: str, spread_by: tuple[str, ...] = ()) -> DataFrame:
+    """Read one named Parquet table from a source folder.
+
+    With ``spread_by``, a scan with fewer splits than task slots is spread
+    over the cluster by a hash of those columns (see ``spread``).
+    """
+    df = spark.read.parquet(table_path(source_dir, name))
+    return spread(df, spread_by) if spread_by else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has task slots.
 
     A feed delivered as one file with one row group is read by one task, and
     the row-local cleaning after it would then run on one core.  Large
     inputs already have many more splits than slots and are left alone, so
     this adds a shuffle only where the input is small.  Rows are placed by a
-    hash of their own values, which is deterministic on a retried task
-    without the sort a round-robin placement needs.
+    hash of the columns ``by`` (a delivered line's file and line number),
+    which is deterministic on a retried task without the sort a round-robin
+    placement needs, and lets the scan still skip every other unused column.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, *df.columns)
+        return df.repartition(slots, *by)
     return df
 
 
@@ -123,13 +129,13 @@ def require_columns(df: DataFrame, columns: tuple[str, ...], feed: str) -> DataF
 
 def consumption_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw bills feed, its value columns checked to be text."""
-    df = read_table(spark, source_dir, CONSUMPTION)
+    df = read_table(spark, source_dir, CONSUMPTION, DELIVERY_COLUMNS[:2])
     return require_text_columns(df, CONSUMPTION_COLUMNS, CONSUMPTION)
 
 
 def cutoff_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw cutoff feed, its value columns checked to be text."""
-    df = read_table(spark, source_dir, CUTOFFS)
+    df = read_table(spark, source_dir, CUTOFFS, DELIVERY_COLUMNS[:2])
     return require_text_columns(df, CUTOFF_COLUMNS, CUTOFFS)
 
 
