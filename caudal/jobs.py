@@ -9,6 +9,8 @@ return what they read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.plans import customers as CU
@@ -28,6 +30,8 @@ from caudal.sources import catalog as CA
 from caudal.sources import feeds
 from caudal.sources import tables as T
 
+log = logging.getLogger(__name__)
+
 
 def _silver_bills(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.silver_consumption(L.bronze_consumption(feeds.consumption_feed(spark, source_dir)))
@@ -48,14 +52,29 @@ def _joined(spark: SparkSession, source_dir: str) -> DataFrame:
 # Layers
 
 
+def _saved_layers(spark: SparkSession, source_dir: str, upto: str, symmetric: bool = False) -> str:
+    """Save Bronze, then Silver from saved Bronze, then (optionally) Gold from saved Silver."""
+    root = T.work_root(spark, source_dir, "layers")
+    P.write_bronze(feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir), root)
+    audits = P.write_silver(spark, root)
+    for name, values in audits.items():
+        log.info("%s: %s", name, values)
+    if upto == "gold":
+        name = P.GOLD + ("_simetrico" if symmetric else "")
+        P.write_gold(spark, root, symmetric=symmetric, name=name)
+    return root
+
+
 def silver_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every bill cleaned and typed."""
-    return _silver_bills(spark, source_dir)
+    """Save Silver bills cleaned from saved Bronze; the saved table, read back."""
+    root = _saved_layers(spark, source_dir, "silver")
+    return T.read_saved_table(spark, T.layer_path(root, T.SILVER, P.SILVER_BILLS))
 
 
 def silver_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every cutoff cleaned and typed, locality split."""
-    return _silver_cutoffs(spark, source_dir)
+    """Save Silver cutoffs cleaned from saved Bronze; the saved table, read back."""
+    root = _saved_layers(spark, source_dir, "silver")
+    return T.read_saved_table(spark, T.layer_path(root, T.SILVER, P.SILVER_CUTOFFS))
 
 
 def matched_bills_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,13 +88,17 @@ def matched_bills_cutoffs_symmetric(spark: SparkSession, source_dir: str) -> Dat
 
 
 def gold_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The Gold table built from the feeds."""
-    return _gold(spark, source_dir)
+    """Save Gold built from the saved Silver tables; the saved table, read back."""
+    root = _saved_layers(spark, source_dir, "gold")
+    gold = T.read_saved_table(spark, T.layer_path(root, T.GOLD, P.GOLD))
+    log.info("%s: %d rows", P.GOLD, gold.count())
+    return gold
 
 
 def gold_customers_symmetric(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The Gold table with space-free place matching."""
-    return _gold(spark, source_dir, symmetric=True)
+    """Save the Gold variant with space-free place matching; read back."""
+    root = _saved_layers(spark, source_dir, "gold", symmetric=True)
+    return T.read_saved_table(spark, T.layer_path(root, T.GOLD, P.GOLD + "_simetrico"))
 
 
 # Gold reports
