@@ -428,3 +428,8 @@ def incremental_model_upsert(spark: SparkSession, source_dir: str, period: str =
     """Merge the feeds' loads, in arrival order, into the three model tables."""
     root = T.work_root(spark, source_dir, f"upsert-{period}")
     return UP.apply_loads(spark, feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir), root, period)
+
+
+def rejection_rate_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of delivered values that failed to parse, per delivered file."""
+    return Q.rejection_rate_by_file(feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir))

@@ -227,3 +227,79 @@ FROM silver_cutoffs c
 WHERE NOT EXISTS (SELECT 1 FROM silver_consumption b WHERE b.nome_cliente = c.nome_cliente
                   AND b.cidade = c.cidade_corte_derivada AND b.bairro = c.bairro_corte_derivado)
 """
+
+
+def rejection_rate_by_file(consumption_feed: DataFrame, cutoff_feed: DataFrame) -> DataFrame:
+    """Per delivered file: values present, values that failed to parse, and their share.
+
+    A file whose share stands out is a delivery to check with its sender.
+    Repeated lines count each time they were delivered.
+    """
+
+    def per_file(feed: DataFrame, name: str, checks: list[tuple[str, Column]]) -> DataFrame:
+        present = sum((F.col(raw).isNotNull().cast("long") for raw, _ in checks), F.lit(0))
+        failed = sum(((F.col(raw).isNotNull() & clean.isNull()).cast("long") for raw, clean in checks), F.lit(0))
+        return (
+            feed.groupBy("arquivo")
+            .agg(
+                F.count(F.lit(1)).alias("linhas"),
+                F.sum(present).alias("valores"),
+                F.sum(failed).alias("rejeitados"),
+            )
+            .select(
+                F.lit(name).alias("feed"),
+                "arquivo",
+                "linhas",
+                "valores",
+                "rejeitados",
+                F.try_divide(F.col("rejeitados").cast("double"), F.col("valores").cast("double")).alias("taxa_rejeicao"),
+            )
+        )
+
+    bills = per_file(
+        consumption_feed,
+        "consumo_agua",
+        [
+            ("consumo_m3_str", C.parse_decimal("consumo_m3_str", 18, 3)),
+            ("valor_conta_str", C.parse_decimal("valor_conta_str", 18, 2)),
+            ("valor_imposto_str", C.parse_decimal("valor_imposto_str", 18, 2)),
+            ("data_vencimento_str", C.parse_due_date("data_vencimento_str")),
+        ],
+    )
+    cuts = per_file(
+        cutoff_feed,
+        "corte_agua",
+        [
+            ("tempo_atraso_conta", C.parse_int_truncated("tempo_atraso_conta")),
+            ("data_corte_str", C.parse_date_dmy("data_corte_str")),
+        ],
+    )
+    return bills.unionByName(cuts)
+
+
+_FILE_RATE_SQL = """
+SELECT '{feed}' AS feed, arquivo, count(*) AS linhas, sum({present}) AS valores, sum({failed}) AS rejeitados,
+       CAST(sum({failed}) AS DOUBLE) / nullif(sum({present}), 0) AS taxa_rejeicao
+FROM t_{feed} GROUP BY arquivo
+"""
+
+
+def _present_failed(pairs: list[tuple[str, str]]) -> tuple[str, str]:
+    present = " + ".join(f"CAST({raw} IS NOT NULL AS BIGINT)" for raw, _ in pairs)
+    failed = " + ".join(f"CAST({raw} IS NOT NULL AND {clean} IS NULL AS BIGINT)" for raw, clean in pairs)
+    return present, failed
+
+
+_BILL_PAIRS = [("consumo_m3_str", "consumo_m3"), ("valor_conta_str", "valor_conta"), ("valor_imposto_str", "valor_imposto"), ("data_vencimento_str", "data_vencimento")]
+_CUT_PAIRS = [("tempo_atraso_conta", "tempo_atraso_dias"), ("data_corte_str", "data_corte")]
+
+REJECTION_RATE_BY_FILE_SQL = (
+    "WITH t_consumo_agua AS (SELECT c.arquivo, c.consumo_m3_str, c.valor_conta_str, c.valor_imposto_str, c.data_vencimento_str,"
+    " s.consumo_m3, s.valor_conta, s.valor_imposto, s.data_vencimento FROM consumo_agua c POSITIONAL JOIN "
+    f"({L.SILVER_CONSUMPTION_SQL}) s), "
+    "t_corte_agua AS (SELECT c.arquivo, c.tempo_atraso_conta, c.data_corte_str, s.tempo_atraso_dias, s.data_corte"
+    f" FROM corte_agua c POSITIONAL JOIN ({L.SILVER_CUTOFFS_SQL}) s) "
+    + _FILE_RATE_SQL.format(feed="consumo_agua", present=_present_failed(_BILL_PAIRS)[0], failed=_present_failed(_BILL_PAIRS)[1])
+    + " UNION ALL "
+    + _FILE_RATE_SQL.format(feed="corte_agua", present=_present_failed(_CUT_PAIRS)[0], failed=_present_failed(_CUT_PAIRS)[1])
+)
