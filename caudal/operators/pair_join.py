@@ -163,7 +163,7 @@ def pair_join(
 
     s1, s2 = F.coalesce(F.col("__pj_s1"), F.lit(1)), F.coalesce(F.col("__pj_s2"), F.lit(1))
 
-    def salted(side: DataFrame, cols: list[str], is_left: bool, partners: str, mark: str) -> DataFrame:
+    def salted(side: DataFrame, cols: list[str], is_left: bool, mark: str) -> DataFrame:
         # Left rows take a row band and are copied across the column bands;
         # right rows take a column band and are copied across the row bands.
         own_band = F.pmod(F.xxhash64(*cols), s1 if is_left else s2)
@@ -173,6 +173,7 @@ def pair_join(
         # Rows with a NULL key can never match; their cell is a hash of the
         # row, so they spread over all partitions instead of meeting in one.
         cell = F.when(complete, grid_cell).otherwise(F.xxhash64(*cols))
+        tag = "l" if is_left else "r"
         return (
             side.join(hot, keys, "left")
             .select(
@@ -180,16 +181,27 @@ def pair_join(
                 own_band.cast("long").alias("__pj_band"),
                 F.explode(F.sequence(F.lit(0), copies - 1)).alias("__pj_copy"),
             )
-            .select(*cols, *keys, cell.alias(_CELL), F.col(partners).alias(partners + "_of"), F.lit(True).alias(mark))
+            .select(
+                *cols,
+                *keys,
+                cell.alias(_CELL),
+                F.col("__pj_m").alias(f"__pj_m_{tag}"),
+                F.col("__pj_n").alias(f"__pj_n_{tag}"),
+                F.lit(True).alias(mark),
+            )
         )
 
-    l_salted = salted(lk, left_cols, True, "__pj_n", _LEFT_MARK)
-    r_salted = salted(rk, right_cols, False, "__pj_m", _RIGHT_MARK)
+    l_salted = salted(lk, left_cols, True, _LEFT_MARK)
+    r_salted = salted(rk, right_cols, False, _RIGHT_MARK)
 
     joined = l_salted.join(r_salted, [*keys, _CELL], how)
+    # Both sides read the same hot-key columns, so the two broadcasts of the
+    # hot-key table are one plan and Spark computes it once.
+    partners_right = F.coalesce(F.col("__pj_n_l"), F.col("__pj_n_r"), F.lit(0))
+    partners_left = F.coalesce(F.col("__pj_m_l"), F.col("__pj_m_r"), F.lit(0))
     if how in ("left", "full"):
         # A left copy alone in its cell while its key has right rows elsewhere.
-        joined = joined.where(F.col(_RIGHT_MARK).isNotNull() | (F.coalesce(F.col("__pj_n_of"), F.lit(0)) == 0))
+        joined = joined.where(F.col(_RIGHT_MARK).isNotNull() | (partners_right == 0))
     if how == "full":
-        joined = joined.where(F.col(_LEFT_MARK).isNotNull() | (F.coalesce(F.col("__pj_m_of"), F.lit(0)) == 0))
+        joined = joined.where(F.col(_LEFT_MARK).isNotNull() | (partners_left == 0))
     return joined.select(*left_cols, *right_cols)
