@@ -52,9 +52,13 @@ def _joined(spark: SparkSession, source_dir: str) -> DataFrame:
 # Layers
 
 
-def _saved_layers(spark: SparkSession, source_dir: str, upto: str, symmetric: bool = False) -> str:
-    """Save Bronze, then Silver from saved Bronze, then (optionally) Gold from saved Silver."""
-    root = T.work_root(spark, source_dir, "layers")
+def _saved_layers(spark: SparkSession, source_dir: str, job: str, upto: str, symmetric: bool = False) -> str:
+    """Save Bronze, then Silver from saved Bronze, then (optionally) Gold from saved Silver.
+
+    Each job saves under its own folder, so no job overwrites files that a
+    DataFrame returned by another job still reads.
+    """
+    root = T.work_root(spark, source_dir, job)
     P.write_bronze(feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir), root)
     audits = P.write_silver(spark, root)
     for name, values in audits.items():
@@ -67,13 +71,13 @@ def _saved_layers(spark: SparkSession, source_dir: str, upto: str, symmetric: bo
 
 def silver_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save Silver bills cleaned from saved Bronze; the saved table, read back."""
-    root = _saved_layers(spark, source_dir, "silver")
+    root = _saved_layers(spark, source_dir, "silver_consumption", "silver")
     return T.read_saved_table(spark, T.layer_path(root, T.SILVER, P.SILVER_BILLS))
 
 
 def silver_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save Silver cutoffs cleaned from saved Bronze; the saved table, read back."""
-    root = _saved_layers(spark, source_dir, "silver")
+    root = _saved_layers(spark, source_dir, "silver_cutoffs", "silver")
     return T.read_saved_table(spark, T.layer_path(root, T.SILVER, P.SILVER_CUTOFFS))
 
 
@@ -89,7 +93,7 @@ def matched_bills_cutoffs_symmetric(spark: SparkSession, source_dir: str) -> Dat
 
 def gold_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save Gold built from the saved Silver tables; the saved table, read back."""
-    root = _saved_layers(spark, source_dir, "gold")
+    root = _saved_layers(spark, source_dir, "gold_customers", "gold")
     gold = T.read_saved_table(spark, T.layer_path(root, T.GOLD, P.GOLD))
     log.info("%s: %d rows", P.GOLD, gold.count())
     return gold
@@ -97,7 +101,7 @@ def gold_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_customers_symmetric(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save the Gold variant with space-free place matching; read back."""
-    root = _saved_layers(spark, source_dir, "gold", symmetric=True)
+    root = _saved_layers(spark, source_dir, "gold_customers_symmetric", "gold", symmetric=True)
     return T.read_saved_table(spark, T.layer_path(root, T.GOLD, P.GOLD + "_simetrico"))
 
 

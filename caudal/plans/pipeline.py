@@ -4,14 +4,13 @@
 reads the table the previous stage saved, never a recomputed lineage, and a
 failure raises before the next stage runs.  Writes replace whole tables, so
 a rerun, or a run after one stopped midway, leaves the same tables.  The
-Silver NULL audits ride along with the Silver writes as observed metrics,
-so they cost no extra scan.
+Silver NULL audits are read from the saved Silver tables, which scans only
+the audited columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from caudal.plans import explore as X
 from caudal.plans import layers as L
@@ -44,25 +43,20 @@ def write_bronze(consumption_feed: DataFrame, cutoff_feed: DataFrame, root: str,
 
 
 def write_silver(spark: SparkSession, root: str, fmt: str = T.DEFAULT_FORMAT) -> dict[str, dict]:
-    """Save both Silver tables from saved Bronze; returns the NULL audits."""
+    """Save both Silver tables from saved Bronze; returns their NULL audits.
+
+    The audits are computed from the saved Silver tables, a scan of the three
+    (or two) audited columns only.
+    """
     bronze_bills = T.read_saved_table(spark, T.layer_path(root, T.BRONZE, BRONZE_BILLS), fmt)
     bronze_cuts = T.read_saved_table(spark, T.layer_path(root, T.BRONZE, BRONZE_CUTOFFS), fmt)
-    bill_audit, cut_audit = Observation("consumption_nulls"), Observation("cutoff_nulls")
-
-    def observed(df: DataFrame, audit: DataFrame, obs: Observation) -> DataFrame:
-        exprs = [F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(n) for n, c in _audit_columns(audit)]
-        return df.observe(obs, *exprs)
-
-    bills = L.silver_consumption(bronze_bills)
-    cuts = L.silver_cutoffs(bronze_cuts)
-    T.overwrite_table(observed(bills, Q.audit_consumption_nulls(bills), bill_audit), T.layer_path(root, T.SILVER, SILVER_BILLS), fmt)
-    T.overwrite_table(observed(cuts, Q.audit_cutoff_nulls(cuts), cut_audit), T.layer_path(root, T.SILVER, SILVER_CUTOFFS), fmt)
-    return {"audit_consumption_nulls": bill_audit.get, "audit_cutoff_nulls": cut_audit.get}
-
-
-def _audit_columns(audit: DataFrame) -> list[tuple[str, str]]:
-    # Audit columns are named total_nulos_<silver column>.
-    return [(n, n.removeprefix("total_nulos_")) for n in audit.columns]
+    bills_path = T.layer_path(root, T.SILVER, SILVER_BILLS)
+    cuts_path = T.layer_path(root, T.SILVER, SILVER_CUTOFFS)
+    T.overwrite_table(L.silver_consumption(bronze_bills), bills_path, fmt)
+    T.overwrite_table(L.silver_cutoffs(bronze_cuts), cuts_path, fmt)
+    bill_audit = Q.audit_consumption_nulls(T.read_saved_table(spark, bills_path, fmt)).first()
+    cut_audit = Q.audit_cutoff_nulls(T.read_saved_table(spark, cuts_path, fmt)).first()
+    return {"audit_consumption_nulls": bill_audit.asDict(), "audit_cutoff_nulls": cut_audit.asDict()}
 
 
 def write_gold(spark: SparkSession, root: str, fmt: str = T.DEFAULT_FORMAT, symmetric: bool = False, name: str = GOLD) -> str:
