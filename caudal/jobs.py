@@ -428,8 +428,12 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
-def incremental_model_upsert(spark: SparkSession, source_dir: str, period: str = "month") -> DataFrame:
-    """Merge the feeds' loads, in arrival order, into the three model tables."""
+def incremental_model_upsert(spark: SparkSession, source_dir: str, period: str = "quarter") -> DataFrame:
+    """Merge the feeds' loads, in arrival order, into the three model tables.
+
+    Loads are committed in steps of one arrival quarter (or ``month``); the
+    final tables do not depend on the step size.
+    """
     root = T.work_root(spark, source_dir, f"upsert-{period}")
     return UP.apply_loads(spark, feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir), root, period)
 
