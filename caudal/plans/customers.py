@@ -306,7 +306,7 @@ def cutoff_rate_by_neighborhood(silver_bills: DataFrame, silver_cutoffs: DataFra
     )
 
 
-# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+# Equivalent SQL (DuckDB) over the raw tables; tests compare the plans with it.
 
 TOP_CUSTOMERS_PER_CITY_SQL = f"""
 WITH {L.SILVER_CTES_SQL},

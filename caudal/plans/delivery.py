@@ -103,7 +103,7 @@ def late_arrival_summary(consumption_feed: DataFrame, late_after_days: int = LAT
 
 
 
-# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+# Equivalent SQL (DuckDB) over the raw tables; tests compare the plans with it.
 
 DEDUP_CONSUMPTION_FEED_SQL = """
 SELECT * FROM consumo_agua QUALIFY row_number() OVER (PARTITION BY arquivo, linha ORDER BY recebido_em) = 1

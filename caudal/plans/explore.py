@@ -123,7 +123,7 @@ EXPLORE_REPORTS = {
 }
 
 
-# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+# Equivalent SQL (DuckDB) over the raw tables; tests compare the plans with it.
 
 _NUMERAL_SQL = r"TRY_CAST(nullif(regexp_extract({c}, '^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$', 1), '') AS DOUBLE)"
 _ISO_SQL = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"

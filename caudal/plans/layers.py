@@ -190,7 +190,7 @@ def gold_customers(bills: DataFrame, cutoffs: DataFrame, symmetric: bool = False
     )
 
 
-# Reference SQL (DuckDB) over the raw tables ``consumo_agua`` and
+# Equivalent SQL (DuckDB) over the raw tables ``consumo_agua`` and
 # ``corte_agua``; tests compare the Spark plans above with it.
 
 SILVER_CONSUMPTION_SQL = r"""

@@ -152,7 +152,7 @@ def unmatched_cutoffs(silver_bills: DataFrame, silver_cutoffs: DataFrame, **join
     return with_spaces.select(*L.SILVER_CUTOFF_COLUMNS, causa.alias("causa"))
 
 
-# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+# Equivalent SQL (DuckDB) over the raw tables; tests compare the plans with it.
 
 AUDIT_CONSUMPTION_NULLS_SQL = f"""
 WITH {L.SILVER_CTES_SQL}

@@ -104,7 +104,7 @@ def customer_entity_components(silver_bills: DataFrame, silver_cutoffs: DataFram
     return comps.select(F.col("node").alias("no"), F.col("component").alias("componente"), F.col("size").alias("tamanho"))
 
 
-# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+# Equivalent SQL (DuckDB) over the raw tables; tests compare the plans with it.
 
 REGISTRY_DUPLICATES_SQL = """
 SELECT trim(lower(nome)) AS nome, trim(lower(cidade)) AS cidade, trim(lower(bairro)) AS bairro,

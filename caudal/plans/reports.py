@@ -100,7 +100,7 @@ GOLD_REPORTS = {
 }
 
 
-# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+# Equivalent SQL (DuckDB) over the raw tables; tests compare the plans with it.
 
 TOP_LATE_HEAVY_CONSUMERS_SQL = f"""
 WITH {GOLD_CTES_SQL}

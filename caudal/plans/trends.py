@@ -167,7 +167,7 @@ def unusual_consumption(
     )
 
 
-# Reference SQL (DuckDB) over the raw tables; tests compare the plans with it.
+# Equivalent SQL (DuckDB) over the raw tables; tests compare the plans with it.
 
 _MONTH_SQL = (
     "CASE WHEN regexp_full_match(mes_referencia, '(0[1-9]|1[0-2])/[0-9]{4}') THEN "

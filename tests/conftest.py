@@ -35,7 +35,7 @@ def spark():
 
 
 def duck_rows(sql: str, source_dir: str) -> list[tuple]:
-    """Run reference SQL in DuckDB with the source tables as views."""
+    """Run equivalent SQL in DuckDB with the source tables as views."""
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL run in DuckDB over the same tables."""
+"""Each query against its equivalent SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from caudal import jobs
 from caudal.plans import layers, reports
 from tests.conftest import assert_same_rows, data_dir, duck_rows
 
-# (job, reference SQL, ordered comparison)
+# (job, equivalent SQL, ordered comparison)
 CASES = [
     ("silver_consumption", layers.SILVER_CONSUMPTION_QUERY_SQL, False),
     ("silver_cutoffs", layers.SILVER_CUTOFFS_QUERY_SQL, False),
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, sql, ordered):
+def test_matches_equivalent_sql(spark, scale, name, sql, ordered):
     source = data_dir(scale) if scale != "odd" else data_dir("odd")
     actual = getattr(jobs, name)(spark, source).collect()
     expected = duck_rows(sql, source)

@@ -2,7 +2,7 @@
 
 Small thresholds make the condominium (a tenth of all bills under one name)
 and other frequent keys hot, so these runs take the salted path on real
-tables; the results must still equal the reference SQL.
+tables; the results must still equal the equivalent SQL.
 """
 
 from __future__ import annotations
