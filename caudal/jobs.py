@@ -386,7 +386,8 @@ def _dedup_silver_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
 def model_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill ``consumo_agua.cliente`` and return it."""
     table = M.model_customers(_gold(spark, source_dir))
-    return CA.replace_model_table(spark, table, CA.CUSTOMERS, T.work_root(spark, source_dir, "model"))
+    saved = CA.replace_model_table(spark, table, CA.CUSTOMERS, T.work_root(spark, source_dir, "model"))
+    return M.require_distinct_ids(saved, "id_cliente", ["nome", "cidade", "bairro"])
 
 
 def model_bills(spark: SparkSession, source_dir: str) -> DataFrame:
