@@ -7,6 +7,8 @@ same settings through ``spark-submit --conf``.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -29,3 +31,21 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, **conf:
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure that ``checkpoint()`` has a folder that every executor reaches.
+
+    The folder is the one ``spark.checkpoint.dir`` names.  A session that runs
+    in one process may do without: it gets a temporary folder.  On a cluster a
+    missing setting is an error, since executors share no local disk.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="checkpoints-")
+    context.setCheckpointDir(folder)
