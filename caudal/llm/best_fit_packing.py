@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caudal.llm.tokens import Encoder, by_bytes, tokenizer_path
+from caudal.llm.tokens import by_bytes, encoder, tokenizer_path
 from caudal.session import ensure_checkpoint_dir
 
 BUCKET_PIECES = 50_000
@@ -75,11 +75,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, separator: int,
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        model = encoder(tokenizer)
         for batch in batches:
             for part, texts in by_bytes(batch, text_col):
                 row, piece, start, length, crc = [], [], [], [], []
-                for i, ids in enumerate(encoder.ids(texts)):
+                for i, ids in enumerate(model.ids(texts)):
                     ids += end
                     n = len(ids) // 4
                     cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]

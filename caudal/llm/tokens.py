@@ -10,7 +10,7 @@ their number of rows.  A byte-level tokenizer splits a text into words before
 it merges bytes, so a text may be cut in front of a space that follows a
 non-space character without changing a token.  Texts of such tokenizers are cut
 at all of these places, however long they are, and each different piece is
-encoded once per task while it is remembered; words repeat, so this saves most
+encoded once per worker process while it is remembered; words repeat, so this saves most
 of the work.  Texts with unusual white space are encoded as they are.
 """
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -48,11 +49,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, text_col: s
     new = [StructField("n_bytes", LongType()), StructField("n_tokens", LongType()), StructField("over_limit", BooleanType())]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        model = encoder(tokenizer)
         for batch in batches:
             for part, texts in by_bytes(batch, text_col):
                 sizes = [len(t.encode()) for t in texts]
-                counts = encoder.counts(texts)
+                counts = model.counts(texts)
                 columns = [*part.columns, pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()), pa.array([n > limit for n in counts], pa.bool_())]
                 yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "n_bytes", "n_tokens", "over_limit"])
 
@@ -79,7 +80,7 @@ def by_bytes(batch: pa.RecordBatch, text_col: str, size: int = BATCH_BYTES) -> I
 
 
 class Encoder:
-    """A tokenizer with a memory of pieces; made once per task."""
+    """A tokenizer with a memory of pieces."""
 
     def __init__(self, path: str):
         self.pieces: dict[str, bytes] = {}
@@ -144,6 +145,12 @@ class Encoder:
                 self.sizes[piece] = hi - lo
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The worker process's encoder; later tasks of the process go on with its memory."""
+    return Encoder(path)
+
+
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, dtype="<u4").tobytes()
 

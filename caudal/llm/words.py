@@ -72,9 +72,12 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return data, offsets - offsets[0]
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
-    """Split and hash the words of consecutive texts; ``fold_case`` treats A-Z as a-z."""
-    solid = SOLID[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, solid_bytes: np.ndarray = SOLID) -> Words:
+    """Split and hash the words of consecutive texts.
+
+    ``fold_case`` treats A-Z as a-z; ``solid_bytes`` tells which bytes make up words.
+    """
+    solid = solid_bytes[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     before = np.concatenate(([False], solid[:-1])) if len(data) else solid
@@ -93,16 +96,16 @@ def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False)
     return Words(data, begin, end, mix(hashes + size.astype(np.uint64)), first)
 
 
-def word_chunks(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Words]]:
-    """Yield (first text, text after the last, words) for runs of texts of about ``chunk_bytes``.
+def word_chunks(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False, solid_bytes: np.ndarray = SOLID) -> Iterator[tuple[int, int, Words]]:
+    """Yield (first text, text after the last, words) for runs of texts of about ``CHUNK_BYTES``.
 
     A text is never split; a longer one is a run of its own.
     """
     data, offsets = as_bytes(texts)
     at, n = 0, len(offsets) - 1
     while at < n:
-        to = min(n, max(at + 1, int(np.searchsorted(offsets, offsets[at] + chunk_bytes, side="right")) - 1))
-        yield at, to, split_words(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], fold_case)
+        to = min(n, max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, side="right")) - 1))
+        yield at, to, split_words(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], fold_case, solid_bytes)
         at = to
 
 
