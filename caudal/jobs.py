@@ -390,16 +390,24 @@ def model_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.require_distinct_ids(saved, "id_cliente", ["nome", "cidade", "bairro"])
 
 
+def _with_customers(spark: SparkSession, source_dir: str, table: DataFrame) -> DataFrame:
+    """Fill the customer table too if it lacks a customer that ``table`` refers to."""
+    known = spark.table(f"{CA.DATABASE}.{CA.CUSTOMERS}").select("id_cliente")
+    if not table.join(known, "id_cliente", "left_anti").isEmpty():
+        model_customers(spark, source_dir)
+    return table
+
+
 def model_bills(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill ``consumo_agua.conta_consumo`` and return it."""
     table = M.model_bills(_dedup_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir))
-    return CA.replace_model_table(spark, table, CA.BILLS, T.work_root(spark, source_dir, "model"))
+    return _with_customers(spark, source_dir, CA.replace_model_table(spark, table, CA.BILLS, T.work_root(spark, source_dir, "model")))
 
 
 def model_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill ``consumo_agua.corte`` and return it."""
     table = M.model_cutoffs(_dedup_silver_cutoffs(spark, source_dir))
-    return CA.replace_model_table(spark, table, CA.CUTOFFS, T.work_root(spark, source_dir, "model"))
+    return _with_customers(spark, source_dir, CA.replace_model_table(spark, table, CA.CUTOFFS, T.work_root(spark, source_dir, "model")))
 
 
 # Forecasts, clusters, risk and identity

@@ -14,12 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Safety stop for a graph that would need more rounds than this; reaching it
-# raises instead of returning labels that have not converged.
-MAX_ROUNDS = 1_000
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (both
@@ -30,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
@@ -45,4 +41,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         if not changed:
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
             return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

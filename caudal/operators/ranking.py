@@ -37,7 +37,8 @@ def count_at_most(df: DataFrame, value: str, out: str, buckets: int = DEFAULT_BU
     bounds_row = df.select(F.percentile_approx(F.col(value).cast("double"), probs, 10_000).alias("b")).first()
     bounds = sorted(set(bounds_row["b"] or []))
     # Range i holds values in [bound i-1, bound i); equal values share a range.
-    splits = [float("-inf"), *bounds, float("inf")]
+    # Without rows there is no bound, and any one will do.
+    splits = [float("-inf"), *(bounds or [0.0]), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="__rk_value", outputCol="__rk_range")
     ranged = bucketizer.transform(df.withColumn("__rk_value", F.col(value).cast("double")))
     ranged = ranged.withColumn("__rk_bucket", F.col("__rk_range").cast("int")).drop("__rk_value", "__rk_range")

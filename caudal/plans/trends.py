@@ -8,6 +8,8 @@ unit) never sends more than its months to a window.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,7 +164,9 @@ def unusual_consumption(
         bills, stats, list(CUSTOMER_KEY), [f"__s_{k}" for k in CUSTOMER_KEY], "inner", null_safe=True, **join_options
     )
     consumo = F.col("consumo_m3").cast("double")
-    return joined.where(consumo > F.lit(factor) * F.col("mediana")).select(
+    # Compared as decimals: in binary, 3 x 0.3 is less than 0.9.
+    limit = F.lit(Decimal(str(factor))) * F.col("mediana").cast("decimal(24,6)")
+    return joined.where(F.col("consumo_m3") > limit).select(
         *CUSTOMER_KEY, "mes_referencia", "consumo_m3", "mediana", (consumo / F.col("mediana")).alias("razao")
     )
 
