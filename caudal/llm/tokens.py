@@ -20,7 +20,7 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -118,7 +118,7 @@ class Encoder:
         if not self.in_pieces:
             return [of(ids) for ids in self.encode(texts)]
         split = [text.split(" ") for text in texts]
-        self._learn(set(chain.from_iterable(pieces[1:] for pieces in split)))
+        self._learn(set(chain.from_iterable(pieces[1:] for pieces in split)), known)
         result = []
         for text, pieces, head in zip(texts, split, self.encode([pieces[0] for pieces in split]), strict=True):
             try:
@@ -129,20 +129,23 @@ class Encoder:
                 result.append(of(self.encode([text])[0]))
         return result
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _learn(self, pieces: set[str], known: dict) -> None:
         """Encode and remember the pieces not seen before, all as one text."""
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-            self.sizes.clear()
-        new = [x for x in pieces - self.pieces.keys() if x and not x[0].isspace() and not x[-1].isspace()]
+        if len(known) > REMEMBERED:  # frequent pieces are in this batch too, and stay
+            kept = {x: known[x] for x in pieces & known.keys()}
+            known.clear()
+            known.update(kept)
+        new = [x for x in pieces - known.keys() if x and not x[0].isspace() and not x[-1].isspace()]
         for at in range(0, len(new), 20_000):
             part = new[at : at + 20_000]
             ids = np.array(self.encode([" " + " ".join(part)])[0], dtype="<u4")
-            bounds = [*np.flatnonzero(self.opens[ids]).tolist(), len(ids)]
-            packed = ids.tobytes()
-            for piece, lo, hi in zip(part, bounds[:-1], bounds[1:], strict=True):
-                self.pieces[piece] = packed[4 * lo : 4 * hi]
-                self.sizes[piece] = hi - lo
+            bounds = np.append(np.flatnonzero(self.opens[ids]), len(ids))
+            if known is self.sizes:
+                values = np.diff(bounds).tolist()
+            else:
+                packed, cuts = ids.tobytes(), (4 * bounds).tolist()
+                values = [packed[lo:hi] for lo, hi in pairwise(cuts)]
+            known.update(zip(part, values, strict=True))
 
 
 @lru_cache(maxsize=1)
