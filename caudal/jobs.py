@@ -18,6 +18,7 @@ from caudal.plans import delivery as D
 from caudal.plans import explore as X
 from caudal.plans import identity as ID
 from caudal.plans import layers as L
+from caudal.plans import matched_totals as MT
 from caudal.plans import model as M
 from caudal.plans import modeling as MO
 from caudal.plans import pipeline as P
@@ -41,8 +42,16 @@ def _silver_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.silver_cutoffs(L.bronze_cutoffs(feeds.cutoff_feed(spark, source_dir)))
 
 
-def _gold(spark: SparkSession, source_dir: str, symmetric: bool = False) -> DataFrame:
-    return L.gold_customers(_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir), symmetric)
+def _gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.gold_customers(_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir))
+
+
+def _silver(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir)
+
+
+def _feeds(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir)
 
 
 def _joined(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,23 +122,23 @@ def top_late_heavy_consumers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def avg_consumption_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.avg_consumption_by_neighborhood(_gold(spark, source_dir))
+    return MT.avg_consumption_by_neighborhood(*_silver(spark, source_dir))
 
 
 def avg_bill_by_cutoff_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.avg_bill_by_cutoff_status(_gold(spark, source_dir))
+    return MT.avg_bill_by_cutoff_status(*_silver(spark, source_dir))
 
 
 def avg_tax_percent(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.avg_tax_percent(_gold(spark, source_dir))
+    return MT.avg_tax_percent(*_silver(spark, source_dir))
 
 
 def cutoffs_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.cutoffs_by_region(_gold(spark, source_dir))
+    return MT.cutoffs_by_region(*_silver(spark, source_dir))
 
 
 def cutoffs_by_region_symmetric(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.cutoffs_by_region(_gold(spark, source_dir, symmetric=True))
+    return MT.cutoffs_by_region(*_silver(spark, source_dir), symmetric=True)
 
 
 # Exploratory path
@@ -144,19 +153,19 @@ def explore_top_consumers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def explore_avg_consumption_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.explore_avg_consumption_by_neighborhood(_joined(spark, source_dir))
+    return MT.explore_avg_consumption_by_neighborhood(*_feeds(spark, source_dir))
 
 
 def explore_avg_bill_carried_out(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.explore_avg_bill_carried_out(_joined(spark, source_dir))
+    return MT.explore_avg_bill_carried_out(*_feeds(spark, source_dir))
 
 
 def explore_avg_tax_percent(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.explore_avg_tax_percent(_joined(spark, source_dir))
+    return MT.explore_avg_tax_percent(*_feeds(spark, source_dir))
 
 
 def explore_rows_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.explore_rows_by_region(_joined(spark, source_dir))
+    return MT.explore_rows_by_region(*_feeds(spark, source_dir))
 
 
 # Quality checks
@@ -276,7 +285,7 @@ def top_customers_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def heavy_late_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return CU.heavy_late_customers(_gold(spark, source_dir))
+    return MT.heavy_late_customers(*_silver(spark, source_dir))
 
 
 def days_late_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -284,7 +293,7 @@ def days_late_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def consumption_lateness_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return CU.consumption_lateness_correlation(matched_bills_cutoffs(spark, source_dir))
+    return MT.consumption_lateness_correlation(*_silver(spark, source_dir))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -385,7 +394,7 @@ def _dedup_silver_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill ``consumo_agua.cliente`` and return it."""
-    table = M.model_customers(_gold(spark, source_dir))
+    table = M.model_customers(MT.customer_keys(*_silver(spark, source_dir)))
     saved = CA.replace_model_table(spark, table, CA.CUSTOMERS, T.work_root(spark, source_dir, "model"))
     return M.require_distinct_ids(saved, "id_cliente", ["nome", "cidade", "bairro"])
 

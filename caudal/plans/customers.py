@@ -23,7 +23,6 @@ CARRIED_OUT = "efetivado"
 EPISODE_GAP_DAYS = 60
 REPEAT_WITHIN_DAYS = 365
 TOP_PER_CITY = 5
-TOP_CUSTOMERS = 10
 # Days-late bands: (label, upper bound exclusive), in order; 180 and above is '180+'.
 LATENESS_BANDS = (("negativo", 0), ("0-29", 30), ("30-59", 60), ("60-89", 90), ("90-119", 120), ("120-179", 180))
 LATENESS_TOP_BAND = "180+"
@@ -52,23 +51,6 @@ def top_customers_per_city(silver_bills: DataFrame, k: int = TOP_PER_CITY) -> Da
     )
 
 
-def heavy_late_customers(gold: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
-    """Top ``k`` customer keys by largest consumption, then longest lateness."""
-    return (
-        gold.where(
-            F.col("nome_cliente").isNotNull() & F.col("consumo_m3").isNotNull() & F.col("tempo_atraso_dias").isNotNull()
-        )
-        .groupBy(*BILL_KEY)
-        .agg(F.max("consumo_m3").alias("maior_consumo"), F.max("tempo_atraso_dias").alias("maior_atraso"))
-        .orderBy(
-            F.col("maior_consumo").desc(),
-            F.col("maior_atraso").desc(),
-            *[F.col(c).asc_nulls_last() for c in BILL_KEY],
-        )
-        .limit(k)
-    )
-
-
 def days_late_histogram(silver_cutoffs: DataFrame) -> DataFrame:
     """Cutoffs per status and fixed band of days late."""
     d = F.col("tempo_atraso_dias")
@@ -83,29 +65,6 @@ def days_late_histogram(silver_cutoffs: DataFrame) -> DataFrame:
     )
 
 
-def _pearson(x: str, y: str):
-    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
-    return F.try_divide(F.covar_pop(xd, yd), F.stddev_pop(xd) * F.stddev_pop(yd))
-
-
-def consumption_lateness_correlation(matched: DataFrame) -> DataFrame:
-    """Pearson correlations of consumption, bill and days late over matched pairs.
-
-    NULL when fewer than two pairs qualify or a variable is constant.
-    """
-    rows = matched.where(
-        F.col("consumo_m3").isNotNull() & F.col("valor_conta").isNotNull() & F.col("tempo_atraso_dias").isNotNull()
-    )
-    pares = F.count(F.lit(1))
-    enough = pares >= 2
-    return rows.agg(
-        pares.alias("pares"),
-        F.when(enough, _pearson("consumo_m3", "tempo_atraso_dias")).alias("corr_consumo_atraso"),
-        F.when(enough, _pearson("valor_conta", "tempo_atraso_dias")).alias("corr_conta_atraso"),
-        F.when(enough, _pearson("consumo_m3", "valor_conta")).alias("corr_consumo_conta"),
-    )
-
-
 def customer_segments(silver_bills: DataFrame, silver_cutoffs: DataFrame, **join_options) -> DataFrame:
     """Customers by consumption quartile and whether they have any cutoff.
 

@@ -7,38 +7,35 @@ stopped, and writes through sinks that are exactly-once across retries:
 
 * ingestion appends rows through the file sink, whose commit log ignores a
   retried batch;
-* first-arrival deduplication keeps, per delivered line, the time of its
-  last emitted copy in the state store (``applyInPandasWithState``), with an
-  event-time timeout so state does not outlive its retention;
+* first-arrival deduplication joins each micro-batch with the lines that
+  earlier batches emitted, read from the output table itself, and saves what
+  is new under its batch id;
 * running aggregates run in update mode and write each micro-batch's changed
-  rows under its batch id, replacing that batch's folder on a retry; the
-  current result is the latest row per key across batches.
+  rows under its batch id.
+
+A retried batch replaces its own folder; the current result of a running
+aggregate is the latest row per key across batches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from caudal.plans import layers as L
 
 LINE_ID = ["arquivo", "linha"]
 BATCH = "lote_stream"
+FILES_PER_TRIGGER = 10_000
 
 
-def read_landing(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``landing``, oldest first."""
+def read_landing(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """A stream of the Parquet files in ``landing``, oldest first, in batches of bounded size."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(landing)
+    return reader.option("maxFilesPerTrigger", str(files_per_trigger)).parquet(landing)
 
 
 def _run(query) -> None:
@@ -59,57 +56,60 @@ def ingest(stream: DataFrame, table: str, checkpoint: str) -> None:
     _run(query)
 
 
-def first_arrivals(stream: DataFrame, retention_days: int | None = None, max_disorder: str = "1 day") -> DataFrame:
-    """Per delivered line, its earliest copy, and later copies past the retention.
+def first_arrivals(copies: DataFrame, emitted: DataFrame | None, retention_days: int | None = None) -> DataFrame:
+    """The rows of ``copies`` to emit, given the rows ``emitted`` before.
+
+    A copy of a delivered line is emitted when its line has no emitted copy
+    yet, or, with ``retention_days``, when it arrives more than that many days
+    after the line's previous emitted copy.  Copies sharing an arrival time
+    count once.  A line's first copy is never dropped, however late it comes.
 
-    A copy is emitted when its line has no emitted copy yet, or, with
-    ``retention_days``, when it arrives more than that many days after the
-    line's previous emitted copy.  Copies sharing an arrival time count
-    once.  Without ``retention_days`` a line's state is kept for good;
-    with it, state expires once the arrival-time watermark passes
-    retention plus ``max_disorder``.
+    With ``retention_days``, only emitted rows from that many days before the
+    first of ``copies`` on are looked at: older ones can hold nothing back.
     """
-    schema = stream.schema
-    columns = stream.columns
-    retention = dt.timedelta(days=retention_days) if retention_days is not None else None
-
-    def emit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        last = pd.Timestamp(state.get[0]) if state.exists else None
-        if last is None and len(rows) == 1:
-            # The usual case: a line seen for the first time, in one copy.
-            keep_rows, last = rows, rows["recebido_em"].iloc[0]
-        else:
-            rows = rows.sort_values("recebido_em", kind="stable")
-            keep = []
-            for pos, arrived in enumerate(rows["recebido_em"]):
-                if last is None or (retention is not None and arrived - last > retention):
-                    keep.append(pos)
-                    last = arrived
-            keep_rows = rows.iloc[keep]
-        if len(keep_rows) or not state.exists:
-            state.update((last.to_pydatetime(),))
-        if retention is not None:
-            expiry = int((last + retention).timestamp() * 1000)
-            state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-        if len(keep_rows):
-            yield keep_rows[columns]
-
-    timeout = GroupStateTimeout.EventTimeTimeout if retention is not None else GroupStateTimeout.NoTimeout
-    source = stream
-    if retention is not None:
-        # Watermarks need a zoned timestamp; arrival times are local wall-clock
-        # times, read here in the session time zone (UTC recommended).
-        source = stream.withColumn("__evento", F.col("recebido_em").cast("timestamp")).withWatermark(
-            "__evento", max_disorder
-        )
-    return source.groupBy(*LINE_ID).applyInPandasWithState(
-        emit, schema, StructType().add("ultimo", "timestamp_ntz"), "append", timeout
+    columns = copies.columns
+    values = [c for c in columns if c not in (*LINE_ID, "recebido_em")]
+    distinct = copies.dropDuplicates([*LINE_ID, "recebido_em"])
+    lines = distinct.groupBy(*LINE_ID).agg(F.array_sort(F.collect_list(F.struct("recebido_em", *values))).alias("__copias"))
+    if emitted is None:
+        lines = lines.withColumn("__ultimo", F.lit(None).cast("timestamp_ntz"))
+    else:
+        known = emitted
+        if retention_days is not None:
+            first = copies.agg(F.min("recebido_em")).first()[0]
+            known = known.where(F.col("recebido_em") >= F.lit(first) - F.make_dt_interval(F.lit(retention_days)))
+        lines = lines.join(known.groupBy(*LINE_ID).agg(F.max("recebido_em").alias("__ultimo")), LINE_ID, "left")
+
+    def keep(state, copy):
+        due = state["ultimo"].isNull()
+        if retention_days is not None:
+            due = due | (copy["recebido_em"] > state["ultimo"] + F.make_dt_interval(F.lit(retention_days)))
+        taken = F.struct(copy["recebido_em"].alias("ultimo"), F.concat(state["novas"], F.array(copy)).alias("novas"))
+        return F.when(due, taken).otherwise(state)
+
+    nothing = F.struct(F.col("__ultimo").alias("ultimo"), F.slice("__copias", 1, 0).alias("novas"))
+    new = F.aggregate("__copias", nothing, keep, lambda state: state["novas"])
+    return lines.select(*LINE_ID, F.inline(new)).select(*columns)
+
+
+def dedup_lines(stream: DataFrame, table: str, checkpoint: str, retention_days: int | None = None) -> None:
+    """Save the first arrivals of a stream of delivered lines, one folder per micro-batch."""
+    saved = StructType([*stream.schema.fields]).add(BATCH, IntegerType())
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        emitted = None
+        if batch_id > 0:
+            emitted = batch.sparkSession.read.schema(saved).parquet(table).where(F.col(BATCH) < batch_id)
+        new = first_arrivals(batch, emitted, retention_days)
+        new.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH}={batch_id}"))
+
+    query = (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(save)
+        .trigger(availableNow=True)
+        .start()
     )
+    _run(query)
 
 
 def write_changelog(updates: DataFrame, table: str, checkpoint: str) -> None:
@@ -171,7 +171,6 @@ def carried_out_cutoffs_by_month_city(first_cutoffs: DataFrame, late_after_days:
     )
 
 
-
 # Jobs: each reads a landing folder and keeps its tables and checkpoints
 # under ``root``; rerunning with the same folders resumes, never repeats.
 
@@ -188,34 +187,29 @@ def stream_ingest(spark: SparkSession, landing: str, schema: StructType, root: s
 
 
 def stream_dedup(
-    spark: SparkSession, landing: str, schema: StructType, root: str, name: str,
-    retention_days: int | None = 60, max_disorder: str = "1 day",
+    spark: SparkSession, landing: str, schema: StructType, root: str, name: str, retention_days: int | None = 60
 ) -> DataFrame:
     """Stream the first copy of each delivered line into a table; the table read back."""
     table, checkpoint = _paths(root, name)
-    ingest(first_arrivals(read_landing(spark, landing, schema), retention_days, max_disorder), table, checkpoint)
-    return spark.read.parquet(table)
+    dedup_lines(read_landing(spark, landing, schema), table, checkpoint, retention_days)
+    return spark.read.parquet(table).select(*schema.names)
 
 
-def stream_customer_running_totals(
-    spark: SparkSession, landing: str, schema: StructType, root: str, max_disorder: str = "1 day"
-) -> DataFrame:
+def stream_customer_running_totals(spark: SparkSession, landing: str, schema: StructType, root: str) -> DataFrame:
     """Running per-customer bill counts and consumption, kept up to date per file."""
-    stream_dedup(spark, landing, schema, root, "consumo_primeira_chegada", None, max_disorder)
+    stream_dedup(spark, landing, schema, root, "consumo_primeira_chegada", None)
     firsts_table, _ = _paths(root, "consumo_primeira_chegada")
     table, checkpoint = _paths(root, "totais_por_cliente")
-    stream = spark.readStream.schema(schema).parquet(firsts_table)
+    stream = read_landing(spark, os.path.join(firsts_table, f"{BATCH}=*"), schema)
     write_changelog(customer_running_totals(stream), table, checkpoint)
     return latest_per_key(spark, table, list(L.BILL_KEY))
 
 
-def stream_cutoffs_by_month_city(
-    spark: SparkSession, landing: str, schema: StructType, root: str, max_disorder: str = "1 day"
-) -> DataFrame:
+def stream_cutoffs_by_month_city(spark: SparkSession, landing: str, schema: StructType, root: str) -> DataFrame:
     """Streaming count of carried-out cutoffs per month and city."""
-    stream_dedup(spark, landing, schema, root, "corte_primeira_chegada", None, max_disorder)
+    stream_dedup(spark, landing, schema, root, "corte_primeira_chegada", None)
     firsts_table, _ = _paths(root, "corte_primeira_chegada")
     table, checkpoint = _paths(root, "cortes_por_mes_cidade")
-    stream = spark.readStream.schema(schema).parquet(firsts_table)
+    stream = read_landing(spark, os.path.join(firsts_table, f"{BATCH}=*"), schema)
     write_changelog(carried_out_cutoffs_by_month_city(stream), table, checkpoint)
     return latest_per_key(spark, table, ["mes_corte", "cidade"])

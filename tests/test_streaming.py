@@ -62,7 +62,7 @@ def test_stream_dedup_keeps_first_copies_and_expired_lines(spark):
     schema = spark.createDataFrame([], SCHEMA).schema
     for i, rows in enumerate(loads):
         _load(spark, landing, f"load{i}", rows)
-        out = S.stream_dedup(spark, os.path.join(landing, "*"), schema, run, "dedup", 60, "1 day")
+        out = S.stream_dedup(spark, os.path.join(landing, "*"), schema, run, "dedup", 60)
     everything = [r for rows in loads for r in rows]
     assert_same_rows(out.collect(), _expected_dedup(everything, 60))
 
@@ -76,3 +76,14 @@ def test_stream_dedup_without_retention_equals_batch_dedup(spark):
     out = S.stream_dedup(spark, os.path.join(landing, "*"), schema, run, "dedup", None)
     batch = first_arrival(spark.createDataFrame(rows, SCHEMA))
     assert_same_rows(out.collect(), batch.collect())
+
+
+def test_late_first_copy_is_kept(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(run, "landing")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    loads = [[("a.csv", 2, _t(100), "x")], [("b.csv", 2, _t(3), "y")], [("b.csv", 2, _t(9), "y")]]
+    for i, rows in enumerate(loads):
+        _load(spark, landing, f"load{i}", rows)
+        out = S.stream_dedup(spark, os.path.join(landing, "*"), schema, run, "dedup", 60)
+    assert_same_rows(out.collect(), [("a.csv", 2, _t(100), "x"), ("b.csv", 2, _t(3), "y")])
