@@ -13,14 +13,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caudal.plans import customer_groups as CG
 from caudal.plans import customers as CU
+from caudal.plans import cutoff_risk as CR
+from caudal.plans import delinquency as DL
 from caudal.plans import delivery as D
 from caudal.plans import explore as X
+from caudal.plans import forecast as FC
 from caudal.plans import identity as ID
 from caudal.plans import layers as L
 from caudal.plans import matched_totals as MT
 from caudal.plans import model as M
-from caudal.plans import modeling as MO
 from caudal.plans import pipeline as P
 from caudal.plans import quality as Q
 from caudal.plans import registry as RG
@@ -423,20 +426,40 @@ def model_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def consumption_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Three-month linear-trend consumption forecast per city."""
-    return MO.consumption_forecast(_silver_bills(spark, source_dir))
+    """Consumption forecast per city for the three months after the latest one."""
+    return FC.consumption_forecast(_dedup_silver_bills(spark, source_dir))
+
+
+def consumption_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecasts of the last half of 2024 beside the true totals."""
+    return FC.consumption_forecast_backtest(_dedup_silver_bills(spark, source_dir))
 
 
 def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers grouped by consumption, bill and lateness with k-means."""
-    return MO.customer_clusters(MO.customer_features(_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir)))
+    """The behaviour group of each customer."""
+    return customer_clusters_profile(spark, source_dir).select(*CG.KEY, "grupo")
+
+
+def customer_clusters_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's consumption, bill and lateness with its behaviour group."""
+    return CG.customer_groups(CG.customer_measures(_dedup_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir)))
 
 
 def cutoff_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Next-month cutoff risk per customer from a logistic model."""
-    rows = MO.monthly_risk_rows(_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir))
-    scores, _ = MO.cutoff_risk_model(rows)
-    return scores
+    """Each customer's risk of a cutoff in the month after the latest bills."""
+    return CR.cutoff_risk(*_silver(spark, source_dir))
+
+
+def cutoff_risk_model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk scores of the last half of 2024, which the model hasn't seen, beside the cutoffs."""
+    return CR.cutoff_risk_evaluation(*_silver(spark, source_dir))
+
+
+def delinquency_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cutoff rate and lateness of bills by region, consumption and amount."""
+    return DL.delinquency_factors(
+        _dedup_silver_bills(spark, source_dir), _dedup_silver_cutoffs(spark, source_dir), feeds.cutoff_orders(spark, source_dir)
+    )
 
 
 def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:

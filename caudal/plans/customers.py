@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.cleaning import remove_spaces
 from caudal.operators.pair_join import pair_join
-from caudal.operators.ranking import count_at_most
+from caudal.operators.ranking import quantile_cuts, quantile_group
 from caudal.plans import layers as L
 
 BILL_KEY = list(L.BILL_KEY)
@@ -65,10 +65,10 @@ def days_late_histogram(silver_cutoffs: DataFrame) -> DataFrame:
     )
 
 
-def customer_segments(silver_bills: DataFrame, silver_cutoffs: DataFrame, **join_options) -> DataFrame:
+def customer_segments(silver_bills: DataFrame, silver_cutoffs: DataFrame) -> DataFrame:
     """Customers by consumption quartile and whether they have any cutoff.
 
-    Quartiles come from an exact distributed rank: a key's quartile is
+    Three exact cut values give the quartiles: a key's quartile is
     ``ceil(4 r / N)``, with ``r`` the keys whose mean is at most its own.
     """
     means = (
@@ -77,18 +77,11 @@ def customer_segments(silver_bills: DataFrame, silver_cutoffs: DataFrame, **join
         .agg(F.avg("consumo_m3").alias("consumo_medio"))
         .where(F.col("consumo_medio").isNotNull())
     )
-    ranked, n_keys = count_at_most(means, "consumo_medio", "__r")
-    cut_keys = (
-        silver_cutoffs.where(F.col("nome_cliente").isNotNull())
-        .select(*[F.col(c).alias(f"__c{i}") for i, c in enumerate(CUTOFF_KEY)])
-        .distinct()
-        .withColumn("__hit", F.lit(True))
-    )
-    joined = pair_join(ranked, cut_keys, BILL_KEY, [f"__c{i}" for i in range(3)], "left", **join_options)
-    return joined.select(
+    cut_keys = silver_cutoffs.select(*[F.col(c).alias(b) for c, b in zip(CUTOFF_KEY, BILL_KEY)]).distinct()
+    return means.join(cut_keys.withColumn("__hit", F.lit(True)), BILL_KEY, "left").select(
         *BILL_KEY,
         "consumo_medio",
-        F.ceil(F.col("__r") * 4 / F.lit(max(n_keys, 1))).cast("int").alias("quartil_consumo"),
+        quantile_group(F.col("consumo_medio"), quantile_cuts(means, "consumo_medio")).alias("quartil_consumo"),
         F.coalesce(F.col("__hit"), F.lit(False)).alias("tem_corte"),
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 CONSUMPTION = "consumo_agua"
 CUTOFFS = "corte_agua"
 REGISTRY = "cadastro_cliente"
+CUTOFF_ORDERS = "ordem_corte"
 
 # Value columns of the consumption feed, in Bronze order.
 CONSUMPTION_COLUMNS = (
@@ -40,6 +41,7 @@ CUTOFF_COLUMNS = (
 # Delivery columns that identify where and when a line arrived.
 DELIVERY_COLUMNS = ("arquivo", "linha", "recebido_em")
 REGISTRY_COLUMNS = ("id_cliente", "nome", "cidade", "bairro", "regiao")
+CUTOFF_ORDER_COLUMNS = ("id_ordem", "arquivo_corte", "linha_corte", "id_cliente", "arquivo_conta", "linha_conta")
 
 # CSV headers of the delivered files, in file order.
 CONSUMPTION_HEADERS = (
@@ -143,3 +145,9 @@ def registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer registry export."""
     df = read_table(spark, source_dir, REGISTRY)
     return require_columns(df, REGISTRY_COLUMNS, REGISTRY)
+
+
+def cutoff_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders to cut a customer's water, naming the cutoff and bill lines they concern."""
+    df = read_table(spark, source_dir, CUTOFF_ORDERS)
+    return require_columns(df, CUTOFF_ORDER_COLUMNS, CUTOFF_ORDERS)

@@ -17,7 +17,7 @@ import pytest
 
 from caudal.session import local_session
 
-TABLES = ("consumo_agua", "corte_agua", "cadastro_cliente")
+TABLES = ("consumo_agua", "corte_agua", "cadastro_cliente", "ordem_corte")
 
 
 def data_dir(scale: str) -> str:

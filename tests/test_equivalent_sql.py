@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from caudal import jobs
-from caudal.plans import customers, explore, layers, reports
+from caudal.plans import customers, delinquency, explore, layers, reports
 from tests.conftest import assert_same_rows, data_dir, duck_rows
 
 # (job, equivalent SQL, ordered comparison)
@@ -22,6 +22,8 @@ CASES = [
     ("avg_tax_percent", reports.AVG_TAX_PERCENT_SQL, False),
     ("cutoffs_by_region", reports.CUTOFFS_BY_REGION_SQL, True),
     ("cutoffs_by_region_symmetric", reports.CUTOFFS_BY_REGION_SYMMETRIC_SQL, True),
+    ("customer_segments", customers.CUSTOMER_SEGMENTS_SQL, False),
+    ("delinquency_factors", delinquency.DELINQUENCY_FACTORS_SQL, False),
     ("heavy_late_customers", customers.HEAVY_LATE_CUSTOMERS_SQL, True),
     ("consumption_lateness_correlation", customers.CONSUMPTION_LATENESS_CORRELATION_SQL, False),
     ("explore_avg_consumption_by_neighborhood", explore.EXPLORE_AVG_CONSUMPTION_BY_NEIGHBORHOOD_SQL, False),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 from decimal import Decimal
 
-from caudal.operators.ranking import count_at_most
 from caudal.plans.trends import unusual_consumption
 from caudal.sources import catalog as CA
 
@@ -27,8 +26,3 @@ def test_three_times_the_median_is_not_above_it(spark):
     rows = [("ana", "recife", "centro", f"{i + 1:02d}/2024", Decimal(v)) for i, v in enumerate(values)]
     bills = spark.createDataFrame(rows, "nome_cliente string, cidade string, bairro string, mes_referencia string, consumo_m3 decimal(18,4)")
     assert [r.consumo_m3 for r in unusual_consumption(bills).collect()] == [Decimal("0.9010")]
-
-
-def test_rank_of_no_rows(spark):
-    ranked, n = count_at_most(spark.createDataFrame([], "v double"), "v", "rank")
-    assert n == 0 and ranked.collect() == []

@@ -1,54 +1,96 @@
-"""Forecast against a least-squares fit, held-out risk accuracy, identity folding."""
+"""Forecast and risk model on held-out months, customer groups, identity folding."""
 
 from __future__ import annotations
 
+import datetime as dt
 import unicodedata
+from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import numpy as np
+import pytest
 
 from caudal import jobs
+from caudal.plans import customer_groups as CG
+from caudal.plans import cutoff_risk as CR
+from caudal.plans import forecast as FC
 from caudal.plans import identity as ID
-from caudal.plans import modeling as MO
-from caudal.plans.trends import with_month
 from tests.conftest import data_dir
 
+BILLS = "nome_cliente string, cidade string, bairro string, mes_referencia string, data_vencimento date, consumo_m3 decimal(18,3), valor_conta decimal(18,2)"
+CUTOFFS = "nome_cliente string, tempo_atraso_dias int, data_corte date, status_corte string, cidade_corte_derivada string, bairro_corte_derivado string"
 
-def test_forecast_matches_numpy_fit(spark):
-    bills = jobs.silver_consumption(spark, data_dir("sf0.001"))
-    forecast = MO.consumption_forecast(bills).where("cidade IS NOT NULL").orderBy("cidade", "mes").collect()
-    city = forecast[0].cidade
-    series = (
-        with_month(bills)
-        .where(f"cidade = '{city}' AND mes IS NOT NULL AND consumo_m3 IS NOT NULL")
-        .groupBy("mes")
-        .agg({"consumo_m3": "sum"})
-        .collect()
-    )
-    t = np.array([r.mes.year * 12 + r.mes.month - 1 for r in series], dtype=float)
-    y = np.array([float(r[1]) for r in series])
-    slope, intercept = np.polyfit(t, y, 1)
-    first = forecast[0]
-    assert abs(first.tendencia_mensal - slope) < 1e-6 * max(1.0, abs(slope))
-    t_next = first.mes.year * 12 + first.mes.month - 1
-    assert abs(first.consumo_previsto - (intercept + slope * t_next)) < 1e-6 * max(1.0, abs(y).max())
-    assert len([r for r in forecast if r.cidade == city]) == MO.HORIZON_MONTHS
-
-
-def test_risk_model_beats_chance_on_held_out_customers(spark):
-    source = data_dir("sf0.01")
-    rows = MO.monthly_risk_rows(jobs.silver_consumption(spark, source), jobs.silver_cutoffs(spark, source))
-    scores, auc = MO.cutoff_risk_model(rows)
-    assert auc > 0.5
-    values = [r.risco_corte for r in scores.limit(200).collect()]
-    assert all(0.0 <= v <= 1.0 for v in values)
-
-
-def test_clusters_cover_every_customer(spark):
-    source = data_dir("sf0.001")
-    features = MO.customer_features(jobs.silver_consumption(spark, source), jobs.silver_cutoffs(spark, source))
-    clusters = MO.customer_clusters(features)
-    assert clusters.count() == features.count()
-    assert {r.grupo for r in clusters.select("grupo").distinct().collect()} <= set(range(MO.CLUSTERS))
+
+def _bill(month, consumption, name="ana", city="rio claro", year=2024):
+    return (name, city, "alto", f"{month:02d}/{year}", dt.date(year, month, 10), Decimal(consumption), Decimal("50.00"))
+
+
+def _area_under_curve(rows, score):
+    """Chance that a cut row scores above one without a cut, ties counting half."""
+    ordered = sorted(getattr(r, score) for r in rows)
+    ranks = {v: (bisect_left(ordered, v), bisect_right(ordered, v) - bisect_left(ordered, v)) for v in set(ordered)}
+    cut = [ranks[getattr(r, score)] for r in rows if r.cortado]
+    n, m = len(cut), len(rows) - len(cut)
+    return (sum(b + (e + 1) / 2 for b, e in cut) - n * (n + 1) / 2) / (n * m)
+
+
+def test_forecast_ignores_one_wrong_month_and_later_months(spark):
+    # Made-up bills: 10 m³ a month, then 16, with one absurd reading.
+    history = [_bill(m, "10", year=2023) for m in range(7, 13)] + [_bill(m, "9999" if m == 3 else "16") for m in range(1, 7)]
+    later = [_bill(7, "20"), _bill(8, "500")]
+    rows = spark.createDataFrame(history + later, BILLS)
+    got = FC.consumption_forecast_backtest(rows).orderBy("mes").collect()
+    # Half of a trend of 1 m³ a month, from the middle of the last half year on.
+    assert [round(r.previsto, 6) for r in got] == [17.75, 18.25, 18.75, 19.25, 19.75, 20.25]
+    assert [(r.real, r.ultimo) for r in got[:3]] == [(20, 16), (500, 16), (0, 16)]
+
+
+def test_forecast_beats_no_change(spark):
+    rows = jobs.consumption_forecast_backtest(spark, data_dir("sf0.01")).collect()
+    assert len(rows) == len({r.cidade for r in rows}) * FC.BACKTEST_MONTHS
+    assert sum(abs(r.previsto - float(r.real)) for r in rows) < sum(abs(float(r.ultimo - r.real)) for r in rows)
+
+
+def test_monthly_history_matches_places_and_counts_months_without_bill(spark):
+    bills = spark.createDataFrame([_bill(1, "10"), _bill(1, "10"), _bill(4, "12")], BILLS)
+    cut = ("ana", 40, dt.date(2024, 3, 5), "efetivado", "rioclaro", "alto")
+    cutoffs = spark.createDataFrame([cut, cut, ("ana", 9, dt.date(2024, 4, 2), "pendente", "rioclaro", "alto")], CUTOFFS)
+    got = CR.monthly_history(bills, cutoffs, dt.date(2024, 5, 1)).orderBy("mes").collect()
+    assert [(r.mes.month, r.cortado, r.cortes_anteriores) for r in got] == [(2, False, 0), (3, True, 0), (4, False, 1), (5, False, 1)]
+    assert [(r.meses_com_conta, r.outros_registros, r.atraso_max) for r in got][-1] == (2, 1, 40.0)
+
+
+def test_risk_without_any_past_cut(spark):
+    bills = spark.createDataFrame([_bill(m, "10") for m in range(1, 9)], BILLS)
+    got = CR.cutoff_risk_evaluation(bills, spark.createDataFrame([], CUTOFFS)).collect()
+    assert len(got) == 6 and {r.risco for r in got} == {0.0}
+
+
+def test_risk_model_beats_earlier_cuts_on_later_months(spark):
+    rows = jobs.cutoff_risk_model_evaluation(spark, data_dir("sf0.01")).collect()
+    assert all(0.0 <= r.risco <= 1.0 for r in rows)
+    assert _area_under_curve(rows, "risco") > _area_under_curve(rows, "cortes_anteriores")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_customer_groups_are_balanced_and_tighter_than_quartiles(spark, scale):
+    rows = jobs.customer_clusters_profile(spark, data_dir(scale)).collect()
+    assert len({r[:3] for r in rows}) == len(rows)
+    groups = np.array([r.grupo for r in rows])
+    assert np.bincount(groups, minlength=4).min() >= 0.01 * len(rows)
+
+    def share(values):
+        order = np.sort(values)
+        return (np.searchsorted(order, values) + np.searchsorted(order, values, side="right")) / 2 / len(values)
+
+    ranks = np.array([share(np.array([r[m] for r in rows], dtype=float)) for m in CG.MEASURES]).T
+    use = np.array([r.consumo_medio for r in rows])
+    quartile = np.ceil(4 * np.searchsorted(np.sort(use), use, side="right") / len(use))
+
+    def within(labels):
+        return sum(((ranks[labels == g] - ranks[labels == g].mean(axis=0)) ** 2).sum() for g in set(labels))
+
+    assert within(groups) < within(quartile)
 
 
 def test_identity_folding_unifies_unicode_forms_and_spacing(spark):

@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from caudal.operators.graph import connected_components
-from caudal.operators.ranking import count_at_most
+from caudal.operators.ranking import quantile_cuts, quantile_group, value_ranks, with_rank_share
 from caudal.plans.delivery import first_arrival
 
 
-def test_count_at_most_matches_brute_force(spark):
+def test_ranks_and_quantiles_match_brute_force(spark):
     rng = random.Random(3)
     values = [rng.choice([1.5, 2.0, 2.0, 7.25]) if i % 5 == 0 else rng.uniform(-50, 50) for i in range(400)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
-    ranked, total = count_at_most(df, "v", "r", buckets=16)
-    got = {row.id: row.r for row in ranked.collect()}
+    ranks, total = value_ranks(df, "v", range_values=30)
     assert total == len(values)
-    for i, v in enumerate(values):
-        assert got[i] == sum(1 for w in values if w <= v)
+    assert {r.v: r.ate for r in ranks.collect()} == {v: sum(w <= v for w in values) for v in values}
+    cuts = quantile_cuts(df, "v")
+    rows = with_rank_share(df, "v", "share").withColumn("q", quantile_group(df["v"], cuts)).collect()
+    assert len(rows) == len(values)
+    for row in rows:
+        at_most, equal = sum(w <= row.v for w in values), values.count(row.v)
+        assert row.q == math.ceil(4 * at_most / total)
+        assert abs(row.share - (at_most - equal / 2) / total) < 1e-12
+
+
+def test_quantiles_with_few_or_no_rows(spark):
+    assert quantile_cuts(spark.createDataFrame([], "v double"), "v") == [None, None, None]
+    one = spark.createDataFrame([(5.0,), (5.0,)], "v double")
+    assert one.select(quantile_group(one["v"], quantile_cuts(one, "v"))).first()[0] == 4
 
 
 def _union_find(nodes, edges):
