@@ -469,6 +469,12 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
+def identity_resolution_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resolved identities against the registry numbers that cutoff orders name."""
+    bills, cutoffs = (D.first_arrival(feed) for feed in _feeds(spark, source_dir))
+    return ID.identity_resolution_evaluation(bills, cutoffs, feeds.registry(spark, source_dir), feeds.cutoff_orders(spark, source_dir))
+
+
 def incremental_model_upsert(spark: SparkSession, source_dir: str, period: str = "quarter") -> DataFrame:
     """Merge the feeds' loads, in arrival order, into the three model tables.
 

@@ -20,7 +20,7 @@ from caudal.plans import layers as L
 KEY = list(L.BILL_KEY)
 MEASURES = ["consumo_medio", "conta_media", "atraso_max"]
 RANKS = [f"__{m}" for m in MEASURES]
-STEPS = 20
+STEPS = 10
 SMALLEST_SHARE = 0.01
 # First centres in ranks of the three measures: by usage alone, and by usage and lateness.
 STARTS = (
@@ -66,7 +66,7 @@ def _settle(ranked: DataFrame, centres: list[tuple]) -> tuple[bool, float, list[
         # Rounded, since the order in which parts are summed moves the last digits.
         moved = list(centres)
         for r in rows:
-            moved[r.grupo] = tuple(round(r[c], 9) for c in RANKS)
+            moved[r.grupo] = tuple(round(r[c], 4) for c in RANKS)
         if moved == centres:
             break
         centres = moved

@@ -1,12 +1,10 @@
 """One customer identity across bills, cutoffs and the registry.
 
-The three sources spell the same customer differently: case, padding,
-doubled inner spaces, accents written precomposed or as combining marks
-(decomposed Unicode), and places with or without spaces.  An identity key
-folds all of these away with native string functions: lower case, accents
-removed from both Unicode forms, runs of white space collapsed, and places
-with every space removed.  Keys are reduced to distinct values per source
-before they meet, so the joins carry one row per key.
+The three sources spell the same customer differently: case, padding, inner
+spaces, accents written precomposed or as combining marks (decomposed Unicode),
+and hyphens of localities with or without spaces.  An identity folds all of
+these away with native string functions.  Records of the same identity then
+meet in one grouped aggregation, which combines where the records are read.
 """
 
 from __future__ import annotations
@@ -14,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 # Precomposed accented letters of Portuguese text and their base letters,
 # position by position.
 ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
-PLAIN = "aaaaaeeeeiiiiooooouuuuucn"
+PLAIN = "aaaaaeeeeiiiiooooouuuucn"
+
+# City, neighbourhood and any further directions, split at hyphens beside a space.
+SPACED_LOCALITY = r"(?s)^(.*?)(?:\s+-\s*|\s*-\s+)(.*?)(?:(?:\s+-\s*|\s*-\s+).*)?$"
+# City and neighbourhood around a bare hyphen.
+JOINED_LOCALITY = r"(?s)^(.*)-(.*)$"
 
 
 def fold_text(c: Column | str) -> Column:
@@ -31,57 +33,99 @@ def fold_text(c: Column | str) -> Column:
 
 
 def fold_place(c: Column | str) -> Column:
-    """A folded place name with every space removed."""
-    return F.regexp_replace(fold_text(c), " ", "")
+    """A folded place name with every space removed; NULL if nothing is left."""
+    return F.nullif(F.regexp_replace(fold_text(c), " ", ""), F.lit(""))
 
 
-def _keys(df: DataFrame, name: str, city: str, place: str, source: str) -> DataFrame:
-    return (
-        df.select(
-            fold_text(name).alias("nome"),
-            fold_place(city).alias("cidade"),
-            fold_place(place).alias("bairro"),
-        )
-        .where(F.col("nome").isNotNull() & (F.col("nome") != ""))
-        .groupBy("nome", "cidade", "bairro")
-        .agg(F.count(F.lit(1)).alias(source))
-    )
+def locality_places(locality: str) -> tuple[Column, Column]:
+    """City and neighbourhood of a cutoff locality, however its hyphen is spaced.
+
+    A hyphen with a space beside it separates the two; without one, the last
+    hyphen does.  A locality without a hyphen is a city alone.
+    """
+    text = F.col(locality)
+
+    def part(i: int, alone: Column) -> Column:
+        spaced, joined = F.regexp_extract(text, SPACED_LOCALITY, i), F.regexp_extract(text, JOINED_LOCALITY, i)
+        return F.when(text.rlike(SPACED_LOCALITY), spaced).when(text.contains("-"), joined).otherwise(alone)
+
+    return part(1, text), part(2, F.lit(None).cast("string"))
+
+
+def identity(name: Column | str, city: Column | str, place: Column | str) -> Column:
+    """The resolved identity of a record as text; NULL without a name."""
+    key = F.regexp_replace(fold_text(name), " ", "")
+    return F.when(key != "", F.concat_ws("|", key, *[F.coalesce(fold_place(c), F.lit("")) for c in (city, place)]))
 
 
 def customer_identity_resolution(consumption_feed: DataFrame, cutoff_feed: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per resolved identity with its records in each source.
 
-    Output: identity key (``nome``, ``cidade``, ``bairro``, folded),
+    Output: ``identidade``, its folded ``nome``, ``cidade`` and ``bairro``,
     ``id_cliente`` (smallest registry number, NULL if unregistered),
     ``numeros_cadastro`` (registry numbers held), and the rows of the bill
     and cutoff feeds that resolve to it.
     """
-    bills = _keys(consumption_feed, "nome_cliente", "cidade", "bairro", "linhas_conta")
-    cut_side = cutoff_feed.select(
-        "nome_cliente",
-        F.get(F.split(F.lower("localidade"), r"\s*-\s+|\s+-\s*"), 0).alias("__cidade"),
-        F.get(F.split(F.lower("localidade"), r"\s*-\s+|\s+-\s*"), 1).alias("__bairro"),
-    )
-    cuts = _keys(cut_side, "nome_cliente", "__cidade", "__bairro", "linhas_corte")
-    reg = (
-        registry.select(
-            fold_text("nome").alias("nome"), fold_place("cidade").alias("cidade"), fold_place("bairro").alias("bairro"), "id_cliente"
+
+    def records(df: DataFrame, name: str, city: Column, place: Column, source: str) -> DataFrame:
+        number = F.col("id_cliente") if source == "numeros_cadastro" else F.lit(None).cast("long")
+        return df.select(
+            identity(name, city, place).alias("identidade"),
+            fold_text(name).alias("nome"),
+            fold_place(city).alias("cidade"),
+            fold_place(place).alias("bairro"),
+            number.alias("id_cliente"),
+            *[F.lit(int(source == s)).alias(s) for s in ("numeros_cadastro", "linhas_conta", "linhas_corte")],
+        )
+
+    bills = records(consumption_feed, "nome_cliente", F.col("cidade"), F.col("bairro"), "linhas_conta")
+    cuts = records(cutoff_feed, "nome_cliente", *locality_places("localidade"), "linhas_corte")
+    registered = records(registry, "nome", F.col("cidade"), F.col("bairro"), "numeros_cadastro")
+    return (
+        bills.unionByName(cuts)
+        .unionByName(registered)
+        .where(F.col("identidade").isNotNull())
+        .groupBy("identidade")
+        .agg(
+            *[F.min(c).alias(c) for c in ("nome", "cidade", "bairro", "id_cliente")],
+            *[F.sum(c).alias(c) for c in ("numeros_cadastro", "linhas_conta", "linhas_corte")],
         )
-        .where(F.col("nome").isNotNull() & (F.col("nome") != ""))
-        .groupBy("nome", "cidade", "bairro")
-        .agg(F.min("id_cliente").alias("id_cliente"), F.count(F.lit(1)).alias("numeros_cadastro"))
     )
-    key = ["nome", "cidade", "bairro"]
-    # Distinct keys on every side; NULL places are values of the key here.
-    joined = bills.join(cuts, [bills[k].eqNullSafe(cuts[k]) for k in key], "full").select(
-        *[F.coalesce(bills[k], cuts[k]).alias(k) for k in key], "linhas_conta", "linhas_corte"
+
+
+def identity_resolution_evaluation(bill_lines: DataFrame, cutoff_lines: DataFrame, registry: DataFrame, orders: DataFrame) -> DataFrame:
+    """Identities of the bill, cutoff and registry row that each cutoff order names.
+
+    The registry number was read at the customer's door, so it tells which
+    identities are right.  ``bill_lines`` and ``cutoff_lines`` hold one raw row per
+    delivered line; orders that name an unknown row are left out.
+    """
+    known = registry.select("id_cliente", identity("nome", "cidade", "bairro").alias("identidade_registro"))
+    cuts = cutoff_lines.select(
+        F.col("arquivo").alias("arquivo_corte"),
+        F.col("linha").alias("linha_corte"),
+        identity("nome_cliente", *locality_places("localidade")).alias("identidade_corte"),
     )
-    full = joined.join(reg, [joined[k].eqNullSafe(reg[k]) for k in key], "full").select(
-        *[F.coalesce(joined[k], reg[k]).alias(k) for k in key],
-        "id_cliente",
-        F.coalesce("numeros_cadastro", F.lit(0)).alias("numeros_cadastro"),
-        F.coalesce("linhas_conta", F.lit(0)).alias("linhas_conta"),
-        F.coalesce("linhas_corte", F.lit(0)).alias("linhas_corte"),
+    bills = bill_lines.select(
+        F.col("arquivo").alias("arquivo_conta"),
+        F.col("linha").alias("linha_conta"),
+        identity("nome_cliente", "cidade", "bairro").alias("identidade_conta"),
     )
-    return full
 
+    def right(c: str) -> Column:
+        return F.coalesce(F.col(c) == F.col("identidade_registro"), F.lit(False))
+
+    return (
+        orders.join(known, "id_cliente")
+        .join(cuts, ["arquivo_corte", "linha_corte"])
+        .join(bills, ["arquivo_conta", "linha_conta"])
+        .select(
+            "id_ordem",
+            "id_cliente",
+            "identidade_registro",
+            "identidade_corte",
+            "identidade_conta",
+            right("identidade_corte").alias("corte_certo"),
+            right("identidade_conta").alias("conta_certa"),
+        )
+    )

@@ -10,12 +10,16 @@ the audited columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caudal.plans import explore as X
 from caudal.plans import layers as L
 from caudal.plans import quality as Q
 from caudal.plans import reports as R
+from caudal.sources import feeds
 from caudal.sources import tables as T
 
 BRONZE_BILLS = "consumo_agua_raw"
@@ -114,3 +118,49 @@ def exploratory_analysis(
         T.overwrite_table(report(joined), path, fmt)
         rows.append((name, saved_count(spark, path, fmt)))
     return _counts(spark, "relatorio", rows)
+
+
+def delivered_feeds(spark: SparkSession, bills_folder: str, cutoffs_folder: str, encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
+    """Both feeds from folders of delivered CSV files, every file's header checked."""
+    return (
+        T.csv_scan(spark, bills_folder, feeds.CONSUMPTION_HEADERS, feeds.CONSUMPTION_COLUMNS, encoding),
+        T.csv_scan(spark, cutoffs_folder, feeds.CUTOFF_HEADERS, feeds.CUTOFF_COLUMNS, encoding),
+    )
+
+
+def ingest_csv_deliveries(
+    spark: SparkSession, bills_folder: str, cutoffs_folder: str, root: str, fmt: str = T.DEFAULT_FORMAT, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Build and save all layers from two folders of CSV files; the saved Gold table.
+
+    No layer table is written unless the header of every file is right.
+    """
+    refresh_all_layers(spark, *delivered_feeds(spark, bills_folder, cutoffs_folder, encoding), root, fmt)
+    return T.read_saved_table(spark, T.layer_path(root, T.GOLD, GOLD), fmt)
+
+
+# Group and value columns of each exploratory report, for one table of them all.
+EXPLORE_VALUES = {
+    "explore_top_consumers": ("nome_cliente", "consumo_m3"),
+    "explore_avg_consumption_by_neighborhood": ("bairro", "media_consumo"),
+    "explore_avg_bill_carried_out": (None, "media_valor_conta"),
+    "explore_avg_tax_percent": (None, "media_percentual_imposto"),
+    "explore_rows_by_region": ("regiao", "count"),
+}
+
+
+def explore_csv_deliveries(
+    spark: SparkSession, bills_folder: str, cutoffs_folder: str, root: str, fmt: str = T.DEFAULT_FORMAT, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Save the exploratory reports of two folders of CSV files; their rows in one table.
+
+    Every column is read as text and typed by the reports, so what else a column
+    holds never changes a value: a name made of digits stays a name.
+    """
+    exploratory_analysis(spark, *delivered_feeds(spark, bills_folder, cutoffs_folder, encoding), root, fmt)
+    parts = []
+    for name, (group, value) in EXPLORE_VALUES.items():
+        report = T.read_saved_table(spark, T.layer_path(root, T.REPORTS, name), fmt)
+        grupo = F.col(group) if group else F.lit(None).cast("string")
+        parts.append(report.select(F.lit(name).alias("relatorio"), grupo.alias("grupo"), F.col(value).cast("double").alias("valor")))
+    return reduce(DataFrame.unionByName, parts)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caudal.sources.feeds import FeedLayoutError, text_schema
 
@@ -80,27 +82,46 @@ def save_and_reload(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> Data
     return read_saved_table(df.sparkSession, path, fmt)
 
 
+def csv_records(spark: SparkSession, path: str, width: int, encoding: str = "UTF-8") -> DataFrame:
+    """Every record of CSV files, headers included, as ``width`` text columns, one for any surplus, and the file."""
+    columns = [f"c{i}" for i in range(width + 1)]
+    records = (
+        spark.read.schema(text_schema(columns))
+        .option("header", "false")
+        .option("encoding", encoding)
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .csv(path)
+    )
+    return records.select(*columns, F.col("_metadata.file_path").alias("arquivo_csv"))
+
+
+def rows_under_header(records: DataFrame, headers: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The data rows of ``csv_records``, renamed; fails unless every file has exactly ``headers``.
+
+    Empty fields become NULL; all other text stays as it is.
+    """
+    is_header = F.col(f"c{len(headers)}").isNull()
+    for i, header in enumerate(headers):
+        is_header = is_header & F.col(f"c{i}").eqNullSafe(F.lit(header))
+    files = records.groupBy("arquivo_csv").agg(F.max(is_header).alias("__com_cabecalho"))
+    wrong = files.where(~F.col("__com_cabecalho")).select("arquivo_csv").first()
+    if wrong:
+        raise FeedLayoutError(f"{wrong[0]}: the header is not {', '.join(headers)}")
+    values = [F.when(F.col(f"c{i}") != "", F.col(f"c{i}")).alias(name) for i, name in enumerate(names)]
+    return records.where(~is_header).select(*values)
+
+
 def csv_scan(
-    spark: SparkSession,
-    path: str,
-    names: tuple[str, ...] | list[str],
-    encoding: str = "UTF-8",
+    spark: SparkSession, path: str, headers: Sequence[str], names: Sequence[str], encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Read a headed CSV file with every column as text, renamed by position.
+    """Read headed CSV files with every column as text, renamed by position.
 
-    The header must have exactly ``len(names)`` columns; a missing or extra
-    column raises instead of shifting values into the wrong fields.
+    Each file's header must be exactly ``headers``: a missing, extra, renamed or
+    moved column raises instead of loading values into the wrong fields.  The
+    files are read once, into a checkpoint, before their headers are checked.
     """
-    header = spark.read.option("header", "true").option("encoding", encoding).csv(path).columns
-    if len(header) != len(names):
-        raise FeedLayoutError(f"{path}: header has {len(header)} columns, expected {len(names)}")
-    return (
-        spark.read.schema(text_schema(names))
-        .option("header", "true")
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    return rows_under_header(csv_records(spark, path, len(headers), encoding).checkpoint(), headers, names)
 
 
 def csv_scan_inferred(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV deliveries: positional renaming, header width checks, encodings, inference.
+"""CSV deliveries: header checks, text kept as delivered, encodings, layers from CSV folders.
 
 The CSV rows are made up for the test.
 """
@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 
 from caudal.plans import layers as L
+from caudal.plans import pipeline as P
 from caudal.sources import feeds, tables
 
 HEADER = ",".join(feeds.CUTOFF_HEADERS)
@@ -31,7 +33,7 @@ def _write(text: str, encoding: str = "utf-8") -> str:
 
 def test_csv_scan_renames_by_position_and_keeps_text(spark):
     path = _write("\n".join([HEADER, *ROWS]) + "\n")
-    df = tables.csv_scan(spark, path, feeds.CUTOFF_COLUMNS)
+    df = tables.csv_scan(spark, path, feeds.CUTOFF_HEADERS, feeds.CUTOFF_COLUMNS)
     assert df.columns == list(feeds.CUTOFF_COLUMNS)
     rows = df.collect()
     assert len(rows) == 3
@@ -40,21 +42,26 @@ def test_csv_scan_renames_by_position_and_keeps_text(spark):
     assert silver[1].tempo_atraso_dias == 45 and silver[1].cidade_corte_derivada == "sãopaulo"
 
 
-def test_csv_scan_rejects_wrong_header_width(spark):
-    path = _write("\n".join([HEADER + ",Extra", *[r + ",x" for r in ROWS]]) + "\n")
+@pytest.mark.parametrize(
+    "header",
+    [HEADER + ",Extra", HEADER.rsplit(",", 1)[0], ",".join(reversed(feeds.CUTOFF_HEADERS)), HEADER.replace("Status", "Estado")],
+    ids=["extra", "short", "reordered", "renamed"],
+)
+def test_csv_scan_rejects_a_wrong_header(spark, header):
+    path = _write("\n".join([header, *[r + ",x" for r in ROWS]]) + "\n")
     with pytest.raises(feeds.FeedLayoutError):
-        tables.csv_scan(spark, path, feeds.CUTOFF_COLUMNS)
+        tables.csv_scan(spark, path, feeds.CUTOFF_HEADERS, feeds.CUTOFF_COLUMNS)
 
 
 def test_csv_scan_reads_latin1(spark):
     path = _write("\n".join([HEADER, ROWS[1]]) + "\n", encoding="iso-8859-1")
-    row = tables.csv_scan(spark, path, feeds.CUTOFF_COLUMNS, encoding="ISO-8859-1").first()
+    row = tables.csv_scan(spark, path, feeds.CUTOFF_HEADERS, feeds.CUTOFF_COLUMNS, encoding="ISO-8859-1").first()
     assert row.nome_cliente == "José Araújo"
 
 
 def test_header_only_file_gives_no_rows(spark):
     path = _write(HEADER + "\n")
-    assert tables.csv_scan(spark, path, feeds.CUTOFF_COLUMNS).count() == 0
+    assert tables.csv_scan(spark, path, feeds.CUTOFF_HEADERS, feeds.CUTOFF_COLUMNS).count() == 0
 
 
 def test_inferred_scan_keeps_headers(spark):
@@ -62,3 +69,31 @@ def test_inferred_scan_keeps_headers(spark):
     df = tables.csv_scan_inferred(spark, path)
     assert df.columns == list(feeds.CUTOFF_HEADERS)
     assert dict(df.dtypes)["Tempo de Atraso da Conta"] == "int"
+
+
+def _deliver(folder: str, name: str, lines: list[str]) -> str:
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    return folder
+
+
+def test_layers_and_reports_from_csv_folders(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bill_header = ",".join(feeds.CONSUMPTION_HEADERS)
+    bills = _deliver(f"{run}/bills", "a.csv", [bill_header, 'Sul,Anil,Centro,12.5,80.00,8.00," Ana ""A"", Lima",03/2024,10/03/2024dd', "Sul,Anil,Alto,n/d,,,007,03/2024,"])
+    _deliver(bills, "b.csv", [bill_header, 'Sul,Anil,"Vila\nNova",3,10.00,1.00,,04/2024,10/04/2024'])
+    cutoffs = _deliver(f"{run}/cutoffs", "c.csv", [HEADER, '"ana ""a"", lima",40,20/03/2024,Efetivado,Anil - Centro'])
+    gold = P.ingest_csv_deliveries(spark, bills, cutoffs, f"{run}/out").orderBy("bairro").collect()
+    assert [(r.nome_cliente, r.bairro, r.consumo_m3, r.tempo_atraso_dias) for r in gold] == [
+        ("007", "alto", None, None), ('ana "a", lima', "centro", Decimal("12.500"), 40), (None, "vila\nnova", Decimal("3.000"), None),
+    ]
+    rows = {(r.relatorio, r.grupo): r.valor for r in P.explore_csv_deliveries(spark, bills, cutoffs, f"{run}/out").collect()}
+    assert rows["explore_rows_by_region", "Sul"] == 3.0
+    assert rows["explore_avg_bill_carried_out", None] == 80.0
+    assert ("explore_top_consumers", "007") in rows
+
+    _deliver(cutoffs, "d.csv", ["Localidade," + HEADER.rsplit(",", 1)[0], "Anil - Centro,ana,1,,"])
+    with pytest.raises(feeds.FeedLayoutError):
+        P.ingest_csv_deliveries(spark, bills, cutoffs, f"{run}/refused")
+    assert not os.path.exists(f"{run}/refused")

@@ -100,3 +100,28 @@ def test_identity_folding_unifies_unicode_forms_and_spacing(spark):
     df = spark.createDataFrame([(composed, "São Paulo"), (decomposed, "sao  paulo")], "n string, c string")
     rows = df.select(ID.fold_text("n").alias("n"), ID.fold_place("c").alias("c")).collect()
     assert {(r.n, r.c) for r in rows} == {("jose araujo", "saopaulo")}
+    assert len(ID.ACCENTED) == len(ID.PLAIN)
+    assert [unicodedata.normalize("NFD", a)[0] for a in ID.ACCENTED] == list(ID.PLAIN)
+
+
+def test_localities_split_however_the_hyphen_is_spaced(spark):
+    texts = ["Anil - Alto Sul", "Anil-Alto Sul", "Anil -  Alto Sul - Setor 7", "Anil -", "Anil", "Ji-Anil - Alto Sul", None]
+    df = spark.createDataFrame([(t,) for t in texts], "localidade string")
+    city, place = ID.locality_places("localidade")
+    got = [tuple(r) for r in df.select(ID.fold_place(city), ID.fold_place(place)).collect()]
+    assert got == [("anil", "altosul")] * 3 + [("anil", None)] * 2 + [("ji-anil", "altosul"), (None, None)]
+
+
+def test_identity_covers_all_sources(spark):
+    # Made-up spellings of one customer.
+    bills = spark.createDataFrame([("José  Lima", "Rio Claro", "Alto"), ("", "x", "y"), (None, "x", "y")], "nome_cliente string, cidade string, bairro string")
+    cutoffs = spark.createDataFrame([("JOSE LIMA", "rioclaro-alto"), ("Rui", None)], "nome_cliente string, localidade string")
+    registry = spark.createDataFrame([(7, "jose lima", "Rio  Claro", "ALTO"), (9, "joselima", "rio claro", "alto")], "id_cliente long, nome string, cidade string, bairro string")
+    got = {r.identidade: tuple(r)[4:] for r in ID.customer_identity_resolution(bills, cutoffs, registry).collect()}
+    assert got == {"joselima|rioclaro|alto": (7, 2, 1, 1), "rui||": (None, 0, 0, 1)}
+
+
+def test_identities_agree_with_registry_numbers(spark):
+    rows = jobs.identity_resolution_evaluation(spark, data_dir("sf0.01")).collect()
+    assert len({r.id_ordem for r in rows}) == len(rows) > 0
+    assert sum(r.corte_certo and r.conta_certa for r in rows) > 0.8 * len(rows)
