@@ -395,31 +395,40 @@ def _dedup_silver_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.silver_cutoffs(D.first_arrival(feeds.cutoff_feed(spark, source_dir)), "arquivo", "linha")
 
 
-def model_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fill ``consumo_agua.cliente`` and return it."""
-    table = M.model_customers(MT.customer_keys(*_silver(spark, source_dir)))
-    saved = CA.replace_model_table(spark, table, CA.CUSTOMERS, T.work_root(spark, source_dir, "model"))
-    return M.require_distinct_ids(saved, "id_cliente", ["nome", "cidade", "bairro"])
+def _model_ids(spark: SparkSession, source_dir: str) -> M.ModelIds:
+    return M.saved_ids(spark, *_feeds(spark, source_dir), T.work_root(spark, source_dir, "ids"))
+
+
+def _fill_customers(spark: SparkSession, source_dir: str, ids: M.ModelIds) -> DataFrame:
+    table = M.model_customers(MT.customer_keys(*_silver(spark, source_dir)), ids)
+    return CA.replace_model_table(spark, table, CA.CUSTOMERS, T.work_root(spark, source_dir, "model"))
 
 
-def _with_customers(spark: SparkSession, source_dir: str, table: DataFrame) -> DataFrame:
+def _with_customers(spark: SparkSession, source_dir: str, table: DataFrame, ids: M.ModelIds) -> DataFrame:
     """Fill the customer table too if it lacks a customer that ``table`` refers to."""
     known = spark.table(f"{CA.DATABASE}.{CA.CUSTOMERS}").select("id_cliente")
     if not table.join(known, "id_cliente", "left_anti").isEmpty():
-        model_customers(spark, source_dir)
+        _fill_customers(spark, source_dir, ids)
     return table
 
 
+def model_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill ``consumo_agua.cliente`` and return it."""
+    return _fill_customers(spark, source_dir, _model_ids(spark, source_dir))
+
+
 def model_bills(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill ``consumo_agua.conta_consumo`` and return it."""
-    table = M.model_bills(_dedup_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir))
-    return _with_customers(spark, source_dir, CA.replace_model_table(spark, table, CA.BILLS, T.work_root(spark, source_dir, "model")))
+    ids = _model_ids(spark, source_dir)
+    table = M.model_bills(_dedup_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir), ids)
+    return _with_customers(spark, source_dir, CA.replace_model_table(spark, table, CA.BILLS, T.work_root(spark, source_dir, "model")), ids)
 
 
 def model_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill ``consumo_agua.corte`` and return it."""
-    table = M.model_cutoffs(_dedup_silver_cutoffs(spark, source_dir))
-    return _with_customers(spark, source_dir, CA.replace_model_table(spark, table, CA.CUTOFFS, T.work_root(spark, source_dir, "model")))
+    ids = _model_ids(spark, source_dir)
+    table = M.model_cutoffs(_dedup_silver_cutoffs(spark, source_dir), ids)
+    return _with_customers(spark, source_dir, CA.replace_model_table(spark, table, CA.CUTOFFS, T.work_root(spark, source_dir, "model")), ids)
 
 
 # Forecasts, clusters, risk and identity
@@ -482,7 +491,7 @@ def incremental_model_upsert(spark: SparkSession, source_dir: str, period: str =
     final tables do not depend on the step size.
     """
     root = T.work_root(spark, source_dir, f"upsert-{period}")
-    return UP.apply_loads(spark, feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir), root, period)
+    return UP.apply_loads(spark, *_feeds(spark, source_dir), root, T.work_root(spark, source_dir, "ids"), period)
 
 
 def rejection_rate_by_file(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -49,12 +49,15 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return os.path.join(root, layer, name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``, in whatever store it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed write exists at ``path`` (its success marker)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:

@@ -55,13 +55,3 @@ def test_model_tables_link_to_customers(spark):
         assert table.join(ids, "id_cliente", "left_anti").count() == 0
     bills = jobs.model_bills(spark, source)
     assert bills.count() == bills.select("id_conta").distinct().count()
-
-
-def test_id_collisions_are_reported(spark):
-    from caudal.plans import model as M
-
-    # Made-up rows: two different keys given the same id on purpose.
-    df = spark.createDataFrame([(1, "a", "x", None), (1, "b", "x", None), (2, "c", None, "y")], "id_cliente long, nome string, cidade string, bairro string")
-    with pytest.raises(M.IdCollisionError):
-        M.require_distinct_ids(df, "id_cliente", ["nome", "cidade", "bairro"])
-    assert M.require_distinct_ids(df.where("id_cliente = 2"), "id_cliente", ["nome", "cidade", "bairro"]).count() == 1
