@@ -21,6 +21,7 @@ import html
 import re
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ MARKUP = re.compile(
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
     re.S | re.I,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements that start a block of text; others, such as links and line breaks, are inside one.
 BLOCKS = frozenset(
@@ -43,13 +44,23 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end an open paragraph or a sibling of the same kind.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 CONTENT_TAGS = frozenset("article main".split())
-OTHER_TAGS = frozenset("nav header footer aside form menu button dialog".split())
-CONTENT_WORDS = re.compile(r"\b(article|content|entry|main|post|story|text|body)", re.I)
-OTHER_WORDS = re.compile(
-    r"\b(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|login|masthead|menu|modal|nav\w*|newsletter|"
-    r"notice|pagination|popup|promo\w*|related|replies|reply|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags?|toolbar|widget)\b",
-    re.I,
+OTHER_TAGS = frozenset("nav header footer aside menu button dialog".split())
+#: Elements whose names say how the page looks, not what they hold.
+UNNAMED = frozenset("html body main article".split())
+#: A class or id tells something if all its parts, split at hyphens and the like, are known words.
+CONTENT_WORDS = frozenset("article content entry main post story text body".split())
+COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
+OTHER_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent contentinfo cookie cookies footer gdpr login masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo promos promotion related search share sharing sidebar signup social sponsor sponsored "
+    "sponsors subscribe tag tags toolbar widget widgets".split()
 )
+FILLERS = frozenset("area bar bottom box button buttons container footer form global inner left links list nav outer page primary right secondary section site top wrap wrapper".split())
+SITE_HEADERS = frozenset(("header", "site-header", "main-header", "global-header", "top-header"))
+
+#: What a block is inside of: the first two come from class and id words, the others from elements.
+NAMED_CONTENT, NAMED_OTHER, COMMENTS, CONTENT, OTHER, ASIDE = range(1, 7)
+NAMED_COST = 3.0
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
@@ -98,9 +109,10 @@ def main_text(page: str) -> str:
 def _blocks(page: str) -> Iterator[tuple[int, int, str, int]]:
     """Yield (container number, kind, text, characters inside links) for each block.
 
-    The kind is 1 inside content elements, -1 inside menus, notices and the
-    like, 0 elsewhere; the innermost telling element decides, but nothing inside
-    a menu or a notice becomes content again.
+    The kind is 0 or one of the numbers from ``NAMED_CONTENT`` to ``ASIDE``.  The
+    innermost telling element decides, so an article inside a block with the
+    class ``sidebar`` is content again.  Articles inside comments and asides are
+    comments and teasers, and class words inside a menu or the like change nothing.
     """
     path: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, kind, container
     parts: list[str] = []
@@ -136,12 +148,8 @@ def _blocks(page: str) -> Iterator[tuple[int, int, str, int]]:
                 while path[-1][0] not in BLOCKS and len(path) > 1 or path[-1][0] in CLOSES.get(tag, {"p"}):
                     path.pop()
             _, kind, container = path[-1]
-            if tag in BLOCKS and kind >= 0:
-                names = " ".join("".join(x) for x in NAMES.findall(found[4])).replace("_", " ") if found[4] else ""
-                if (tag in OTHER_TAGS and not (tag == "header" and kind == 1)) or OTHER_WORDS.search(names):
-                    kind = -1
-                elif tag in CONTENT_TAGS or CONTENT_WORDS.search(names):
-                    kind = 1
+            if tag in BLOCKS:
+                kind = _kind(tag, found[4], kind)
             if tag in BLOCKS and tag not in ("p", "li", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"):
                 containers += 1
                 container = containers
@@ -150,12 +158,45 @@ def _blocks(page: str) -> Iterator[tuple[int, int, str, int]]:
     yield from block()
 
 
+def _kind(tag: str, attributes: str, around: int) -> int:
+    """The kind of an element inside one of the kind ``around``."""
+    if tag == "main" or tag == "article" and around not in (COMMENTS, ASIDE):
+        return CONTENT
+    if tag in OTHER_TAGS and not (tag == "header" and around in (CONTENT, NAMED_CONTENT)):
+        return ASIDE if tag == "aside" or around == ASIDE else OTHER
+    if around in (OTHER, ASIDE):
+        return around
+    named = 0
+    if attributes and tag not in UNNAMED:
+        named = max((_named(x) for names in NAMES.findall(attributes) for x in "".join(names).split()), default=0)
+    if tag == "form" and around in (CONTENT, NAMED_CONTENT):  # elsewhere a form may hold the whole page
+        named = max(named, NAMED_OTHER)
+    return around if named == 0 or named == NAMED_CONTENT and around else named
+
+
+@lru_cache(maxsize=10_000)
+def _named(name: str) -> int:
+    """What one class or id says about its element."""
+    parts = re.sub(r"(?<=[a-z])(?=[A-Z])|[_-]+", "-", name).lower().strip("-").split("-")
+    if "-".join(parts) in SITE_HEADERS:
+        return NAMED_OTHER
+    if not all(x in OTHER_WORDS or x in CONTENT_WORDS or x in FILLERS or x.isdigit() for x in parts):
+        return 0
+    if not COMMENT_WORDS.isdisjoint(parts):
+        return COMMENTS
+    return NAMED_OTHER if not OTHER_WORDS.isdisjoint(parts) else 0 if CONTENT_WORDS.isdisjoint(parts) else NAMED_CONTENT
+
+
 def _costs(kind: int, size: int, linked: int) -> tuple[float, float]:
-    """Cost of calling a block boilerplate, and of calling it content."""
-    if kind:
-        return (8.0, 0.0) if kind > 0 else (0.0, 8.0)
-    prose = min(size, 400) / 100 * (1 - min(1.0, linked / size))
-    return prose, 1.0 + 2 * linked / size
+    """Cost of calling a block boilerplate, and of calling it content.
+
+    Elements all but decide; class words count as much as ``NAMED_COST`` hundred
+    characters of prose, so long text outweighs a misleading name.
+    """
+    if kind >= CONTENT:
+        return (8.0, 0.0) if kind == CONTENT else (0.0, 8.0)
+    prose = min(size, 600) / 100 * (1 - min(1.0, linked / size))
+    return prose + NAMED_COST * (kind == NAMED_CONTENT), 1.0 + 2 * linked / size + NAMED_COST * (kind in (NAMED_OTHER, COMMENTS))
 
 
 def _content_side(nodes: list[list]) -> list[bool]:

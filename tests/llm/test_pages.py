@@ -24,6 +24,20 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article class='post tag-politics'><header class='entry-header'><h1>T</h1></header><p>x</article>", "T\nx"),
+        ("<body class='has-sidebar menu'><main class='search'><p>x</main><div class='sidebar'>no</div>", "x"),
+        ("<div class='sidebar'><p>no</p><article>x</article></div>", "x"),
+        (f"<div class='widget'><p>{PARAGRAPH * 2}</p><p>{PARAGRAPH * 2}</p></div>", f"{(PARAGRAPH * 2).strip()}\n{(PARAGRAPH * 2).strip()}"),
+        ("<article>x</article><div id='comments'><article class='comment-body'>me too</article></div>", "x"),
+    ],
+)
+def test_class_words_do_not_hide_articles(page, text):
+    assert main_text(page) == text
+
+
 def test_long_and_odd_pages(spark):
     rows = [(1, None), (1, "<article>a</article>"), (None, "<div>" * 3_000 + "<li>x" * 3_000), (3, "<" * 5_000 + '<p class="' * 2_000)]
     pages = spark.createDataFrame([(i, h, "old") for i, h in rows], "page_id long, html string, text string")
