@@ -9,10 +9,8 @@ boilerplate.
 graph whose nodes are the blocks.  Blocks that follow each other, and more so
 those in the same element, are joined by smoothness edges.  The minimum cut,
 found by maximum flow, separates content from boilerplate at the least total
-cost, so a short paragraph between long ones stays and a long advert goes.
-
-Blocks that share a container and a cost class are one node, which keeps the
-graph small however long the page is.
+cost.  Short text without links says little by itself, so its neighbours decide:
+a short paragraph between long ones stays, a list of links between them goes.
 """
 
 from __future__ import annotations
@@ -91,19 +89,11 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def main_text(page: str) -> str:
     """The main text of one page."""
-    blocks = list(_blocks(page))
-    nodes: list[list] = []  # [container, kind, content cost, boilerplate cost, texts]
-    for container, kind, text, linked in blocks:
-        if not nodes or nodes[-1][:2] != [container, kind]:
-            nodes.append([container, kind, 0.0, 0.0, []])
-        content, other = _costs(kind, len(text), linked)
-        nodes[-1][2] += content
-        nodes[-1][3] += other
-        nodes[-1][4].append(text)
-    if not nodes:
-        return ""
-    kept = _content_side(nodes)
-    return "\n".join(text for node, keep in zip(nodes, kept, strict=True) if keep for text in node[4])
+    # Menus and the like say nothing about the text next to them, so they take no part in the cut.
+    blocks = [block for block in _blocks(page) if block[1] < OTHER]
+    marked = any(kind == CONTENT for _, kind, _, _ in blocks)
+    nodes = [(container, *_costs(kind, len(text), linked, marked)) for container, kind, text, linked in blocks]
+    return "\n".join(text for (_, _, text, _), keep in zip(blocks, _content_side(nodes), strict=True) if keep)
 
 
 def _blocks(page: str) -> Iterator[tuple[int, int, str, int]]:
@@ -187,25 +177,27 @@ def _named(name: str) -> int:
     return NAMED_OTHER if not OTHER_WORDS.isdisjoint(parts) else 0 if CONTENT_WORDS.isdisjoint(parts) else NAMED_CONTENT
 
 
-def _costs(kind: int, size: int, linked: int) -> tuple[float, float]:
+def _costs(kind: int, size: int, linked: int, marked: bool) -> tuple[float, float]:
     """Cost of calling a block boilerplate, and of calling it content.
 
-    Elements all but decide; class words count as much as ``NAMED_COST`` hundred
-    characters of prose, so long text outweighs a misleading name.
+    Content elements all but decide; class words count as much as ``NAMED_COST`` hundred
+    characters of prose, so long text outweighs a misleading name.  If the page
+    has marked its content (``marked``), short text elsewhere is less likely to be some.
     """
-    if kind >= CONTENT:
-        return (8.0, 0.0) if kind == CONTENT else (0.0, 8.0)
-    prose = min(size, 600) / 100 * (1 - min(1.0, linked / size))
-    return prose + NAMED_COST * (kind == NAMED_CONTENT), 1.0 + 2 * linked / size + NAMED_COST * (kind in (NAMED_OTHER, COMMENTS))
+    if kind == CONTENT:
+        return 8.0, 0.0
+    links = min(1.0, linked / size)
+    prose = max(10, min(size, 600)) / 100 * (1 - links)
+    return prose + NAMED_COST * (kind == NAMED_CONTENT), marked + 3 * links + NAMED_COST * (kind in (NAMED_OTHER, COMMENTS))
 
 
-def _content_side(nodes: list[list]) -> list[bool]:
+def _content_side(nodes: list[tuple[int, float, float]]) -> list[bool]:
     """Which nodes the minimum cut leaves on the source's side."""
     n = len(nodes)
     source, sink = n, n + 1
     room: list[dict[int, float]] = [{} for _ in range(n + 2)]
     last_in: dict[int, int] = {}
-    for i, (container, _, content, other, _) in enumerate(nodes):
+    for i, (container, content, other) in enumerate(nodes):
         room[source][i], room[i][source] = content, 0.0
         room[i][sink], room[sink][i] = other, 0.0
         for j, smooth in ((i - 1, 0.5), (last_in.get(container, -1), 1.0)):

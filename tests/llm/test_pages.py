@@ -38,6 +38,17 @@ def test_class_words_do_not_hide_articles(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("lines", [["Who is there?", "It is me.", "Come in."] * 5, ["两个鸡蛋", "把面粉和水放在碗里", "煮十分钟"]])
+def test_pages_of_short_lines_keep_their_text(lines):
+    page = "<nav><a href='/'>Home</a></nav><div>" + "".join(f"<p>{x}</p>" for x in lines) + "</div><footer>F</footer>"
+    assert main_text(page) == "\n".join(lines)
+
+
+def test_links_between_long_paragraphs_go():
+    page = f"<div><p>{PARAGRAPH}</p><p><a href='/'>Read this too</a></p><p>Short.</p><p>{PARAGRAPH}</p></div>"
+    assert main_text(page) == f"{PARAGRAPH.strip()}\nShort.\n{PARAGRAPH.strip()}"
+
+
 def test_long_and_odd_pages(spark):
     rows = [(1, None), (1, "<article>a</article>"), (None, "<div>" * 3_000 + "<li>x" * 3_000), (3, "<" * 5_000 + '<p class="' * 2_000)]
     pages = spark.createDataFrame([(i, h, "old") for i, h in rows], "page_id long, html string, text string")
