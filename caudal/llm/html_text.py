@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select|title|head\b(?=.*?</head))\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(script|style)\b([^>]*)>|<[!?/][^>]*>""",
     re.S | re.I,
 )
+#: Elements without text of the page.  Inside the first ones all is text up to the end tag, even if that is missing.
+RAW = frozenset("script style iframe textarea title".split())
+SKIPPED = RAW | frozenset("noscript template svg object select head".split())
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements that start a block of text; others, such as links and line breaks, are inside one.
@@ -116,30 +118,41 @@ def _blocks(page: str) -> Iterator[tuple[int, int, str, int]]:
         parts.clear()
         linked = 0
 
-    for found in MARKUP.finditer(page):
+    endless: set[str] = set()
+    while found := MARKUP.search(page, at):
         parts.append(page[at : found.start()])
         if len(path) > 1 and any(tag == "a" for tag, _, _ in path[-3:]):
             linked += found.start() - at
         at = found.end()
-        tag = (found[3] or "").lower()
+        closing, tag, attributes = found[1] or "", (found[2] or found[4] or "").lower(), found[3] or found[5] or ""
         if not tag:
             continue
+        if tag in SKIPPED and not closing:
+            if tag in RAW or not attributes.endswith("/") and tag not in endless:
+                end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+                if end:
+                    at = end.end()
+                elif tag in RAW:
+                    at = len(page)
+                else:
+                    endless.add(tag)
+            continue
         if tag in BLOCKS:
             yield from block()
-        if found[2]:
+        if closing:
             for depth in range(len(path) - 1, 0, -1):
                 if path[depth][0] == tag:
                     del path[depth:]
                     break
                 if path[depth][0] in BLOCKS and tag not in BLOCKS:
                     break
-        elif tag not in VOID and not found[4].endswith("/"):
+        elif tag not in VOID and not attributes.endswith("/"):
             if tag in BLOCKS:
                 while path[-1][0] not in BLOCKS and len(path) > 1 or path[-1][0] in CLOSES.get(tag, {"p"}):
                     path.pop()
             _, kind, container = path[-1]
             if tag in BLOCKS:
-                kind = _kind(tag, found[4], kind)
+                kind = _kind(tag, attributes, kind)
             if tag in BLOCKS and tag not in ("p", "li", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"):
                 containers += 1
                 container = containers

@@ -49,6 +49,11 @@ def test_links_between_long_paragraphs_go():
     assert main_text(page) == f"{PARAGRAPH.strip()}\nShort.\n{PARAGRAPH.strip()}"
 
 
+@pytest.mark.parametrize("empty", ["<svg class='icon'/>", "<object data='x' />", "<svg>", "<select>", "<svg><path d=''/></svg>", "<svg-icon></svg-icon>"])
+def test_text_after_empty_and_unclosed_elements_stays(empty):
+    assert main_text(f"<article><p>one {empty} two</p><p>three</p></article>") == "one two\nthree"
+
+
 def test_long_and_odd_pages(spark):
     rows = [(1, None), (1, "<article>a</article>"), (None, "<div>" * 3_000 + "<li>x" * 3_000), (3, "<" * 5_000 + '<p class="' * 2_000)]
     pages = spark.createDataFrame([(i, h, "old") for i, h in rows], "page_id long, html string, text string")
