@@ -6,10 +6,10 @@ entries active at its own fetch time, so a later change of the list never
 changes the verdict on an older capture.
 
 An entry is a host (``example.com``, which covers its subdomains) or a host with
-the beginning of a path (``example.com/ads``).  A URL thus has a handful of
-possible entries, and an equality join on them finds the listed ones.  Only
-DataFrame functions are used; a popular host is spread by adaptive execution,
-which splits the captures of a skewed join.
+the beginning of a path of any depth (``example.com/ads``).  A URL thus has one
+possible entry per domain level and path part, and an equality join on them finds
+the listed ones.  Only DataFrame functions are used; a popular host is spread by
+adaptive execution, which splits the captures of a skewed join.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PATH_PARTS = 2
-
 
 def validity_intervals(history: DataFrame) -> DataFrame:
     """When each entry was active: ``entry``, ``verdict``, ``since`` and ``until`` (null: still active).
@@ -69,8 +67,8 @@ def possible_entries(url: Column) -> Column:
     names = F.split(host, r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(names)), lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
     path = F.regexp_extract(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?[^/?#]*/([^?#]*)", 1)
-    parts = F.slice(F.filter(F.split(path, "/"), lambda x: x != ""), 1, PATH_PARTS)
-    below = F.transform(F.sequence(F.lit(1), F.lit(PATH_PARTS)), lambda i: F.when(i <= F.size(parts), F.concat(host, F.lit("/"), F.array_join(F.slice(parts, 1, i), "/"))))
+    parts = F.filter(F.split(path, "/"), lambda x: x != "")
+    below = F.transform(parts, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(parts, F.lit(1), i + 1), "/")))
     return F.filter(F.array_distinct(F.concat(above, below)), lambda x: x.isNotNull() & (x != ""))
 
 

@@ -66,11 +66,13 @@ def test_lists_count_as_they_stood_at_fetch_time(spark):
     history = [
         ("Example.com", "block", "add", day(5)), ("example.com", "block", "add", day(5)), ("example.com", "block", "remove", day(10)),
         ("example.com", "block", "add", day(20)), ("www.example.com/good/", "allow", "add", day(1)), ("other.org", "block", "add", None), (None, "block", "add", day(1)),
+        ("deep.net/a/b/c/d", "block", "add", day(1)),
     ]
     captures = [
         (1, "http://a.example.com/x", day(4), None), (2, "http://a.example.com/x", day(5), "block"), (3, "https://u@EXAMPLE.com:80", day(9), "block"),
         (4, "http://example.com/", day(10), None), (5, "http://example.com/good/page?q", day(21), "allow"), (6, "http://example.com/goods", day(21), "block"),
         (7, "http://notexample.com/", day(21), None), (8, None, day(21), None), (9, "http://example.com", None, None), (10, "", day(21), None), (None, "example.com", day(21), "block"),
+        (11, "http://deep.net/a/b/c/d/e.html", day(2), "block"), (12, "http://deep.net/a/b/c", day(2), None),
     ]
     lists = spark.createDataFrame(history, "entry string, verdict string, action string, at timestamp")
     table = spark.createDataFrame([(i, u, t, "x") for i, u, t, _ in captures], "page_id long, url string, fetched_at timestamp, entry string")
