@@ -11,7 +11,9 @@ best possible score stays below the threshold; passages whose runs together
 could not reach it are dropped before that, for a whole batch at once.
 
 **Check.**  An item counts as found if the passage also covers enough of its
-question and of its answer.  Case, punctuation and white space do not matter.
+question and of its answer.  Case, punctuation and white space do not matter, by
+Unicode's rules.  Scripts that put no spaces between words, such as Chinese and
+Thai, are cut into overlapping runs of ``CHARS`` characters, which count as words.
 
 The index goes to the executors in parts of at most ``PART_ITEMS`` items and
 ``PART_BYTES`` of text; a larger benchmark takes several passes over the corpus.
@@ -20,18 +22,22 @@ The index goes to the executors in parts of at most ``PART_ITEMS`` items and
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.llm.words import SOLID, as_bytes, split_words, windows, word_chunks
 
 RUN = 3
+CHARS = 4
 BLOCK = 32
 PART_ITEMS = 20_000
 PART_BYTES = 32 << 20
@@ -42,6 +48,14 @@ LETTERS[:128] = False
 for _range in (range(48, 58), range(65, 91), range(97, 123)):
     LETTERS[_range] = True
 
+#: Characters that are not seen (soft hyphens, joiners and the like), and those beyond ASCII that are neither letter, mark nor digit.
+UNSEEN = r"[\x{AD}\x{34F}\x{61C}\x{200B}-\x{200F}\x{2060}-\x{2064}\x{FE00}-\x{FE0F}\x{FEFF}]+"
+PUNCTUATION = r"[^\p{L}\p{M}\p{N}\x00-\x7F]+"
+#: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED = re.compile(rf"[{_UNSPACED}]+(?:[\x00-/:-@\[-`{{-\x7f]+[{_UNSPACED}]+)*")
+GAPS = re.compile(r"[\x00-\x7f]+")
+
 
 def find_benchmark_items(
     docs: DataFrame,
@@ -139,7 +153,8 @@ class Index:
         if not len(self.runs):
             return
         step = self.passage // 2
-        for first_text, _, words in word_chunks(texts, True, LETTERS):
+        slices = ((at, _plain(texts.slice(at, 256))) for at in range(0, len(texts), 256))
+        for first_text, words in ((at + first, words) for at, plain in slices for first, _, words in word_chunks(plain, True, LETTERS)):
             runs = windows(words.hashes, RUN)
             at = np.flatnonzero(self.maybe[runs >> np.uint64(44)])
             known = np.minimum(np.searchsorted(self.runs, runs[at]), len(self.runs) - 1)
@@ -209,4 +224,24 @@ class Index:
 
 
 def _runs(text: str) -> np.ndarray:
-    return windows(split_words(*as_bytes(pa.array([text])), fold_case=True, solid_bytes=LETTERS).hashes, RUN)
+    return windows(split_words(*as_bytes(_plain(pa.array([text]))), fold_case=True, solid_bytes=LETTERS).hashes, RUN)
+
+
+def _plain(texts: pa.Array) -> pa.Array:
+    """The texts with case, forms of characters and punctuation beyond ASCII evened out; ASCII is left to the word splitter."""
+    if pc.all(pc.string_is_ascii(texts)).as_py() is not False:
+        return texts
+    texts = pc.replace_substring_regex(texts.cast(pa.large_string()), UNSEEN, "")
+    return pa.array([x and _folded(x) for x in pc.replace_substring_regex(texts, PUNCTUATION, " ").to_pylist()], pa.large_string())
+
+
+def _folded(text: str) -> str:
+    if text.isascii():
+        return text
+    text = unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", text).casefold())
+    return UNSPACED.sub(_character_runs, text)
+
+
+def _character_runs(found: re.Match) -> str:
+    text = GAPS.sub("", found[0])
+    return f" {' '.join(text[i : i + CHARS] for i in range(max(1, len(text) - CHARS + 1)))} "

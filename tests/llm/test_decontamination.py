@@ -1,4 +1,5 @@
 import random
+import unicodedata
 
 from caudal.llm import decontamination
 from caudal.llm.decontamination import Index, find_benchmark_items, without_benchmark_items
@@ -33,6 +34,23 @@ def test_finds_planted_items_and_leaves_clean_documents(spark, monkeypatch):
     assert find_benchmark_items(table.limit(0), benchmark).collect() == find_benchmark_items(table, benchmark.limit(0)).collect() == []
 
 
+def test_finds_items_whatever_their_case_script_and_punctuation(spark):
+    items = [
+        "Élève où êtes-vous allé après l’été à Orléans",
+        "Die größte Straße führt über schöne Brücken",
+        "Какая река самая длинная в Европе",
+        "世界上最长的河流是哪一条？答案是尼罗河。",
+        "แม่น้ำที่ยาวที่สุดในโลกคือแม่น้ำอะไร",
+    ]
+    copies = [x.upper() for x in items] + [unicodedata.normalize("NFD", x) for x in items]
+    copies += [items[0].replace(" ", " « ").replace("’", "'"), items[3].replace("？", "\n"), "其他" + items[3] + "文字", items[1].replace("ü", "ü\xad")]
+    expected = [*range(5), *range(5), 0, 3, 3, 1]
+    docs = spark.createDataFrame([(i, f"before {x} after") for i, x in enumerate([*copies, "中国的首都是北京，人口很多。", "où êtes-vous"])], "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == list(enumerate(expected))
+    assert min(r.score for r in found) > 0.99
+
+
 def test_block_max_wand_returns_all_items_above_the_threshold():
     dice = random.Random(2)
     index = Index([(i, " ".join(dice.choice("abc") for _ in range(12)), None) for i in range(300)])
