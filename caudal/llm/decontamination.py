@@ -17,6 +17,8 @@ Thai, are cut into overlapping runs of ``CHARS`` characters, which count as word
 
 The index goes to the executors in parts of at most ``PART_ITEMS`` items and
 ``PART_BYTES`` of text; a larger benchmark takes several passes over the corpus.
+Weights and passage length always come from the whole benchmark, so the parts
+change no score.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ import unicodedata
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -80,15 +83,12 @@ def find_benchmark_items(
     """
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("question"), answer.alias("answer")).dropna(subset=["item", "question"])
-    n, size = items.agg(F.count("item"), F.sum(F.octet_length("question") + F.coalesce(F.octet_length("answer"), F.lit(0)))).first()
-    parts = max(1, math.ceil(n / PART_ITEMS), math.ceil((size or 0) / PART_BYTES))
     item_kind = benchmark.schema[item_col].dataType.simpleString()
     doc_kind = docs.schema[id_col].dataType.simpleString()
     ddl = f"`{id_col}` {doc_kind}, `{item_col}` {item_kind}, score double, question_overlap double, answer_overlap double, passage_start long"
     found = None
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).orderBy("item", "question").collect()
-        shared = docs.sparkSession.sparkContext.broadcast(Index([(r.item, r.question, r.answer) for r in rows]))
+    for index in _indexes(items):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             names = [id_col, item_col, "score", "question_overlap", "answer_overlap", "passage_start"]
@@ -114,30 +114,77 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_benchmark_items(spark.read.parquet(f"{source_dir}/documents.parquet"), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
 
 
+@dataclass
+class Totals:
+    """What weights need to know of a whole benchmark: its items, their runs in all and at most, and in how many items a run occurs."""
+
+    items: int
+    runs: int
+    longest: int
+    run: np.ndarray
+    times: np.ndarray
+
+
+def _indexes(items: DataFrame) -> Iterator[Index]:
+    """The index of the benchmark (``item``, ``question``, ``answer``), in as many parts as its size needs."""
+    n, size = items.agg(F.count("item"), F.sum(F.octet_length("question") + F.coalesce(F.octet_length("answer"), F.lit(0)))).first()
+    parts = max(1, math.ceil(n / PART_ITEMS), math.ceil((size or 0) / PART_BYTES))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item"), F.lit(parts)))
+    if parts > 1:
+        runs = items.select("part", "question", "answer").mapInArrow(_distinct_runs, "part long, size long, run long")
+        whole = runs.agg(F.count("size"), F.sum("size"), F.max("size")).first()
+    for part in range(parts):
+        totals = None
+        if parts > 1:
+            here = runs.groupBy("run").agg(F.count("part").alias("times"), F.max(F.col("part") == part).alias("here")).where("here")
+            counted = here.select("run", "times").toArrow()
+            run = counted["run"].to_numpy().view(np.uint64)
+            order = np.argsort(run)
+            totals = Totals(whole[0], whole[1] or 0, whole[2] or 0, run[order], counted["times"].to_numpy()[order])
+        rows = items.where(F.col("part") == part).orderBy("item", "question").collect()
+        yield Index([(r.item, r.question, r.answer) for r in rows], totals)
+
+
+def _distinct_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each run of each item; the first one of an item also has its number of runs."""
+    for batch in batches:
+        for part, question, answer in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+            runs = np.concatenate(_item_runs(question, answer))
+            if len(runs):
+                own = np.unique(runs).view(np.int64)
+                sizes = pa.array([len(runs)] + [None] * (len(own) - 1), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), part)), sizes, pa.array(own)], ["part", "size", "run"])
+
+
 class Index:
-    """Inverted index of benchmark items by runs of three words."""
+    """Inverted index of benchmark items by runs of three words.
 
-    def __init__(self, items: list[tuple]):
+    ``totals`` is needed if the items are only a part of the benchmark.
+    """
+
+    def __init__(self, items: list[tuple], totals: Totals | None = None):
         self.items, self.questions, self.answers, runs_of = [], [], [], []
         for item, question, answer in items:
-            runs = _runs(question)
-            cut = max(1, len(runs) * 3 // 4)
-            question_runs, answer_runs = (runs[:cut], runs[cut:]) if answer is None else (runs, _runs(answer))
+            question_runs, answer_runs = _item_runs(question, answer)
             runs = np.concatenate((question_runs, answer_runs))
             if len(runs):
                 self.items.append(item)
                 self.questions.append(set(question_runs.tolist()))
                 self.answers.append(set(answer_runs.tolist()))
                 runs_of.append(runs)
-        self.passage = 2 * max(map(len, runs_of), default=0) + 2 * RUN
+        if totals is None:
+            run, times = np.unique(np.concatenate([np.unique(x) for x in runs_of] or [np.zeros(0, np.uint64)]), return_counts=True)
+            totals = Totals(len(runs_of), sum(map(len, runs_of)), max(map(len, runs_of), default=0), run, times)
+        self.passage = 2 * totals.longest + 2 * RUN
         postings = defaultdict(list)
-        mean = sum(map(len, runs_of)) / max(1, len(runs_of))
+        mean = totals.runs / max(1, totals.items)
         for i, runs in enumerate(runs_of):
             for run, count in zip(*(x.tolist() for x in np.unique(runs, return_counts=True)), strict=True):
                 postings[run].append((i, count * (K1 + 1) / (count + K1 * (1 - B + B * len(runs) / mean))))
         total = np.zeros(len(runs_of))
-        for run, entries in postings.items():
-            weight = math.log(1 + (len(runs_of) - len(entries) + 0.5) / (len(entries) + 0.5))
+        times = totals.times[np.searchsorted(totals.run, np.fromiter(postings, np.uint64, len(postings)))].tolist()
+        for (run, entries), n in zip(postings.items(), times, strict=True):
+            weight = math.log(1 + (totals.items - n + 0.5) / (n + 0.5))
             postings[run] = [(i, weight * impact) for i, impact in entries]
             for i, impact in postings[run]:
                 total[i] += impact
@@ -223,6 +270,13 @@ class Index:
                 cursor[0] = ids[cursor[1]]
 
 
+def _item_runs(question: str, answer: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of an item's question and answer; without an answer, the last quarter is taken as one."""
+    runs = _runs(question)
+    cut = max(1, len(runs) * 3 // 4)
+    return (runs[:cut], runs[cut:]) if answer is None else (runs, _runs(answer))
+
+
 def _runs(text: str) -> np.ndarray:
     return windows(split_words(*as_bytes(_plain(pa.array([text]))), fold_case=True, solid_bytes=LETTERS).hashes, RUN)
 

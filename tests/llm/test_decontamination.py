@@ -51,6 +51,20 @@ def test_finds_items_whatever_their_case_script_and_punctuation(spark):
     assert min(r.score for r in found) > 0.99
 
 
+def test_scores_of_partial_copies_do_not_depend_on_the_parts(spark, monkeypatch):
+    dice = random.Random(5)
+    common = made_up(dice, 12)
+    items = [(i, " ".join(common[: dice.randint(3, 12)] + made_up(dice, dice.randint(4, 60)))) for i in range(40)]
+    docs = [(i, " ".join(made_up(dice, 50) + text.split()[: int(len(text.split()) * dice.uniform(0.4, 0.9))])) for i, text in items]
+    docs, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    results = []
+    for part_items in (20_000, 10):
+        monkeypatch.setattr(decontamination, "PART_ITEMS", part_items)
+        found = find_benchmark_items(docs, benchmark, min_overlap=0.0).collect()
+        results.append(sorted((r.doc_id, r.item_id, round(r.score, 9), r.question_overlap, r.answer_overlap) for r in found))
+    assert results[0] == results[1] and any(score < 0.9 for _, _, score, _, _ in results[0])
+
+
 def test_block_max_wand_returns_all_items_above_the_threshold():
     dice = random.Random(2)
     index = Index([(i, " ".join(dice.choice("abc") for _ in range(12)), None) for i in range(300)])
