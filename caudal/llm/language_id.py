@@ -39,7 +39,7 @@ def identify_languages(
     learn_from: Column,
     lang_col: str = "lang",
     per_language: int = 500,
-    min_similarity: float = 0.0,
+    min_similarity: float = 0.1,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -47,9 +47,10 @@ def identify_languages(
 
     Languages are learned from the rows that meet ``learn_from`` and have a
     language, an id and a text.  A text that is null, has no letter or is less
-    similar than ``min_similarity`` gets ``und`` and, without a letter, score 0;
-    so does every text if there is nothing to learn from.  Columns of ``docs``
-    with the names of the new ones are replaced.
+    similar than ``min_similarity`` (0 rejects no text for its distance) gets
+    ``und`` and, without a letter, score 0; so does every text if there is
+    nothing to learn from.  Columns of ``docs`` with the names of the new ones
+    are replaced.
     """
     docs = docs.drop("lang_pred", "score")
     known = docs.where(learn_from & F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
@@ -84,10 +85,10 @@ def identify_languages(
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predicted language of every document; a quarter of them, by a hash of their ids, are never learned from."""
+    """Nearest language of every document, however far; a quarter of them, by a hash of their ids, are never learned from."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    return identify_languages(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return identify_languages(docs, ~held_out, min_similarity=0.0).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def _vectors(texts: pa.Array) -> np.ndarray:

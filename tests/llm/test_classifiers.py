@@ -28,6 +28,14 @@ def test_texts_without_letters_and_without_anything_to_learn_from(spark):
     assert identify_languages(docs.limit(0), F.lit(True)).collect() == []
 
 
+def test_texts_far_from_all_languages_are_rejected(spark):
+    rows = [(i, f"the river runs through the old town {i}", "en") for i in range(20)] + [(99, "Какая река самая длинная", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_languages(docs, F.lit(True)).collect()}
+    assert found == {i: "en" for i in range(20)} | {99: "und"}
+    assert {r.lang_pred for r in identify_languages(docs, F.lit(True), min_similarity=0.0).collect()} == {"en"}
+
+
 def test_automaton_accepts_one_edit_and_no_more():
     matcher = Matcher({"clown": 2.0, "clowns": 1.0, "bad": 1.0})
     assert matcher.match("clown") == ("clown", True)
