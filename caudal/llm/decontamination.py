@@ -103,10 +103,23 @@ def find_benchmark_items(
     return found
 
 
-def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents in which no benchmark item is found, with all their columns."""
-    found = find_benchmark_items(docs, benchmark, id_col=id_col).select(id_col).distinct()
-    return docs.join(found, id_col, "left_anti")
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, min_overlap: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The documents in which no benchmark item is found, with all their columns.
+
+    Each row is judged by its own text, so null and equal ids need no care.
+    """
+    items = benchmark.select(F.col("item_id").alias("item"), F.col("text").alias("question"), F.lit(None).cast("string").alias("answer")).dropna(subset=["item", "question"])
+    for index in _indexes(items):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+
+        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = np.ones(len(batch), dtype=bool)
+                keep[[row for row, _ in shared.value.search(batch.column(batch.schema.get_field_index(text_col)), threshold, min_overlap)]] = False
+                yield batch.filter(pa.array(keep))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -82,7 +82,18 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One document of each component, the one with the smallest id, with all its columns."""
+    """One document of each component, the one with the smallest id, with all its columns.
+
+    Rows with a null id take part with numbers above all ids, saved as a checkpoint.
+    """
+    nameless = docs.where(F.col(id_col).isNull())
+    if not nameless.isEmpty():
+        ensure_checkpoint_dir(docs.sparkSession)
+        key, number = f"{id_col} or number", F.col(id_col).cast("long")
+        above = (docs.agg(F.max(number)).first()[0] or 0) + 1
+        numbered = nameless.withColumn(key, F.monotonically_increasing_id() + F.lit(above)).checkpoint()
+        named = docs.where(F.col(id_col).isNotNull()).withColumn(key, number)
+        return without_near_duplicates(named.unionByName(numbered), key).select(*docs.columns)
     linked = link_near_duplicates(docs, id_col=id_col)
     return docs.join(linked.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct(), id_col, "left_anti")
 

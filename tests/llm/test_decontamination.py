@@ -31,6 +31,7 @@ def test_finds_planted_items_and_leaves_clean_documents(spark, monkeypatch):
         assert sorted((-1 if r.doc_id is None else r.doc_id, r.item_id) for r in rows) == expected
     kept = without_benchmark_items(table, benchmark)
     assert kept.columns == table.columns and kept.where("doc_id is not null").count() == 200 - 50 + 3
+    assert kept.where("doc_id is null").count() == 0
     assert find_benchmark_items(table.limit(0), benchmark).collect() == find_benchmark_items(table, benchmark.limit(0)).collect() == []
 
 

@@ -61,3 +61,12 @@ def test_null_and_equal_ids_and_no_rows(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).selectExpr("id * 7 % 301 as a", "(id + 1) * 7 % 301 as b")
     assert {r.component for r in components(links).collect()} == {0}
+
+
+def test_near_copies_without_an_id_go(spark):
+    texts = [" ".join(f"{topic}{i}" for i in range(60)) for topic in "abc"]
+    rows = [(7, texts[0]), (None, texts[0] + " end"), (None, texts[1]), (None, texts[1]), (None, texts[1] + " end"), (None, texts[2]), (None, None)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    found = kept.collect()
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted((r.doc_id or 0, (r.text or "-")[0]) for r in found) == [(0, "-"), (0, "b"), (0, "c"), (7, "a")]
