@@ -36,6 +36,7 @@ def test_finds_planted_items_and_leaves_clean_documents(spark, monkeypatch):
 
 
 def test_finds_items_whatever_their_case_script_and_punctuation(spark):
+    # Made-up benchmark items.
     items = [
         "Élève où êtes-vous allé après l’été à Orléans",
         "Die größte Straße führt über schöne Brücken",

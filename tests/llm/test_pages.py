@@ -40,6 +40,7 @@ def test_class_words_do_not_hide_articles(page, text):
 
 @pytest.mark.parametrize("lines", [["Who is there?", "It is me.", "Come in."] * 5, ["两个鸡蛋", "把面粉和水放在碗里", "煮十分钟"]])
 def test_pages_of_short_lines_keep_their_text(lines):
+    # The dialogue and the recipe are made up for this test.
     page = "<nav><a href='/'>Home</a></nav><div>" + "".join(f"<p>{x}</p>" for x in lines) + "</div><footer>F</footer>"
     assert main_text(page) == "\n".join(lines)
 
