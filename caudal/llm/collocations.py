@@ -8,11 +8,12 @@ the counted windows gives the frequency of every shorter phrase, of every word a
 the whole language, and no text is taken apart once per phrase length.
 
 **What keeps the shuffle small.**  Most windows occur once and matter to no phrase that
-reaches ``min_count``.  A first pass counts hashes of neighbouring words and marks the
-frequent ones in a bitmap of fixed size; windows end before a pair that it doesn't hold.
-A phrase with ``min_count`` occurrences has only such pairs, so none is lost, and a chance
-hit in the bitmap costs a longer window, never a wrong count.  All later counts compare
-the words themselves.
+reaches ``min_count``.  So hashes of neighbouring words are counted first, then those of
+the three-word runs made of frequent pairs, and so on, and the frequent ones are marked in
+a bitmap of fixed size; a window ends before a run that the bitmap lacks.  A phrase with
+``min_count`` occurrences has only marked runs, so none is lost, and a chance hit in the
+bitmap costs a longer window, never a wrong count.  All later counts compare the words
+themselves.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,16 +90,19 @@ def phrase_counts(texts: DataFrame, min_count: int, longest: int) -> DataFrame:
     ``min_count`` may be missing; every count that is there is exact for those at or above it.
     """
     names = [f"w{i}" for i in range(1, longest + 1)]
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, min_count))
+    context = texts.sparkSession.sparkContext
+    bitmap = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
+    for size in range(2, longest):
+        bitmap |= _frequent_runs(texts, size, min_count, context.broadcast(bitmap))
+    frequent = context.broadcast(bitmap)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, hashes, joined, words in _word_columns(batches):
-            slots = (pair_hash(hashes[:-1], hashes[1:]) % np.uint64(BITMAP_BITS)).astype(np.int64)
-            follows = np.zeros(len(hashes) + longest, dtype=bool)
-            follows[: len(slots)] = joined & ((frequent.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1).astype(bool)
-            columns, reaches = [lang, words], np.ones(len(hashes), dtype=bool)
-            for lead in range(1, longest):
-                reaches = reaches & follows[lead - 1 : lead - 1 + len(hashes)]
+            columns = [lang, words]
+            for lead, (run, reaches) in enumerate(_runs(hashes, joined, longest, frequent.value), 1):
+                if lead < longest - 1:
+                    reaches = reaches & _marked(run, frequent.value)
+                reaches = np.concatenate((reaches, np.zeros(len(words) - len(reaches), dtype=bool)))
                 ahead = pa.concat_arrays([words[lead:], pa.nulls(min(lead, len(words)), pa.string())])
                 columns.append(pc.if_else(pa.array(reaches), ahead, pa.scalar(None, pa.string())))
             yield pa.record_batch(columns, ["lang", *names])
@@ -158,16 +163,33 @@ def hash_of(text: str) -> np.uint64:
     return hashes[0] if len(hashes) else np.uint64(0)
 
 
-def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bitmap of the hashes of neighbouring words that occur ``min_count`` times or more in a language."""
+def _runs(hashes: np.ndarray, joined: np.ndarray, longest: int, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 2, 3, ... ``longest`` words: the hash of the run from each word on, and whether all shorter runs in it are frequent."""
+    run, possible = hashes, joined
+    for size in range(2, longest + 1):
+        if size > 2:
+            known = possible & _marked(run, frequent)
+            possible = known[:-1] & known[1:]
+        run = pair_hash(run[:-1], hashes[size - 1 :])
+        yield run, possible
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _marked(run: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    slots = (run % np.uint64(8 * len(frequent))).astype(np.int64)
+    return ((frequent[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1).astype(bool)
+
+
+def _frequent_runs(texts: DataFrame, size: int, min_count: int, shorter: Broadcast) -> np.ndarray:
+    """Bitmap of the hashes of runs of ``size`` words that occur ``min_count`` times or more in a language."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, joined, _ in _word_columns(batches):
-            keys, counts = np.unique(pair_hash(hashes[:-1], hashes[1:])[joined], return_counts=True)
-            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int32))], ["pair", "f"])
+            *_, (run, possible) = _runs(hashes, joined, size, shorter.value)
+            keys, counts = np.unique(run[possible], return_counts=True)
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int32))], ["run", "f"])
 
-    frequent = texts.mapInArrow(pairs, "pair long, f int").groupBy("pair").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-    place = F.col("pair").bitwiseAND(BITMAP_BITS - 1) + 1
+    frequent = texts.mapInArrow(runs, "run long, f int").groupBy("run").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+    place = F.col("run").bitwiseAND(BITMAP_BITS - 1) + 1
     parts = frequent.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bitmap = np.zeros((BITMAP_BITS // SPARK_BITMAP_BITS, SPARK_BITMAP_BITS // 8), dtype=np.uint8)
     for part, bits in parts.collect():

@@ -58,10 +58,9 @@ def test_matches_a_count_over_every_window(spark):
     assert collocations(docs.limit(0)).collect() == []
 
 
-def test_pairs_that_share_a_bit_change_nothing(spark, monkeypatch):
-    """With a tiny bitmap almost every pair looks frequent; the counts stay exact."""
+def test_runs_that_share_a_bit_change_nothing(spark, monkeypatch):
+    """A small bitmap marks more runs than are frequent; the counts stay exact."""
     monkeypatch.setattr(C, "BITMAP_BITS", C.SPARK_BITMAP_BITS)
-    monkeypatch.setattr(C, "pair_hash", lambda a, b: (a ^ b) % 8)
     rows = some_rows()[:200]
     found = collocations(spark.createDataFrame(rows, "lang string, text string"), 5)
     assert sorted(tuple(r) for r in found.collect()) == by_brute_force(rows, 5, 4, 2_000)
