@@ -32,6 +32,7 @@ from caudal.llm.words import SOLID, as_bytes, owners, pair_hash, split_words
 BITMAP_BITS = 1 << 27
 SPARK_BITMAP_BITS = 1 << 15  # bits of one bitmap of Spark's bitmap functions
 CHUNK_BYTES = 4 << 20
+RANKING_PARTS = 100
 UNKNOWN = "und"
 
 _BREAKS = np.zeros(256, dtype=bool)
@@ -78,9 +79,12 @@ def collocations(
     holders = candidates.where("size > 2").select("lang", inner.alias("words"), "f").groupBy("lang", "words").agg(F.max("f").alias("held"))
     absorbed = whole("held") * 100 >= whole("a") * absorbed_percent
     kept = scored.join(holders, ["lang", "words"], "left").where(F.col("held").isNull() | ~absorbed)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("phrase", F.array_join("words", " ")).withColumn("rank", F.row_number().over(order).cast("long"))
-    return ranked.where(F.col("rank") <= best).join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = kept.select("*", F.array_join("words", " ").alias("phrase"), F.pmod(F.xxhash64("words"), F.lit(RANKING_PARTS)).alias("part"))
+    # The best of each part first, so that no task sorts all phrases of a language.
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        ranked = ranked.withColumn("rank", place.cast("long")).where(F.col("rank") <= best)
+    return ranked.join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def phrase_counts(texts: DataFrame, min_count: int, longest: int) -> DataFrame:

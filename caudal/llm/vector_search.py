@@ -50,7 +50,7 @@ def top_k_by_inner_product(
         if not queries.num_rows or not candidates.num_rows:
             return pa.table({"query_id": [], "vec_id": [], "score": []}, _FOUND)
         candidates = candidates.sort_by("id")
-        return _search(*_matrix(queries, width, scale), *_matrix(candidates, width, scale), k)
+        return _search(*integer_matrix(queries, width, scale), *integer_matrix(candidates, width, scale), k)
 
     queries = dealt(usable.where("asks"), "query_block", query_blocks, "vector_block", vector_blocks)
     candidates = dealt(usable, "vector_block", vector_blocks, "query_block", query_blocks)
@@ -68,7 +68,8 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
-def _matrix(table: pa.Table, width: int, scale: int) -> tuple[np.ndarray, np.ndarray]:
+def integer_matrix(table: pa.Table, width: int, scale: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors as rows of whole numbers, zeros after the end of a shorter vector."""
     vectors = table["vector"].combine_chunks()
     sizes = np.diff(np.asarray(vectors.offsets))
     matrix = np.zeros((len(sizes), width))
