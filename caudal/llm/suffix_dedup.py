@@ -13,10 +13,11 @@ So documents are dealt to groups of bounded size, and text that can't hold a rep
 1. Each string is known by its *anchor*, the smallest hash of ``GRAM`` bytes in it.  Equal
    strings have equal anchors, and neighbouring strings mostly share one.  Groups list
    their anchors, and a count finds those that occur in several groups.
-2. Each group sorts the suffixes of its text near repeated anchors and settles its own
+2. Neighbouring strings with one anchor form a piece of text.  Each group merges equal pieces,
+   sorts the suffixes of those that differ under one anchor, and so settles its own
    repeats.  What is left of a string that another group may have, one copy a group, goes
-   to the task of its anchor, as text.
-3. These tasks sort again and report the later copies, which each group then cuts.
+   to the task of its anchor, again as pieces.
+3. These tasks do the same and report the later copies, which each group then cuts.
 
 An anchor found in very many groups, such as a frequent phrase in ever new surroundings, is no
 use as a key: its strings are dealt by all but ``STEP`` of their bytes instead, so only true
@@ -39,14 +40,15 @@ from caudal.llm.words import pair_hash
 
 GRAM = 32
 STEP = 8
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 COMMON_ANCHOR = 1_000  # groups
 BREAK = 255  # never a byte of UTF-8
 
-_STRINGS_DDL = "task int, id long, tie long, group int, start int, size int, data binary"
-_STRINGS = pa.schema([("task", pa.int32()), ("id", pa.int64()), ("tie", pa.int64()), ("group", pa.int32()), ("start", pa.int32()), ("size", pa.int32()), ("data", pa.binary())])
+_STRINGS_DDL = "task int, anchor long, id long, tie long, group int, start int, size int, data binary"
+_TYPES = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+_STRINGS = pa.schema([(name, _TYPES[kind]) for name, kind in (column.split() for column in _STRINGS_DDL.split(", "))])
 _REPEATS_DDL = "group int, start int, size int"
-_REPEATS = pa.schema([("group", pa.int32()), ("start", pa.int32()), ("size", pa.int32())])
+_REPEATS = pa.schema([(column.split()[0], pa.int32()) for column in _REPEATS_DDL.split(", ")])
 
 
 def remove_repeated_strings(
@@ -83,14 +85,19 @@ def remove_repeated_strings(
     def strings(table: pa.Table, known: pa.Table) -> pa.Table:
         table = ordered(table)
         here, text = table[group][0].as_py(), text_of(table)
-        own = np.sort(text.anchors())
-        own = own[1:][own[1:] == own[:-1]]
+        anchors = np.sort(text.anchors())
+        own = anchors[1:][anchors[1:] == anchors[:-1]]
         shared, common = (np.sort(known.filter(pc.field("common").isin(x))["anchor"].to_numpy().view(np.uint64)) for x in ([True, False], [True]))
-        near = text.starts_near(np.sort(np.concatenate((own, shared))))
-        later = later_strings(text, near, length)
-        settled = _runs(later)
-        rest = np.setdiff1d(near, later, assume_unique=True)
-        rest = rest[_among(text.smallest[rest], shared)]
+        near = text.starts_with(own)
+        starts, sizes = _runs(near, text.smallest[near])
+        keys = text.smallest[starts]
+        # Text that goes round in a circle has an anchor several times in one piece.
+        held = np.searchsorted(anchors, keys, side="right") - np.searchsorted(anchors, keys)
+        pieces, of_key = np.unique(keys, return_inverse=True, return_counts=True)[1:]
+        piece, offset, size = later_strings(text.pieces(starts, sizes + length - 1), keys, held > of_key[pieces], length)
+        settled = starts[piece] + offset, size
+        rest = text.starts_with(shared)
+        rest = rest[~_covered(*settled, len(text.bytes))[rest]]
         keys = text.smallest[rest]
         hot = np.flatnonzero(_among(keys, common))
         if len(hot):
@@ -103,27 +110,20 @@ def remove_repeated_strings(
         starts, sizes = _runs(rest, keys)
         doc = np.searchsorted(text.begins, starts, side="right") - 1
         ids = pc.fill_null(table[id_col].cast(pa.int64()), np.iinfo(np.int64).min).to_numpy()
-        keys = pair_hash(keys[np.searchsorted(rest, starts)], np.uint64(0)) % np.uint64(groups)
-        out = {
-            "task": np.concatenate((keys.astype(np.int32), np.full(len(settled[0]), -1 - here, np.int32))),
-            "id": np.concatenate((ids[doc], np.zeros(len(settled[0]), np.int64))),
-            "tie": np.concatenate((table[tie].to_numpy()[doc], np.zeros(len(settled[0]), np.int64))),
-            "group": np.full(len(starts) + len(settled[0]), here, np.int32),
-            "start": np.concatenate((starts, settled[0])).astype(np.int32),
-            "size": np.concatenate((sizes, settled[1])).astype(np.int32),
-            "data": text.pieces(starts, sizes + length - 1) + [b""] * len(settled[0]),
-        }
-        return pa.table(out, schema=_STRINGS)
+        keys = keys[np.searchsorted(rest, starts)]
+        tasks = (pair_hash(keys, np.uint64(0)) % np.uint64(groups)).astype(np.int32)
+        sent = [tasks, keys.view(np.int64), ids[doc], table[tie].to_numpy()[doc], np.full(len(starts), here), starts, sizes, text.pieces(starts, sizes + length - 1)]
+        none = np.zeros(len(size), np.int64)
+        kept = [none - 1 - here, none, none, none, none + here, *settled, [b""] * len(size)]
+        return pa.concat_tables(pa.table([pa.array(x, f.type) for x, f in zip(part, _STRINGS, strict=True)], schema=_STRINGS) for part in (sent, kept))
 
     def compared(table: pa.Table) -> pa.Table:
         if table["task"][0].as_py() < 0:
             return table.select(_REPEATS.names)
         table = table.sort_by([("id", "ascending"), ("tie", "ascending"), ("start", "ascending")])
-        text = Text(table["data"], length)
-        starts, sizes = _runs(later_strings(text, np.flatnonzero(text.holds_string), length))
-        row = np.searchsorted(text.begins, starts, side="right") - 1
-        start = table["start"].to_numpy()[row] + starts - text.begins[row]
-        return pa.table([table["group"].to_numpy()[row], start.astype(np.int32), sizes.astype(np.int32)], schema=_REPEATS)
+        keys = table["anchor"].to_numpy()
+        piece, offset, size = later_strings(table["data"].to_pylist(), keys, np.zeros(len(keys), dtype=bool), length)
+        return pa.table([pa.array(x, pa.int32()) for x in (table["group"].to_numpy()[piece], table["start"].to_numpy()[piece] + offset, size)], schema=_REPEATS)
 
     def cut(table: pa.Table, repeats: pa.Table) -> pa.Table:
         table = ordered(table)
@@ -177,8 +177,8 @@ class Text:
         self.find_anchors()
         return self.grams[self.is_anchor()]
 
-    def starts_near(self, anchors: np.ndarray) -> np.ndarray:
-        """The starts of all strings that have one of these anchors."""
+    def starts_with(self, anchors: np.ndarray) -> np.ndarray:
+        """The starts of all strings that have one of these anchors (sorted)."""
         heads = np.flatnonzero(np.concatenate(([True], self.smallest[1:] != self.smallest[:-1])))
         wanted = _among(self.smallest[heads], anchors) & (self.smallest[heads] > 0)
         return np.flatnonzero(np.repeat(wanted, np.diff(heads, append=len(self.smallest))))
@@ -187,27 +187,39 @@ class Text:
         return [self.joined[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist(), strict=True)]
 
 
-def later_strings(text: Text, starts: np.ndarray, length: int) -> np.ndarray:
-    """Those of ``starts`` (ascending) whose string also begins at an earlier one of them."""
-    firsts, sizes = _runs(starts)
-    if not len(firsts):
-        return starts
-    sizes = sizes + length - 1
-    joined = bytes([BREAK]).join([*text.pieces(firsts, sizes), b""])
-    part = np.frombuffer(joined, np.uint8)
-    begins = np.cumsum(sizes + 1) - sizes - 1
-    eights = eight_bytes(np.concatenate((part, np.zeros(PADDING, np.uint8))))
-    found, number = repeated(sort_suffixes(part, eights, length), eights, length)
+def later_strings(pieces: list[bytes], keys: np.ndarray, circular: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings that also begin earlier in these pieces, as runs: piece, first start in it, and number of starts.
+
+    Only pieces with the same key can share a string, and only ``circular`` ones have one twice.
+    """
+    sizes = np.array([len(x) for x in pieces], dtype=np.int64)
+    codes = pa.array(pieces, pa.binary()).dictionary_encode().indices.to_numpy()
+    first = np.zeros(len(pieces), dtype=bool)
+    first[np.unique(codes, return_index=True)[1]] = True
+    copies, distinct = np.flatnonzero(~first), np.flatnonzero(first)
+    of_key, number = np.unique(keys[distinct], return_inverse=True, return_counts=True)[1:]
+    chosen = distinct[(number[of_key] > 1) | circular[distinct]]
+    copied = copies, np.zeros(len(copies), np.int64), sizes[copies] - length + 1
+    if not len(chosen):
+        return copied
+    text = np.frombuffer(bytes([BREAK]).join([*(pieces[i] for i in chosen.tolist()), b""]), np.uint8)
+    begins = np.cumsum(sizes[chosen] + 1) - sizes[chosen] - 1
+    eights = eight_bytes(np.concatenate((text, np.zeros(PADDING, np.uint8))))
+    found, group = repeated(sort_suffixes(text, eights, length), eights, length)
     row = np.searchsorted(begins, found, side="right") - 1
-    inside = found + length <= begins[row] + sizes[row]
-    found, number, row = found[inside], number[inside], row[inside]
-    if not len(found):
-        return found
-    earliest = np.minimum.reduceat(found, np.flatnonzero(np.diff(number, prepend=-1)))
-    later = np.ones(len(part), dtype=bool)
-    later[earliest] = False
-    keep = later[found]
-    return np.sort(found[keep] - begins[row[keep]] + firsts[row[keep]])
+    inside = found + length <= begins[row] + sizes[chosen[row]]
+    found, group = found[inside], group[inside]
+    later = np.zeros(len(text), dtype=bool)
+    later[found] = True
+    if len(found):
+        later[np.minimum.reduceat(found, np.flatnonzero(np.diff(group, prepend=-1)))] = False
+    starts, number = _runs(np.flatnonzero(later))
+    row = np.searchsorted(begins, starts, side="right") - 1
+    return tuple(np.concatenate(x) for x in zip(copied, (chosen[row], starts - begins[row], number), strict=True))
+
+
+def _covered(starts: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:
+    return np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(starts + sizes, minlength=n + 1))[:n] > 0
 
 
 def _free_name(name: str, docs: DataFrame) -> str:
