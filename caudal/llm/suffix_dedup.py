@@ -122,7 +122,7 @@ def remove_repeated_strings(
             return table.select(_REPEATS.names)
         table = table.sort_by([("id", "ascending"), ("tie", "ascending"), ("start", "ascending")])
         keys = table["anchor"].to_numpy()
-        piece, offset, size = later_strings(table["data"].to_pylist(), keys, np.zeros(len(keys), dtype=bool), length)
+        piece, offset, size = later_strings(table["data"].combine_chunks(), keys, np.zeros(len(keys), dtype=bool), length)
         return pa.table([pa.array(x, pa.int32()) for x in (table["group"].to_numpy()[piece], table["start"].to_numpy()[piece] + offset, size)], schema=_REPEATS)
 
     def cut(table: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -183,17 +183,17 @@ class Text:
         wanted = _among(self.smallest[heads], anchors) & (self.smallest[heads] > 0)
         return np.flatnonzero(np.repeat(wanted, np.diff(heads, append=len(self.smallest))))
 
-    def pieces(self, starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-        return [self.joined[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist(), strict=True)]
+    def pieces(self, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        return pa.array([self.joined[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist(), strict=True)], pa.binary())
 
 
-def later_strings(pieces: list[bytes], keys: np.ndarray, circular: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def later_strings(pieces: pa.Array, keys: np.ndarray, circular: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Strings that also begin earlier in these pieces, as runs: piece, first start in it, and number of starts.
 
     Only pieces with the same key can share a string, and only ``circular`` ones have one twice.
     """
-    sizes = np.array([len(x) for x in pieces], dtype=np.int64)
-    codes = pa.array(pieces, pa.binary()).dictionary_encode().indices.to_numpy()
+    sizes = pc.binary_length(pieces).to_numpy().astype(np.int64)
+    codes = pieces.dictionary_encode().indices.to_numpy()
     first = np.zeros(len(pieces), dtype=bool)
     first[np.unique(codes, return_index=True)[1]] = True
     copies, distinct = np.flatnonzero(~first), np.flatnonzero(first)
@@ -202,7 +202,7 @@ def later_strings(pieces: list[bytes], keys: np.ndarray, circular: np.ndarray, l
     copied = copies, np.zeros(len(copies), np.int64), sizes[copies] - length + 1
     if not len(chosen):
         return copied
-    text = np.frombuffer(bytes([BREAK]).join([*(pieces[i] for i in chosen.tolist()), b""]), np.uint8)
+    text = np.frombuffer(bytes([BREAK]).join([*pieces.take(pa.array(chosen)).to_pylist(), b""]), np.uint8)
     begins = np.cumsum(sizes[chosen] + 1) - sizes[chosen] - 1
     eights = eight_bytes(np.concatenate((text, np.zeros(PADDING, np.uint8))))
     found, group = repeated(sort_suffixes(text, eights, length), eights, length)
@@ -241,11 +241,12 @@ def _among(numbers: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:
 
 def _sliding(pick: np.ufunc, numbers: np.ndarray, width: int) -> np.ndarray:
     """The smallest or largest of ``width`` numbers from each place on, or of those that are left."""
-    result, reach = numbers.copy(), 1
+    result, spare, reach = numbers.copy(), np.empty_like(numbers), 1
     while reach < width:
         step = min(reach, width - reach)
-        pick(result[:-step], result[step:].copy(), out=result[:-step])
-        reach += step
+        pick(result[:-step], result[step:], out=spare[:-step])
+        spare[-step:] = result[-step:]
+        result, spare, reach = spare, result, reach + step
     return result
 
 
