@@ -21,6 +21,7 @@ from caudal.plans import delivery as D
 from caudal.plans import explore as X
 from caudal.plans import forecast as FC
 from caudal.plans import identity as ID
+from caudal.plans import incremental_gold as IG
 from caudal.plans import layers as L
 from caudal.plans import matched_totals as MT
 from caudal.plans import model as M
@@ -484,16 +485,23 @@ def identity_resolution_evaluation(spark: SparkSession, source_dir: str) -> Data
     return ID.identity_resolution_evaluation(bills, cutoffs, feeds.registry(spark, source_dir), feeds.cutoff_orders(spark, source_dir))
 
 
-def incremental_model_upsert(spark: SparkSession, source_dir: str, period: str = "quarter") -> DataFrame:
+def incremental_model_upsert(spark: SparkSession, source_dir: str, period: str = "year") -> DataFrame:
     """Merge the feeds' loads, in arrival order, into the three model tables.
 
-    Loads are committed in steps of one arrival quarter (or ``month``); the
+    Loads are committed in steps of one arrival year (or ``quarter`` or ``month``); the
     final tables do not depend on the step size.
     """
     root = T.work_root(spark, source_dir, f"upsert-{period}")
     return UP.apply_loads(spark, *_feeds(spark, source_dir), root, T.work_root(spark, source_dir, "ids"), period)
 
 
+def incremental_gold_refresh(spark: SparkSession, source_dir: str, period: str = "quarter") -> DataFrame:
+    """Merge the feeds' loads, in arrival order, into the saved Gold table; what it held after each year."""
+    root = T.work_root(spark, source_dir, f"gold-{period}")
+    IG.merge_loads(spark, *_feeds(spark, source_dir), root, period)
+    return IG.gold_by_year(spark, root)
+
+
 def rejection_rate_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of delivered values that failed to parse, per delivered file."""
     return Q.rejection_rate_by_file(feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir))

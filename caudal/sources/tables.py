@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,13 @@ class MissingTableError(FileNotFoundError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder named in ``spark.checkpoint.dir``.
+    """The cluster's shared folder for saved tables.
 
-    Every executor can reach it, so jobs keep their saved tables and
-    checkpoints there.  It is never a machine-local temporary folder.
+    Named by ``spark.caudal.tables.dir``, or else ``spark.checkpoint.dir``.  Every executor
+    can reach it.  Where checkpoints are cleared from time to time, name a folder
+    of its own, since ids and merged loads are remembered there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.caudal.tables.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
@@ -40,8 +42,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_root(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Folder for one job's saved tables, per source folder, in the shared folder."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    """Folder for one job's saved tables, per source folder, in the shared folder.
+
+    A source named by a URI is the same wherever the job runs; a plain path may be relative.
+    """
+    source = source_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", source_dir) else os.path.abspath(source_dir)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
     return os.path.join(shared_dir(spark), "caudal", f"{os.path.basename(source_dir.rstrip('/'))}-{tag}", job)
 
 
@@ -72,6 +78,15 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partiti
     writer.save(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, by: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Replace only those partitions of the table at ``path`` that ``df`` has rows for.
+
+    As with ``overwrite_table``, the plan of ``df`` must not read ``path``.
+    """
+    writer = df.hint("rebalance", by).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(by).save(path)
+
+
 def read_saved_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Read a saved layer table, failing when no completed write is there."""
     if fmt == DEFAULT_FORMAT and not table_exists(spark, path):
