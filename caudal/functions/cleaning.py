@@ -18,10 +18,10 @@ PLAIN_DECIMAL = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"
 # The same shape, but group 1 is only the integer part (truncation).
 INTEGER_PART = r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$"
 # Strict day-first date: two-digit day and month, four-digit year, nothing else.
-DMY_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DMY_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Billing month written as MM/yyyy.
-MONTH_SHAPE = r"^(0[1-9]|1[0-2])/([0-9]{4})$"
+MONTH_SHAPE = r"^(0[1-9]|1[0-2])/([0-9]{4})\z"
 
 # The separator between city and neighbourhood in a cutoff locality.
 LOCALITY_SEPARATOR = " - "

@@ -46,10 +46,6 @@ def _silver_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.silver_cutoffs(L.bronze_cutoffs(feeds.cutoff_feed(spark, source_dir)))
 
 
-def _gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.gold_customers(_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir))
-
-
 def _silver(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return _silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir)
 
@@ -65,8 +61,8 @@ def _joined(spark: SparkSession, source_dir: str) -> DataFrame:
 # Layers
 
 
-def _saved_layers(spark: SparkSession, source_dir: str, job: str, upto: str, symmetric: bool = False) -> str:
-    """Save Bronze, then Silver from saved Bronze, then (optionally) Gold from saved Silver.
+def _saved_layers(spark: SparkSession, source_dir: str, job: str, symmetric: bool = False) -> str:
+    """Save Bronze, then Silver from saved Bronze, then Gold from saved Silver.
 
     Each job saves under its own folder, so no job overwrites files that a
     DataFrame returned by another job still reads.
@@ -76,22 +72,22 @@ def _saved_layers(spark: SparkSession, source_dir: str, job: str, upto: str, sym
     audits = P.write_silver(spark, root)
     for name, values in audits.items():
         log.info("%s: %s", name, values)
-    if upto == "gold":
-        name = P.GOLD + ("_simetrico" if symmetric else "")
-        P.write_gold(spark, root, symmetric=symmetric, name=name)
+    P.write_gold(spark, root, symmetric=symmetric, name=P.GOLD + ("_simetrico" if symmetric else ""))
     return root
 
 
 def silver_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save Silver bills cleaned from saved Bronze; the saved table, read back."""
-    root = _saved_layers(spark, source_dir, "silver_consumption", "silver")
-    return T.read_saved_table(spark, T.layer_path(root, T.SILVER, P.SILVER_BILLS))
+    root = T.work_root(spark, source_dir, "silver_consumption")
+    bronze = T.save_and_reload(L.bronze_consumption(feeds.consumption_feed(spark, source_dir)), T.layer_path(root, T.BRONZE, P.BRONZE_BILLS))
+    return T.save_and_reload(L.silver_consumption(bronze), T.layer_path(root, T.SILVER, P.SILVER_BILLS))
 
 
 def silver_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save Silver cutoffs cleaned from saved Bronze; the saved table, read back."""
-    root = _saved_layers(spark, source_dir, "silver_cutoffs", "silver")
-    return T.read_saved_table(spark, T.layer_path(root, T.SILVER, P.SILVER_CUTOFFS))
+    root = T.work_root(spark, source_dir, "silver_cutoffs")
+    bronze = T.save_and_reload(L.bronze_cutoffs(feeds.cutoff_feed(spark, source_dir)), T.layer_path(root, T.BRONZE, P.BRONZE_CUTOFFS))
+    return T.save_and_reload(L.silver_cutoffs(bronze), T.layer_path(root, T.SILVER, P.SILVER_CUTOFFS))
 
 
 def matched_bills_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,7 +102,7 @@ def matched_bills_cutoffs_symmetric(spark: SparkSession, source_dir: str) -> Dat
 
 def gold_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save Gold built from the saved Silver tables; the saved table, read back."""
-    root = _saved_layers(spark, source_dir, "gold_customers", "gold")
+    root = _saved_layers(spark, source_dir, "gold_customers")
     gold = T.read_saved_table(spark, T.layer_path(root, T.GOLD, P.GOLD))
     log.info("%s: %d rows", P.GOLD, gold.count())
     return gold
@@ -114,7 +110,7 @@ def gold_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_customers_symmetric(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save the Gold variant with space-free place matching; read back."""
-    root = _saved_layers(spark, source_dir, "gold_customers_symmetric", "gold", symmetric=True)
+    root = _saved_layers(spark, source_dir, "gold_customers_symmetric", symmetric=True)
     return T.read_saved_table(spark, T.layer_path(root, T.GOLD, P.GOLD + "_simetrico"))
 
 
@@ -122,7 +118,7 @@ def gold_customers_symmetric(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_late_heavy_consumers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.top_late_heavy_consumers(_gold(spark, source_dir))
+    return MT.top_late_heavy_consumers(*_silver(spark, source_dir))
 
 
 def avg_consumption_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,7 +149,7 @@ def explore_joined_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def explore_top_consumers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.explore_top_consumers(_joined(spark, source_dir))
+    return MT.explore_top_consumers(*_feeds(spark, source_dir))
 
 
 def explore_avg_consumption_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,7 +378,7 @@ def exploratory_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_layer_rows(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """Any ``n`` Gold rows, for a quick look."""
-    return R.preview(_gold(spark, source_dir), n)
+    return L.some_gold_rows(*_silver(spark, source_dir), n)
 
 
 # Relational model

@@ -46,11 +46,10 @@ EXPLORE_CUTOFF_INPUT = ("nome_cliente", "tempo_atraso_conta", "data_corte_str",
 CARRIED_OUT = "Efetivado"
 
 
-def explore_joined_by_name(consumption_feed: DataFrame, cutoff_feed: DataFrame, **join_options) -> DataFrame:
-    """Bills left-joined to cutoffs on the trimmed, upper-cased name only."""
+def explore_bills(consumption_feed: DataFrame) -> DataFrame:
+    """Bills with upper-cased names and typed measures."""
     require_columns(consumption_feed, EXPLORE_BILL_INPUT, CONSUMPTION)
-    require_columns(cutoff_feed, EXPLORE_CUTOFF_INPUT, CUTOFFS)
-    bills = consumption_feed.select(
+    return consumption_feed.select(
         C.normalize_upper("nome_cliente").alias("nome_cliente"),
         "regiao",
         "cidade",
@@ -61,13 +60,23 @@ def explore_joined_by_name(consumption_feed: DataFrame, cutoff_feed: DataFrame,
         "mes_referencia_str",
         C.parse_date_iso("data_vencimento_str").alias("data_vencimento"),
     )
-    cutoffs = cutoff_feed.select(
+
+
+def explore_cutoffs(cutoff_feed: DataFrame) -> DataFrame:
+    """Cutoffs with upper-cased names, here ``c__nome_cliente``, and typed days late."""
+    require_columns(cutoff_feed, EXPLORE_CUTOFF_INPUT, CUTOFFS)
+    return cutoff_feed.select(
         C.normalize_upper("nome_cliente").alias("c__nome_cliente"),
         C.parse_double("tempo_atraso_conta").alias("tempo_atraso_conta"),
         C.parse_date_iso("data_corte_str").alias("data_corte"),
         "status_corte",
         "localidade",
     )
+
+
+def explore_joined_by_name(consumption_feed: DataFrame, cutoff_feed: DataFrame, **join_options) -> DataFrame:
+    """Bills left-joined to cutoffs on the trimmed, upper-cased name only."""
+    bills, cutoffs = explore_bills(consumption_feed), explore_cutoffs(cutoff_feed)
     joined = pair_join(bills, cutoffs, ["nome_cliente"], ["c__nome_cliente"], "left", **join_options)
     return joined.select(*JOINED_COLUMNS)
 

@@ -190,6 +190,18 @@ def gold_customers(bills: DataFrame, cutoffs: DataFrame, symmetric: bool = False
     )
 
 
+def some_gold_rows(bills: DataFrame, cutoffs: DataFrame, n: int) -> DataFrame:
+    """Any ``n`` Gold rows.  Every bill is in Gold at least once, so ``n`` bills and their cutoffs are enough."""
+    few = bills.select(*SILVER_CONSUMPTION_COLUMNS).limit(n).collect()
+    if len(few) < n:
+        return gold_customers(bills, cutoffs).limit(n)
+    few = bills.sparkSession.createDataFrame(few, bills.select(*SILVER_CONSUMPTION_COLUMNS).schema)
+    same = [F.col(b) == F.col(_C + c) for b, c in zip(BILL_KEY, CUTOFF_KEY, strict=True)]
+    own = _prefixed(cutoffs, _C).join(F.broadcast(few.select(*BILL_KEY).distinct()), same, "left_semi")
+    columns = [F.col(c) if c in few.columns else F.col(_C + c).alias(c) for c in GOLD_COLUMNS]
+    return few.join(own, same, "left").select(*columns).limit(n)
+
+
 # Equivalent SQL (DuckDB) over the raw tables ``consumo_agua`` and
 # ``corte_agua``; tests compare the Spark plans above with it.
 

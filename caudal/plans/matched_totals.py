@@ -14,14 +14,16 @@ The results equal those of ``caudal.plans.reports`` over Gold and of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.functions import cleaning as C
 from caudal.plans import explore as X
 from caudal.plans import layers as L
+from caudal.plans import reports as R
 
 _KEY = ["__nome", "__cidade", "__bairro"]
+_CUT_COLUMNS = ("tempo_atraso_conta", "data_corte", "status_corte", "localidade")
 
 
 def _bill_key(symmetric: bool = False) -> list[Column]:
@@ -43,6 +45,24 @@ def _weighted_mean(total: str, count: str, weight: Column, scale: int) -> Column
     return F.try_divide(whole, F.sum(F.col(count) * weight).cast("decimal(18,0)")).cast(f"decimal(22,{scale + 4})")
 
 
+def _best_per_key(rows: DataFrame, key: list[str], order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of every key.
+
+    In a list of ``k`` pairs that looks at bills and cutoffs in turn, a row behind ``k`` better ones
+    of its key and feed has no place: each of its pairs is behind ``k`` others.
+    """
+    return rows.withColumn("__place", F.row_number().over(Window.partitionBy(*key).orderBy(*order))).where(F.col("__place") <= k).drop("__place")
+
+
+def top_late_heavy_consumers(bills: DataFrame, cutoffs: DataFrame, k: int = R.TOP_K) -> DataFrame:
+    """The ``k`` Gold rows with the highest consumption, then longest lateness, from ``k`` rows per key and feed."""
+    heavy = bills.where(F.col("consumo_m3").isNotNull()).select(*L.BILL_KEY, *_bill_key(), "consumo_m3")
+    late = cutoffs.where(F.col("tempo_atraso_dias").isNotNull()).select(*_cutoff_key(), "tempo_atraso_dias", "status_corte")
+    heavy = _best_per_key(heavy.dropna(subset=_KEY), _KEY, [F.desc("consumo_m3")], k)
+    late = _best_per_key(late.dropna(subset=_KEY), _KEY, [F.desc("tempo_atraso_dias"), F.asc_nulls_last("status_corte")], k)
+    return R.top_late_heavy_consumers(heavy.join(late, _KEY), k)
+
+
 def avg_consumption_by_neighborhood(bills: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Mean consumption per neighbourhood over Gold, highest first.
 
@@ -180,6 +200,16 @@ def _cutoffs_by_name(cutoff_feed: DataFrame) -> DataFrame:
     return cutoff_feed.groupBy(_upper_name()).agg(_rows("__n"))
 
 
+def explore_top_consumers(consumption_feed: DataFrame, cutoff_feed: DataFrame, k: int = R.TOP_K) -> DataFrame:
+    """The top rows of the name-only join by consumption, then days late, from ``k`` rows per name and feed."""
+    bills, cutoffs = X.explore_bills(consumption_feed), X.explore_cutoffs(cutoff_feed)
+    others = [F.asc_nulls_last(c) for c in bills.columns if c != "consumo_m3"]
+    bills = _best_per_key(bills, ["nome_cliente"], [F.desc_nulls_last("consumo_m3"), *others], k)
+    late, *others = _CUT_COLUMNS
+    cutoffs = _best_per_key(cutoffs, ["c__nome_cliente"], [F.desc_nulls_last(late), *[F.asc_nulls_last(c) for c in others]], k)
+    return X.explore_top_consumers(bills.join(cutoffs, F.col("nome_cliente") == F.col("c__nome_cliente"), "left"), k)
+
+
 def explore_avg_consumption_by_neighborhood(consumption_feed: DataFrame, cutoff_feed: DataFrame) -> DataFrame:
     """Mean consumption per raw neighbourhood spelling over the name-only join."""
     consumption = C.parse_double("consumo_m3_str")

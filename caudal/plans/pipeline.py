@@ -19,6 +19,7 @@ from caudal.plans import explore as X
 from caudal.plans import layers as L
 from caudal.plans import quality as Q
 from caudal.plans import reports as R
+from caudal.plans.type_profile import type_profile
 from caudal.sources import feeds
 from caudal.sources import tables as T
 
@@ -164,3 +165,12 @@ def explore_csv_deliveries(
         grupo = F.col(group) if group else F.lit(None).cast("string")
         parts.append(report.select(F.lit(name).alias("relatorio"), grupo.alias("grupo"), F.col(value).cast("double").alias("valor")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def csv_type_profile(spark: SparkSession, folders: dict[str, str], encoding: str = "UTF-8") -> DataFrame:
+    """Types of all columns of headed CSV files, and what does not fit them, per feed and original header.
+
+    ``folders`` maps a feed's name to its files.
+    """
+    parts = [type_profile(T.csv_text(spark, folder, encoding)).select(F.lit(feed).alias("feed"), "*") for feed, folder in folders.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -86,11 +86,6 @@ def cutoffs_by_region(gold: DataFrame) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, n: int) -> DataFrame:
-    """Any ``n`` rows of a table, for a quick look; no order is implied."""
-    return df.limit(n)
-
-
 GOLD_REPORTS = {
     "top_late_heavy_consumers": top_late_heavy_consumers,
     "avg_consumption_by_neighborhood": avg_consumption_by_neighborhood,

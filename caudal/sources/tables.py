@@ -101,7 +101,7 @@ def save_and_reload(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> Data
 
 
 def csv_records(spark: SparkSession, path: str, width: int, encoding: str = "UTF-8") -> DataFrame:
-    """Every record of CSV files, headers included, as ``width`` text columns, one for any surplus, and the file."""
+    """Every record of CSV files, headers included: ``width`` text columns, one for any surplus, the file and the order."""
     columns = [f"c{i}" for i in range(width + 1)]
     records = (
         spark.read.schema(text_schema(columns))
@@ -111,23 +111,24 @@ def csv_records(spark: SparkSession, path: str, width: int, encoding: str = "UTF
         .option("escape", '"')
         .csv(path)
     )
-    return records.select(*columns, F.col("_metadata.file_path").alias("arquivo_csv"))
+    return records.select(*columns, F.col("_metadata.file_path").alias("arquivo_csv"), F.monotonically_increasing_id().alias("ordem"))
 
 
 def rows_under_header(records: DataFrame, headers: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The data rows of ``csv_records``, renamed; fails unless every file has exactly ``headers``.
+    """The data rows of ``csv_records``, renamed; fails unless every file starts with exactly ``headers``.
 
-    Empty fields become NULL; all other text stays as it is.
+    Only that first record is dropped: the same text further down is data.  Empty fields become
+    NULL; all other text stays as it is.
     """
     is_header = F.col(f"c{len(headers)}").isNull()
     for i, header in enumerate(headers):
         is_header = is_header & F.col(f"c{i}").eqNullSafe(F.lit(header))
-    files = records.groupBy("arquivo_csv").agg(F.max(is_header).alias("__com_cabecalho"))
-    wrong = files.where(~F.col("__com_cabecalho")).select("arquivo_csv").first()
+    first = records.groupBy("arquivo_csv").agg(F.min(F.struct("ordem", is_header.alias("certo"))).alias("inicio")).select("arquivo_csv", "inicio.*")
+    wrong = first.where(~F.col("certo")).select("arquivo_csv").first()
     if wrong:
         raise FeedLayoutError(f"{wrong[0]}: the header is not {', '.join(headers)}")
     values = [F.when(F.col(f"c{i}") != "", F.col(f"c{i}")).alias(name) for i, name in enumerate(names)]
-    return records.where(~is_header).select(*values)
+    return records.join(first.select("ordem"), "ordem", "left_anti").select(*values)
 
 
 def csv_scan(
@@ -142,6 +143,12 @@ def csv_scan(
     return rows_under_header(csv_records(spark, path, len(headers), encoding).checkpoint(), headers, names)
 
 
+def csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read headed CSV files with every column as text under its original header; all files must share one header."""
+    options = {"header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"', "encoding": encoding}
+    return spark.read.options(**options).csv(path)
+
+
 def csv_scan_inferred(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Read a headed CSV file with inferred types and its original headers."""
     return (

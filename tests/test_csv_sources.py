@@ -13,6 +13,7 @@ import pytest
 
 from caudal.plans import layers as L
 from caudal.plans import pipeline as P
+from caudal.plans.type_profile import type_profile
 from caudal.sources import feeds, tables
 
 HEADER = ",".join(feeds.CUTOFF_HEADERS)
@@ -97,3 +98,38 @@ def test_layers_and_reports_from_csv_folders(spark):
     with pytest.raises(feeds.FeedLayoutError):
         P.ingest_csv_deliveries(spark, bills, cutoffs, f"{run}/refused")
     assert not os.path.exists(f"{run}/refused")
+
+
+def test_a_header_further_down_is_no_header(spark):
+    path = _write("\n".join([ROWS[0], HEADER, *ROWS[1:]]) + "\n")
+    with pytest.raises(feeds.FeedLayoutError):
+        tables.csv_scan(spark, path, feeds.CUTOFF_HEADERS, feeds.CUTOFF_COLUMNS)
+    path = _write("\n".join([HEADER, ROWS[0], HEADER]) + "\n")
+    assert tables.csv_scan(spark, path, feeds.CUTOFF_HEADERS, feeds.CUTOFF_COLUMNS).count() == 2
+
+
+def test_work_folder_of_a_uri_does_not_depend_on_the_working_directory(spark, monkeypatch):
+    roots = set()
+    for folder in ("/tmp", "/"):
+        monkeypatch.chdir(folder)
+        roots.add(tables.work_root(spark, "s3a://bucket/water", "ids"))
+    assert len(roots) == 1
+
+
+def test_type_profile_goes_by_the_majority(spark):
+    columns = {
+        "n": ["1", " -2 ", "+3", "n/d", "", None],
+        "m³": ["1.5", "2", "3,1", "4.25\t", "5.", "6.0", "7"],
+        "dia": ["31/01/2024", "2024-02-29", "31/02/2024", " 01/03/2024 ", "5/3/2024", "0000-01-01", "01/01/0001"],
+        "half": ["1", "x", "2", "y", None, None, None],
+        "nothing": ["", None],
+    }
+    rows = [[v[i] if i < len(v) else None for v in columns.values()] for i in range(7)]
+    found = type_profile(spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in columns)))
+    assert [tuple(r) for r in found.collect()] == [
+        ("n", "inteiro", 4, 1, "n/d"),
+        ("m³", "decimal", 7, 2, "3,1"),
+        ("dia", "data", 7, 3, "0000-01-01"),
+        ("half", "texto", 4, 0, None),
+        ("nothing", "texto", 0, 0, None),
+    ]
