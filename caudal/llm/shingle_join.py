@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.llm.components import components
@@ -47,55 +47,81 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_
     Two documents are linked when 100 x common runs >= ``percent`` x all their
     runs (75 at least).  Letters A-Z count as a-z.  A text of fewer than five
     words is one run; one without words, or null, has none and is linked with
-    nothing.  Rows that share an id keep a row each, linked by its own text; a
-    row with a null id has no component.  Other columns are left out.
+    nothing.  Rows that share an id keep a row each, linked by its own text, so
+    components that don't touch can then have the same smallest id; a row with a null id
+    has no component.  Other columns are left out.
     An empty table gives an empty result.
     """
+    linked = _linked_rows(docs, percent, id_col, text_col, named_only=True)
+    least = linked.groupBy("component").agg(F.min("id").alias("least"))
+    component = F.when(F.col("id").isNotNull(), F.coalesce("least", "id"))
+    return linked.join(least, "component", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group of linked ones, with all its columns.
+
+    The smallest id stays, and one without an id only where no other is left.  Each row is judged by
+    its own text, whatever id it shares; of rows equal in id and text one stays.  Texts without
+    words are linked with nothing and all stay.
+    """
+    linked = _linked_rows(docs, 75, id_col, text_col, named_only=False).where("n > 0").checkpoint()
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = linked.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.row").alias("row"), F.lit(True).alias("stays"))
+    rows = linked.join(first, "row", "left").groupBy("id", "print").agg(F.max("stays").alias("stays"), F.count("row").alias("times")).checkpoint()
+
+    def matching(table: DataFrame) -> list[Column]:
+        return [F.col(id_col).cast("long").eqNullSafe(table["id"]), _print(text_col) == table["print"]]
+
+    special = rows.where("stays is null or times > 1").select("id", "print")
+    kept = docs.join(special, matching(special), "left_anti")
+    repeated = rows.where("stays and times > 1").select("id", "print")
+    if repeated.isEmpty():
+        return kept
+    copies = docs.join(repeated, matching(repeated), "left_semi")
+    place = F.row_number().over(Window.partitionBy(id_col, text_col).orderBy(F.lit(0)))
+    return kept.unionByName(copies.select("*", place.alias("place among copies")).where("`place among copies` = 1").select(*docs.columns))
+
+
+def _print(text_col: str) -> Column:
+    """Tells rows that share an id apart."""
+    return F.coalesce(F.xxhash64(text_col), F.lit(0))
+
+
+def _linked_rows(docs: DataFrame, percent: int, id_col: str, text_col: str, named_only: bool) -> DataFrame:
+    """Each row's ``id``, ``print`` of its text, number (``row``), set size ``n``, and ``component``: the smallest row number that links lead to.
+
+    Rows without words have no component, nor have rows without an id if ``named_only``.
+    """
     if percent < 75:
         raise ValueError("the keys are made for a similarity of 75 percent or more")
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = docs.mapInArrow(_sketches, "id long, n long, f1 long, f2 long, keys array<long>").checkpoint()
-    full = sketches.where("id is not null and n > 0")
-    sets = full.groupBy("f1", "f2").agg(F.min(F.struct("id", "n", "keys")).alias("s")).select("f1", "f2", "s.*")
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), _print(text_col).alias("print"))
+    sketches = docs.mapInArrow(_sketches, "id long, print long, n long, f1 long, f2 long, keys array<long>")
+    sketches = sketches.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    full = sketches.where("n > 0 and id is not null" if named_only else "n > 0")
+    sets = full.groupBy("f1", "f2").agg(F.min(F.struct("row", "id", "print", "n", "keys")).alias("s")).select("f1", "f2", "s.*")
 
-    keys = sets.select("id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("b"), F.count("id").alias("times")).where("times > 1")
-    groups = components(keys.join(shared, "key").select(F.col("id").alias("a"), "b"))
+    keys = sets.select("row", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("row").alias("b"), F.count("row").alias("times")).where("times > 1")
+    groups = components(keys.join(shared, "key").select(F.col("row").alias("a"), "b"))
 
-    sized = groups.join(sets.select(F.col("id").alias("node"), "n"), "node")
+    sized = groups.join(sets.select(F.col("row").alias("node"), "id", "print", "n"), "node")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / GROUP_RUNS).cast("int").alias("blocks"), F.sum("n").alias("runs"))
     tasks = max(1, int((blocks.agg(F.sum("runs")).first()[0] or 0) / GROUP_RUNS * 8))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("row"), F.col("blocks"))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    members = groups.join(blocks, "component").select(F.col("node").alias("id"), "component", "blocks")
-    dealt = docs.join(members, "id").select("id", "text", "component", "blocks", others)
+    members = sized.join(blocks, "component").select(F.col("node").alias("row"), F.col("id").alias("of"), F.col("print").alias("text_print"), "component", "blocks")
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("print") == F.col("text_print"))
+    dealt = docs.join(members, same).select("row", "text", "component", "blocks", others)
     pair = F.struct(F.least(own, "other"), F.greatest(own, "other"))
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.xxhash64("component", pair))
-    links = dealt.select(task.alias("task"), "component", "id", "text").groupBy("task")
+    links = dealt.select(task.alias("task"), "component", F.col("row").alias("id"), "text").groupBy("task")
     found = components(links.applyInArrow(lambda rows: _links(rows, percent), "a long, b long"))
 
-    of_set = sets.select("f1", "f2", F.col("id").alias("node")).join(found, "node", "left").select("f1", "f2", F.coalesce("component", "node").alias("component"))
-    joined = sketches.join(of_set, ["f1", "f2"], "left")
-    linked = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return joined.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), linked.alias("component_id"))
-
-
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One document of each component, the one with the smallest id, with all its columns.
-
-    Rows with a null id take part with numbers above all ids, saved as a checkpoint.
-    """
-    nameless = docs.where(F.col(id_col).isNull())
-    if not nameless.isEmpty():
-        ensure_checkpoint_dir(docs.sparkSession)
-        key, number = f"{id_col} or number", F.col(id_col).cast("long")
-        above = (docs.agg(F.max(number)).first()[0] or 0) + 1
-        numbered = nameless.withColumn(key, F.monotonically_increasing_id() + F.lit(above)).checkpoint()
-        named = docs.where(F.col(id_col).isNotNull()).withColumn(key, number)
-        return without_near_duplicates(named.unionByName(numbered), key).select(*docs.columns)
-    linked = link_near_duplicates(docs, id_col=id_col)
-    return docs.join(linked.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct(), id_col, "left_anti")
+    of_set = sets.select("f1", "f2", F.col("row").alias("node")).join(found, "node", "left").select("f1", "f2", F.coalesce("component", "node").alias("component"))
+    component = F.when(F.col("id").isNotNull() | F.lit(not named_only), F.col("component"))
+    return sketches.join(of_set, ["f1", "f2"], "left").select("id", "print", "row", "n", component.alias("component"))
 
 
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,8 +162,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     keys[:, band] = pair_hash((least[0] << np.uint64(32)) | least[1], (least[2] << np.uint64(8)) | np.uint64(band))
             at = np.concatenate(([0], np.cumsum(sizes > 0))) * BANDS
             listed = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(keys.reshape(-1).view(np.int64)))
-            columns = [batch.column(0).slice(first_text, n), pa.array(sizes), *map(pa.array, prints.view(np.int64)), listed]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "f1", "f2", "keys"])
+            columns = [batch.column(0).slice(first_text, n), batch.column(2).slice(first_text, n), pa.array(sizes), *map(pa.array, prints.view(np.int64)), listed]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "print", "n", "f1", "f2", "keys"])
 
 
 def _links(rows: pa.Table, percent: int) -> pa.Table:

@@ -70,3 +70,13 @@ def test_near_copies_without_an_id_go(spark):
     found = kept.collect()
     assert kept.columns == ["doc_id", "text"]
     assert sorted((r.doc_id or 0, (r.text or "-")[0]) for r in found) == [(0, "-"), (0, "b"), (0, "c"), (7, "a")]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    one, other = (" ".join(f"{topic}{i}" for i in range(60)) for topic in "ab")
+    rows = [(3, one, 1), (5, one + " end", 1), (5, other, 1), (8, other + " x", 1), (9, "c d e", 1), (9, "c d e", 2), (9, "", 1), (9, "", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int").repartition(3)
+    linked = sorted((r.doc_id, r.component_id) for r in link_near_duplicates(docs).collect())
+    assert linked == [(3, 3), (5, 3), (5, 5), (8, 5), (9, 9), (9, 9), (9, 9), (9, 9)]
+    kept = sorted((r.doc_id, r.text) for r in without_near_duplicates(docs).collect())
+    assert kept == [(3, one), (5, other), (9, ""), (9, ""), (9, "c d e")]
