@@ -8,9 +8,9 @@ accepts words within one edit of a term of five letters or more; shorter terms
 must match exactly.  Its states are worked out when first met and remembered,
 so most words are turned down after two or three letters.
 
-**Context.**  Each hit is scored in a window of words around it: a hit between
-quotation marks or beside a verb of reporting counts as quotation, one that
-addresses somebody as abuse.  A logistic model weighs these sums.
+**Context.**  Each hit is scored in a window of words around it: a hit inside a
+quotation (from one mark to the next on its line) or beside a verb of reporting counts as
+quotation, one that addresses somebody as abuse.  A logistic model weighs these sums.
 
 Lexicon and model are fitted on at most ``max_training`` labelled documents,
 chosen by a hash of their ids.  The score reads every text whole.
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +32,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 WORD = re.compile(r"[^\W\d_]+")
 WINDOW = 5
 FUZZY_FROM = 5
-MAX_TERMS = 2_000
-QUOTES = re.compile("[\"“”„«»]")
+QUOTATION = re.compile("[\"“”„«»][^\"“”„«»\n]*[\"“”„«»]")
 REPORTING = frozenset("said says wrote quoted called word sagte schrieb wort dit écrit mot dijo escribió palabra".split())
 ADDRESS = frozenset("you your yourself du dich dein ihr tu toi ton vous tú te usted eres".split())
 
@@ -83,7 +83,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _learned_terms(sample: DataFrame) -> dict[str, float]:
-    """The words that tell toxic from clean best, with their log odds; at most ``MAX_TERMS``."""
+    """All words that tell toxic from clean, with their log odds; the sample's size bounds them."""
     clean, toxic = (sample.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
     if not clean or not toxic:
         return {}
@@ -91,8 +91,7 @@ def _learned_terms(sample: DataFrame) -> dict[str, float]:
     counts = words.where(F.length("word") > 2).groupBy("word").agg(F.count_if(F.col("label") == 1).alias("t"), F.count_if(F.col("label") == 0).alias("c"))
     odds = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1))
     telling = counts.where((F.col("t") >= 3) & (odds > math.log(8))).select("word", odds.alias("odds"))
-    rows = telling.orderBy(F.desc(F.col("odds") * F.sqrt("t")), "word").limit(MAX_TERMS).collect()
-    return {r.word: r.odds for r in rows}
+    return {r.word: r.odds for r in telling.orderBy("word").collect()}
 
 
 def _fitted(sample: DataFrame, terms: dict[str, float]) -> np.ndarray:
@@ -189,15 +188,16 @@ class Matcher:
         exact = near = quoted = addressed = densest = 0.0
         if hits:
             lower = text.lower()
-            spans = [(m.start(), m.end()) for m in WORD.finditer(lower)]
+            begins = [m.start() for m in WORD.finditer(lower)]
+            quotations = [m.span() for m in QUOTATION.finditer(lower)]
             recent: list[tuple[int, float]] = []
             for i, word in enumerate(words):
                 if word not in hits:
                     continue
                 term, same = hits[word]
                 weight, around = self.weight[term], words[max(0, i - WINDOW) : i + WINDOW + 1]
-                before, after = lower[spans[max(0, i - WINDOW)][0] : spans[i][0]], lower[spans[i][1] : spans[min(len(spans) - 1, i + WINDOW)][1]]
-                if (QUOTES.search(before) and QUOTES.search(after)) or not REPORTING.isdisjoint(around):
+                last = bisect_right(quotations, (begins[i], len(lower))) - 1
+                if (last >= 0 and begins[i] < quotations[last][1]) or not REPORTING.isdisjoint(around):
                     quoted += weight
                 elif same:
                     exact += weight

@@ -63,3 +63,12 @@ def test_quotation_weighs_less_than_abuse(spark):
     assert found[92].score > found[91].score == found[90].score
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
     assert score_toxicity(docs.limit(0), labels).collect() == []
+
+
+def test_only_words_inside_a_quotation_are_quoted():
+    matcher = Matcher({"scumbag": 2.0})
+    exact, quoted = (lambda text: matcher.features(text)[0]), (lambda text: matcher.features(text)[2])
+    for text in ('"fine" he went scumbag and left "good"', 'one "a b\nscumbag here" more', "scumbag"):
+        assert exact(text) > 0 == quoted(text)
+    for text in ('they heard "a scumbag he is" there', "„scumbag“ stand da", "«un scumbag» là"):
+        assert quoted(text) > 0 == exact(text)
