@@ -10,8 +10,10 @@ any item whole, and each passage is a query.  Block-max WAND skips items whose
 best possible score stays below the threshold; passages whose runs together
 could not reach it are dropped before that, for a whole batch at once.
 
-**Check.**  An item counts as found if the passage also covers enough of its
-question and of its answer.  Case, punctuation and white space do not matter, by
+**Check.**  An item counts as found if a stretch of text about twice as long as the
+item itself has enough of its weight, of its question and of its answer.  An item of
+fewer than ``SHORT`` words may be an everyday phrase, so all of it must stand there as a
+sentence, line or quotation of its own.  Case, punctuation and white space do not matter, by
 Unicode's rules.  Scripts that put no spaces between words, such as Chinese and
 Thai, are cut into overlapping runs of ``CHARS`` characters, which count as words.
 
@@ -37,15 +39,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.llm.words import SOLID, as_bytes, split_words, windows, word_chunks
+from caudal.llm.words import SOLID, Words, as_bytes, split_words, windows, word_chunks
 
 RUN = 3
 CHARS = 4
+SHORT = 6
 BLOCK = 32
 PART_ITEMS = 20_000
 PART_BYTES = 32 << 20
 K1, B = 1.2, 0.75
 
+ENDS = frozenset(b'.!?:;"\n\r')
 LETTERS = SOLID.copy()
 LETTERS[:128] = False
 for _range in (range(48, 58), range(65, 91), range(97, 123)):
@@ -201,6 +205,11 @@ class Index:
             postings[run] = [(i, weight * impact) for i, impact in entries]
             for i, impact in postings[run]:
                 total[i] += impact
+        self.weights: list[dict[int, float]] = [{} for _ in runs_of]
+        for run, entries in postings.items():
+            for i, impact in entries:
+                self.weights[i][run] = impact / total[i]
+        self.lengths = [len(runs) + RUN - 1 for runs in runs_of]
         self.postings = {run: ([i for i, _ in entries], [x / total[i] for i, x in entries]) for run, entries in postings.items()}
         self.block_max = {run: [max(impacts[at : at + BLOCK]) for at in range(0, len(impacts), BLOCK)] for run, (_, impacts) in self.postings.items()}
         self.runs = np.array(sorted(self.postings), dtype=np.uint64)
@@ -228,24 +237,61 @@ class Index:
             passage = place // step
             key = (text << 32) + passage
             key = np.concatenate((key, key[passage > 0] - 1))
-            known = np.concatenate((known, known[passage > 0]))
+            known, spot = np.concatenate((known, known[passage > 0])), np.concatenate((at, at[passage > 0]))
             keys, inverse = np.unique(key, return_inverse=True)
             likely = np.bincount(inverse, self.most[known], len(keys)) >= threshold
             chosen = likely[inverse]
             order = np.lexsort((known[chosen], inverse[chosen]))
-            owner, known = inverse[chosen][order], known[chosen][order]
+            owner, known, spot = inverse[chosen][order], known[chosen][order], spot[chosen][order]
             bounds = np.flatnonzero(np.diff(owner, prepend=-1, append=-1))
             best: dict[tuple[int, int], tuple] = {}
             for lo, hi in zip(bounds, bounds[1:], strict=False):
-                query = set(self.runs[known[lo:hi]].tolist())
-                row, start = int(keys[owner[lo]] >> 32), int(keys[owner[lo]] & 0xFFFFFFFF) * step
-                for i, score in self._above(sorted(query), threshold):
-                    overlaps = [len(x & query) / len(x) if x else 1.0 for x in (self.questions[i], self.answers[i])]
-                    if min(overlaps) >= min_overlap and score > best.get((row, i), (0,))[0]:
-                        best[row, i] = (score, *overlaps, start)
+                hits = self.runs[known[lo:hi]].tolist()
+                row = int(keys[owner[lo]] >> 32)
+                for i, _ in self._above(sorted(set(hits)), threshold):
+                    own = sorted((place, run) for place, run in zip(spot[lo:hi].tolist(), hits, strict=True) if run in self.weights[i])
+                    score, question, answer, start = self._best_stretch(i, own, words)
+                    if score >= threshold - 1e-9 and min(question, answer) >= min_overlap and score > best.get((row, i), (0,))[0]:
+                        best[row, i] = (score, question, answer, start - int(words.first[row]))
             for (row, i), found in sorted(best.items()):
                 yield first_text + row, (self.items[i], *found)
 
+    def _best_stretch(self, i: int, hits: list[tuple[int, int]], words: Words) -> tuple[float, float, float, int]:
+        """Score, question and answer overlap and first word of the stretch that has most of item ``i``.
+
+        ``hits`` are the places of its runs, in order.  A stretch is up to twice as long as the item.
+        """
+        weights, best, first, inside, score = self.weights[i], (0.0, []), 0, defaultdict(int), 0.0
+        for place, run in hits:
+            score += weights[run] * (not inside[run])
+            inside[run] += 1
+            while place - hits[first][0] > 2 * self.lengths[i]:
+                gone = hits[first][1]
+                inside[gone] -= 1
+                score -= weights[gone] * (not inside[gone])
+                first += 1
+            if score > best[0] + 1e-12:
+                best = (score, (first, place))
+        if self.lengths[i] < SHORT:
+            return self._standing_alone(i, hits, words)
+        start, end = hits[best[1][0]][0], best[1][1]
+        found = {run for place, run in hits if start <= place <= end}
+        overlaps = [len(x & found) / len(x) if x else 1.0 for x in (self.questions[i], self.answers[i])]
+        return min(1.0, best[0]), *overlaps, start
+
+    def _standing_alone(self, i: int, hits: list[tuple[int, int]], words: Words) -> tuple[float, float, float, int]:
+        """1 for a short item that is somewhere a whole sentence, line or quotation, else 0."""
+        places = dict.fromkeys(place for place, _ in hits)
+        size = self.lengths[i]
+        for start in places:
+            if all(start + k in places for k in range(size - RUN + 1)):
+                end = start + size
+                before = bytes(words.data[words.end[start - 1] if start else 0 : words.begin[start]])
+                after = bytes(words.data[words.end[end - 1] : words.begin[end] if end < len(words.begin) else len(words.data)])
+                if (start in words.first or not ENDS.isdisjoint(before)) and (end in words.first or not ENDS.isdisjoint(after)):
+                    return 1.0, 1.0, 1.0, start
+        return 0.0, 0.0, 0.0, 0
+
     def _above(self, query: list[int], threshold: float) -> Iterator[tuple[int, float]]:
         """Block-max WAND: all items that score at least ``threshold`` for the runs of a passage."""
         slack = threshold - 1e-9

@@ -2,7 +2,7 @@ import random
 import unicodedata
 
 from caudal.llm import decontamination
-from caudal.llm.decontamination import Index, find_benchmark_items, without_benchmark_items
+from caudal.llm.decontamination import Index, _runs, find_benchmark_items, without_benchmark_items
 
 
 def made_up(dice, n):
@@ -78,3 +78,43 @@ def test_block_max_wand_returns_all_items_above_the_threshold():
                 scores[i] = scores.get(i, 0) + impact
         for threshold in (0.1, 0.3, 0.6):
             assert {i for i, _ in index._above(query, threshold)} == {i for i, s in scores.items() if s >= threshold - 1e-9}
+
+
+def test_scattered_fragments_and_everyday_phrases_are_no_copies(spark):
+    """One very long item must not make the others easy to find; a phrase in running text is no short item."""
+    dice = random.Random(9)
+    filler, item = made_up(dice, 3_000), "where does the longest river end now"
+    items = [(1, item), (2, " ".join(made_up(dice, 3_000))), (3, "one of the"), (4, "what is it")]
+    pieces = [" ".join(item.split()[at : at + 3]) for at in range(5)]
+    scattered = " ".join(" ".join(filler[500 * i : 500 * i + 500]) + " " + piece for i, piece in enumerate(pieces))
+    docs = [(1, scattered), (2, f"{scattered} {item}"), (3, "this is one of the best, what is it you say"), (4, "so.\nWhat is it?\nnothing"), (5, "one of the")]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(2, 1), (4, 4), (5, 3)]
+
+
+def test_matches_a_search_of_every_stretch(spark):
+    """Items found are those of which some stretch of a text holds enough, by trying every stretch."""
+    dice = random.Random(21)
+    items = [" ".join(made_up(dice, dice.randint(6, 25))) for _ in range(30)]
+    docs = []
+    for _ in range(120):
+        words = dice.choice(items).split()
+        part = words[: max(3, int(len(words) * dice.random() * 1.2))]
+        docs.append(" ".join(made_up(dice, dice.randint(0, 50)) + part + made_up(dice, dice.randint(0, 50))))
+    index = Index([(i, text, None) for i, text in enumerate(items)])
+
+    def runs(words):
+        return _runs(" ".join(words)).tolist()
+
+    expected = set()
+    for d, text in enumerate(docs):
+        words = text.split()
+        for i, item in enumerate(items):
+            size = 2 * len(item.split()) + 3
+            for at in range(max(1, len(words) - size + 1)):
+                held = set(runs(words[at : at + size])) & set(index.weights[i])
+                overlaps = [len(x & held) / len(x) for x in (index.questions[i], index.answers[i])]
+                if sum(index.weights[i][r] for r in held) >= 0.5 and min(overlaps) >= 0.5:
+                    expected.add((d, i))
+    found = find_benchmark_items(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and 10 < len(expected) < 120
