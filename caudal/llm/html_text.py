@@ -50,17 +50,18 @@ UNNAMED = frozenset("html body main article".split())
 #: A class or id tells something if all its parts, split at hyphens and the like, are known words.
 CONTENT_WORDS = frozenset("article content entry main post story text body".split())
 COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
-OTHER_WORDS = COMMENT_WORDS | frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent contentinfo cookie cookies footer gdpr login masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo promos promotion related search share sharing sidebar signup social sponsor sponsored "
+#: Words that no article bears, whatever its length.
+CERTAIN_WORDS = frozenset("ad ads advert adverts advertisement advertising consent cookie cookies gdpr newsletter sponsored".split())
+OTHER_WORDS = COMMENT_WORDS | CERTAIN_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs contentinfo footer login masthead menu modal nav navbar navigation notice pagination popup promo promos promotion related search share sharing sidebar signup social sponsor "
     "sponsors subscribe tag tags toolbar widget widgets".split()
 )
 FILLERS = frozenset("area bar bottom box button buttons container footer form global inner left links list nav outer page primary right secondary section site top wrap wrapper".split())
 SITE_HEADERS = frozenset(("header", "site-header", "main-header", "global-header", "top-header"))
 
-#: What a block is inside of: the first two come from class and id words, the others from elements.
-NAMED_CONTENT, NAMED_OTHER, COMMENTS, CONTENT, OTHER, ASIDE = range(1, 7)
-NAMED_COST = 3.0
+#: What a block is inside of: the first four come from class and id words and forms, the others from elements.
+NAMED_CONTENT, NAMED_OTHER, CERTAIN, COMMENTS, CONTENT, OTHER, ASIDE = range(1, 8)
+NAMED_COST, CERTAIN_COST = 3.0, 8.0
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
@@ -94,6 +95,10 @@ def main_text(page: str) -> str:
     # Menus and the like say nothing about the text next to them, so they take no part in the cut.
     blocks = [block for block in _blocks(page) if block[1] < OTHER]
     marked = any(kind == CONTENT for _, kind, _, _ in blocks)
+    sure = sum(len(text) for _, kind, text, _ in blocks if kind in (CERTAIN, COMMENTS))
+    if not marked and 2 * sure > sum(len(text) for _, _, text, _ in blocks):
+        # A form or a misleading name around most of the page, and nothing that says where else the text would be.
+        blocks = [(container, NAMED_OTHER if kind == CERTAIN else kind, text, linked) for container, kind, text, linked in blocks]
     nodes = [(container, *_costs(kind, len(text), linked, marked)) for container, kind, text, linked in blocks]
     return "\n".join(text for (_, _, text, _), keep in zip(blocks, _content_side(nodes), strict=True) if keep)
 
@@ -172,8 +177,10 @@ def _kind(tag: str, attributes: str, around: int) -> int:
     named = 0
     if attributes and tag not in UNNAMED:
         named = max((_named(x) for names in NAMES.findall(attributes) for x in "".join(names).split()), default=0)
-    if tag == "form" and around in (CONTENT, NAMED_CONTENT):  # elsewhere a form may hold the whole page
-        named = max(named, NAMED_OTHER)
+    if tag == "form":
+        named = max(named, CERTAIN)
+    if around in (CERTAIN, COMMENTS):
+        return max(around, named)
     return around if named == 0 or named == NAMED_CONTENT and around else named
 
 
@@ -187,21 +194,26 @@ def _named(name: str) -> int:
         return 0
     if not COMMENT_WORDS.isdisjoint(parts):
         return COMMENTS
+    if not CERTAIN_WORDS.isdisjoint(parts):
+        return CERTAIN
     return NAMED_OTHER if not OTHER_WORDS.isdisjoint(parts) else 0 if CONTENT_WORDS.isdisjoint(parts) else NAMED_CONTENT
 
 
 def _costs(kind: int, size: int, linked: int, marked: bool) -> tuple[float, float]:
     """Cost of calling a block boilerplate, and of calling it content.
 
-    Content elements all but decide; class words count as much as ``NAMED_COST`` hundred
-    characters of prose, so long text outweighs a misleading name.  If the page
+    Content elements all but decide, and so do forms and the names of comments, adverts and
+    the like; other class words count as much as ``NAMED_COST`` hundred characters of
+    prose, so long text outweighs a misleading name.  If the page
     has marked its content (``marked``), short text elsewhere is less likely to be some.
     """
     if kind == CONTENT:
-        return 8.0, 0.0
+        return CERTAIN_COST, 0.0
+    if kind in (CERTAIN, COMMENTS):
+        return 0.0, CERTAIN_COST
     links = min(1.0, linked / size)
     prose = max(10, min(size, 600)) / 100 * (1 - links)
-    return prose + NAMED_COST * (kind == NAMED_CONTENT), marked + 3 * links + NAMED_COST * (kind in (NAMED_OTHER, COMMENTS))
+    return prose + NAMED_COST * (kind == NAMED_CONTENT), marked + 3 * links + NAMED_COST * (kind == NAMED_OTHER)
 
 
 def _content_side(nodes: list[tuple[int, float, float]]) -> list[bool]:

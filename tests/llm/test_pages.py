@@ -1,8 +1,10 @@
 import datetime as dt
+import itertools
+import random
 
 import pytest
 
-from caudal.llm.html_text import extract_main_text, main_text
+from caudal.llm.html_text import _content_side, extract_main_text, main_text
 from caudal.llm.url_filter import filter_urls
 
 PARAGRAPH = "A long paragraph of plain prose that says something about the matter at hand, and goes on for a while. " * 3
@@ -45,6 +47,38 @@ def test_pages_of_short_lines_keep_their_text(lines):
     assert main_text(page) == "\n".join(lines)
 
 
+@pytest.mark.parametrize("size", [50, 552, 5_000])
+@pytest.mark.parametrize("opening", ["<div class='comments'>", "<section id=comment-list class=comment>", "<div class='ad'>", "<div class=cookie-notice>", "<div class='newsletter box'>", "<form>", "<div class='ad'><div class='content'>"])
+def test_comments_adverts_notices_and_forms_of_any_length_go(opening, size):
+    # The block's text is made up for this test.
+    block = f"{opening}<p>{('some words that nobody came to read ' * 200)[:size]}</p>" + "</div>" * opening.count("<div") + "</section>" * opening.count("<section") + "</form>" * opening.count("<form")
+    text = f"{PARAGRAPH.strip()}\nend"
+    article = f"<p>{PARAGRAPH}</p>"
+    assert main_text(f"<article>{article}{block}<p>end</p></article>") == text
+    assert main_text(f"<article>{article}<p>end</p></article>{block}") == text
+    assert main_text(f"<div>{block}{article * 20}</div>").count("A long paragraph") == 60
+
+
+def test_a_form_around_the_whole_page_keeps_its_text():
+    assert main_text(f"<form><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div></form>") == "\n".join([PARAGRAPH.strip()] * 2)
+    assert main_text(f"<form><nav>no</nav><main><p>{PARAGRAPH}</p></main></form>") == PARAGRAPH.strip()
+
+
+def test_the_cut_is_the_cheapest_labelling():
+    dice = random.Random(3)
+    for _ in range(200):
+        nodes = [(dice.randrange(3), dice.choice([0, 0.5, 1, 3, 8]), dice.choice([0, 0.7, 1, 4])) for _ in range(dice.randint(1, 8))]
+        edges, last = [], {}
+        for i, (container, _, _) in enumerate(nodes):
+            edges += [(i - 1, i, 0.5)] * (i > 0) + [(last.get(container), i, 1.0)] * (container in last)
+            last[container] = i
+
+        def cost(keep, nodes=nodes, edges=edges):
+            return sum(other if k else content for k, (_, content, other) in zip(keep, nodes, strict=True)) + sum(w for a, b, w in edges if keep[a] != keep[b])
+
+        assert cost(_content_side(nodes)) == pytest.approx(min(map(cost, itertools.product([False, True], repeat=len(nodes)))))
+
+
 def test_links_between_long_paragraphs_go():
     page = f"<div><p>{PARAGRAPH}</p><p><a href='/'>Read this too</a></p><p>Short.</p><p>{PARAGRAPH}</p></div>"
     assert main_text(page) == f"{PARAGRAPH.strip()}\nShort.\n{PARAGRAPH.strip()}"
