@@ -7,9 +7,10 @@ stopped, and writes through sinks that are exactly-once across retries:
 
 * ingestion appends rows through the file sink, whose commit log ignores a
   retried batch;
-* first-arrival deduplication joins each micro-batch with the lines that
-  earlier batches emitted, read from the output table itself, and saves what
-  is new under its batch id;
+* first-arrival deduplication joins each micro-batch with the lines of the same
+  delivered files that earlier batches emitted, and saves what is new under its
+  batch id.  The output table is its state: rows are stored in order of file, so
+  a batch opens only the row groups of its own files, however long the history;
 * running aggregates run in update mode and write each micro-batch's changed
   rows under its batch id.
 
@@ -92,6 +93,12 @@ def first_arrivals(copies: DataFrame, emitted: DataFrame | None, retention_days:
     return lines.select(*LINE_ID, F.inline(new)).select(*columns)
 
 
+def emitted_before(table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    """What earlier batches emitted of the files in ``batch``; Parquet's statistics keep all other files unread."""
+    files = [r.arquivo for r in batch.select("arquivo").distinct().collect()]
+    return table.where((F.col(BATCH) < batch_id) & F.col("arquivo").isin(files))
+
+
 def dedup_lines(stream: DataFrame, table: str, checkpoint: str, retention_days: int | None = None) -> None:
     """Save the first arrivals of a stream of delivered lines, one folder per micro-batch."""
     saved = StructType([*stream.schema.fields]).add(BATCH, IntegerType())
@@ -99,8 +106,8 @@ def dedup_lines(stream: DataFrame, table: str, checkpoint: str, retention_days:
     def save(batch: DataFrame, batch_id: int) -> None:
         emitted = None
         if batch_id > 0:
-            emitted = batch.sparkSession.read.schema(saved).parquet(table).where(F.col(BATCH) < batch_id)
-        new = first_arrivals(batch, emitted, retention_days)
+            emitted = emitted_before(batch.sparkSession.read.schema(saved).parquet(table), batch, batch_id)
+        new = first_arrivals(batch, emitted, retention_days).repartitionByRange("arquivo", "linha").sortWithinPartitions("arquivo")
         new.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH}={batch_id}"))
 
     query = (

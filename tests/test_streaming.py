@@ -87,3 +87,14 @@ def test_late_first_copy_is_kept(spark):
         _load(spark, landing, f"load{i}", rows)
         out = S.stream_dedup(spark, os.path.join(landing, "*"), schema, run, "dedup", 60)
     assert_same_rows(out.collect(), [("a.csv", 2, _t(100), "x"), ("b.csv", 2, _t(3), "y")])
+
+
+def test_a_batch_reads_only_the_history_of_its_own_files(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/emitted"
+    for i in range(3):
+        rows = [(f"{month:02d}.csv", line, _t(i), "x") for month in range(4 * i, 4 * i + 4) for line in range(50)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{table}/{S.BATCH}={i}")
+    batch = spark.createDataFrame([("05.csv", 7, _t(9), "x"), ("06.csv", 7, _t(9), "x")], SCHEMA)
+    seen = S.emitted_before(spark.read.parquet(table), batch, 3)
+    assert {r.arquivo for r in seen.collect()} == {"05.csv", "06.csv"}
+    assert "In(arquivo" in seen._jdf.queryExecution().executedPlan().toString()
