@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.plans import customer_groups as CG
+from caudal.plans import customer_history as CH
 from caudal.plans import customers as CU
 from caudal.plans import cutoff_risk as CR
 from caudal.plans import delinquency as DL
@@ -23,6 +24,7 @@ from caudal.plans import forecast as FC
 from caudal.plans import identity as ID
 from caudal.plans import incremental_gold as IG
 from caudal.plans import layers as L
+from caudal.plans import load_summaries as LS
 from caudal.plans import matched_totals as MT
 from caudal.plans import model as M
 from caudal.plans import pipeline as P
@@ -498,6 +500,20 @@ def incremental_gold_refresh(spark: SparkSession, source_dir: str, period: str =
     return IG.gold_by_year(spark, root)
 
 
+def customer_history(spark: SparkSession, source_dir: str, period: str = "year") -> DataFrame:
+    """Merge the feeds' loads into the saved customer history; all versions of all customers."""
+    root, ids = T.work_root(spark, source_dir, f"history-{period}"), T.work_root(spark, source_dir, "ids")
+    CH.merge_history(spark, *_feeds(spark, source_dir), root, ids, period)
+    return CH.customer_history(spark, root, ids)
+
+
+def yearly_city_figures(spark: SparkSession, source_dir: str, period: str = "year") -> DataFrame:
+    """Summarize the bill loads not summarized yet; yearly figures per city from the saved summaries."""
+    root = T.work_root(spark, source_dir, f"summaries-{period}")
+    LS.summarize_loads(spark, feeds.consumption_feed(spark, source_dir), root, period)
+    return LS.yearly_city_figures(spark, root)
+
+
 def rejection_rate_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of delivered values that failed to parse, per delivered file."""
     return Q.rejection_rate_by_file(feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir))
