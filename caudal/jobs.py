@@ -17,6 +17,7 @@ from caudal.plans import customer_groups as CG
 from caudal.plans import customer_history as CH
 from caudal.plans import customers as CU
 from caudal.plans import cutoff_risk as CR
+from caudal.plans import cutoff_survival as SV
 from caudal.plans import delinquency as DL
 from caudal.plans import delivery as D
 from caudal.plans import explore as X
@@ -514,6 +515,11 @@ def yearly_city_figures(spark: SparkSession, source_dir: str, period: str = "yea
     return LS.yearly_city_figures(spark, root)
 
 
+def time_to_first_cutoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers without a cutoff by region and time since their first bill."""
+    return SV.time_to_first_cutoff(*_silver(spark, source_dir))
+
+
 def rejection_rate_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of delivered values that failed to parse, per delivered file."""
     return Q.rejection_rate_by_file(feeds.consumption_feed(spark, source_dir), feeds.cutoff_feed(spark, source_dir))
