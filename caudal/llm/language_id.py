@@ -34,6 +34,11 @@ _FOLD[97:123] = range(97, 123)
 _FOLD[65:91] = range(97, 123)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; numerals such as ½ are none."""
+    return any(found[0].isalpha() for found in LETTER.finditer(text))
+
+
 def identify_languages(
     docs: DataFrame,
     learn_from: Column,
@@ -75,7 +80,7 @@ def identify_languages(
                 if names:
                     near = _scaled(_vectors(texts) * weights) @ centroids.T
                     best = near.argmax(axis=1)
-                    letters = np.array([bool(LETTER.search(x.as_py() or "")) for x in texts])
+                    letters = np.array([has_letter(x.as_py() or "") for x in texts], dtype=bool)
                     score = np.where(letters, np.clip(near.max(axis=1), 0, 1), 0.0).astype(float)
                     lang = [names[b // CENTROIDS] if ok and s >= min_similarity else "und" for b, ok, s in zip(best, letters, score, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(lang, pa.string()), pa.array(score)], [*part.schema.names, "lang_pred", "score"])

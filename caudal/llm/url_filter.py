@@ -58,7 +58,7 @@ def filter_urls(captures: DataFrame, history: DataFrame, id_col: str = "page_id"
 
 def url_host(url: Column) -> Column:
     """Host of a URL in lower case, without user, port, ``www.`` and trailing dot."""
-    return F.regexp_extract(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*?)\.?(?::\d*)?(?:[/?#]|$)", 1)
+    return F.regexp_extract(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.-]*:(?!\d))?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*?)\.?(?::\d*)?(?:[/?#]|$)", 1)
 
 
 def possible_entries(url: Column) -> Column:
@@ -66,7 +66,7 @@ def possible_entries(url: Column) -> Column:
     host = url_host(url)
     names = F.split(host, r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(names)), lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
-    path = F.regexp_extract(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?[^/?#]*/([^?#]*)", 1)
+    path = F.regexp_extract(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.-]*:(?!\d))?(?://)?[^/?#]*/([^?#]*)", 1)
     parts = F.filter(F.split(path, "/"), lambda x: x != "")
     below = F.transform(parts, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(parts, F.lit(1), i + 1), "/")))
     return F.filter(F.array_distinct(F.concat(above, below)), lambda x: x.isNotNull() & (x != ""))

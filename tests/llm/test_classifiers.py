@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from caudal.llm.language_id import document_languages, identify_languages
+from caudal.llm.language_id import document_languages, has_letter, identify_languages
 from caudal.llm.toxicity import Matcher, document_toxicity, score_toxicity
 
 
@@ -72,3 +72,7 @@ def test_only_words_inside_a_quotation_are_quoted():
         assert exact(text) > 0 == quoted(text)
     for text in ('they heard "a scumbag he is" there', "„scumbag“ stand da", "«un scumbag» là"):
         assert quoted(text) > 0 == exact(text)
+
+
+def test_numerals_are_no_letters():
+    assert [has_letter(x) for x in ("½ 12 ²_", "½ é", "٣", "漢", "")] == [False, True, False, True, False]

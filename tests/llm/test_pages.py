@@ -3,9 +3,10 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from caudal.llm.html_text import _content_side, extract_main_text, main_text
-from caudal.llm.url_filter import filter_urls
+from caudal.llm.url_filter import filter_urls, possible_entries, url_host
 
 PARAGRAPH = "A long paragraph of plain prose that says something about the matter at hand, and goes on for a while. " * 3
 
@@ -115,3 +116,10 @@ def test_lists_count_as_they_stood_at_fetch_time(spark):
     assert found == {i: (v, v != "block") for i, _, _, v in captures}
     assert filter_urls(table.limit(0), lists).collect() == []
     assert all(r.allowed for r in filter_urls(table, lists.limit(0)).collect())
+
+
+def test_a_port_is_no_host(spark):
+    urls = ["example.com:80/a", "http://example.com:80/a", "example.com/a", "HTTPS://user:1@www.Example.com:8443?x", "//example.com"]
+    rows = spark.createDataFrame([(x,) for x in urls], "url string").select(url_host(F.col("url")), F.element_at(possible_entries(F.col("url")), -1)).collect()
+    assert [r[0] for r in rows] == ["example.com"] * 5
+    assert [r[1] for r in rows][:3] == ["example.com/a"] * 3
