@@ -9,13 +9,16 @@ meet in one grouped aggregation, which combines where the records are read.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Precomposed accented letters of Portuguese text and their base letters,
-# position by position.
-ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
-PLAIN = "aaaaaeeeeiiiiooooouuuucn"
+# Small Latin letters with accents in one character, up to the end of Latin Extended-B and in
+# Latin Extended Additional, and their base letters, position by position.
+_DECOMPOSED = {chr(c): unicodedata.normalize("NFD", chr(c)) for c in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)] if chr(c).islower()}
+ACCENTED = "".join(c for c, parts in _DECOMPOSED.items() if len(parts) > 1 and parts[0].isascii())
+PLAIN = "".join(_DECOMPOSED[c][0] for c in ACCENTED)
 
 # City, neighbourhood and any further directions, split at hyphens beside a space.
 SPACED_LOCALITY = r"(?s)^(.*?)(?:\s+-\s*|\s*-\s+)(.*?)(?:(?:\s+-\s*|\s*-\s+).*)?$"

@@ -143,6 +143,9 @@ def consumption_lateness_correlation(bills: DataFrame, cutoffs: DataFrame) -> Da
     two pairs qualify or a variable is constant.
     """
     x, y, z = F.col("consumo_m3").cast("double"), F.col("valor_conta").cast("double"), F.col("tempo_atraso_dias").cast("double")
+    # Sums of squares lose digits far from zero, so all values are taken from about their mean on.
+    centres = (*bills.agg(F.avg(x), F.avg(y)).first(), *cutoffs.agg(F.avg(z)).first())
+    x, y, z = (value - F.lit(float(round(centre or 0))) for value, centre in zip((x, y, z), centres, strict=True))
     billed = (
         bills.where(x.isNotNull() & y.isNotNull())
         .groupBy(*_bill_key())
