@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.plans import explore as X
@@ -50,18 +50,18 @@ def write_bronze(consumption_feed: DataFrame, cutoff_feed: DataFrame, root: str,
 def write_silver(spark: SparkSession, root: str, fmt: str = T.DEFAULT_FORMAT) -> dict[str, dict]:
     """Save both Silver tables from saved Bronze; returns their NULL audits.
 
-    The audits are computed from the saved Silver tables, a scan of the three
-    (or two) audited columns only.
+    The rows are counted as they are written, so an audit costs no scan of its own.
     """
-    bronze_bills = T.read_saved_table(spark, T.layer_path(root, T.BRONZE, BRONZE_BILLS), fmt)
-    bronze_cuts = T.read_saved_table(spark, T.layer_path(root, T.BRONZE, BRONZE_CUTOFFS), fmt)
-    bills_path = T.layer_path(root, T.SILVER, SILVER_BILLS)
-    cuts_path = T.layer_path(root, T.SILVER, SILVER_CUTOFFS)
-    T.overwrite_table(L.silver_consumption(bronze_bills), bills_path, fmt)
-    T.overwrite_table(L.silver_cutoffs(bronze_cuts), cuts_path, fmt)
-    bill_audit = Q.audit_consumption_nulls(T.read_saved_table(spark, bills_path, fmt)).first()
-    cut_audit = Q.audit_cutoff_nulls(T.read_saved_table(spark, cuts_path, fmt)).first()
-    return {"audit_consumption_nulls": bill_audit.asDict(), "audit_cutoff_nulls": cut_audit.asDict()}
+    audits = {}
+    for name, clean, bronze, silver, columns in (
+        ("audit_consumption_nulls", L.silver_consumption, BRONZE_BILLS, SILVER_BILLS, Q.CONSUMPTION_AUDIT),
+        ("audit_cutoff_nulls", L.silver_cutoffs, BRONZE_CUTOFFS, SILVER_CUTOFFS, Q.CUTOFF_AUDIT),
+    ):
+        counts = Observation(name)
+        rows = clean(T.read_saved_table(spark, T.layer_path(root, T.BRONZE, bronze), fmt)).observe(counts, *Q.null_sums(columns))
+        T.overwrite_table(rows, T.layer_path(root, T.SILVER, silver), fmt)
+        audits[name] = counts.get
+    return audits
 
 
 def write_gold(spark: SparkSession, root: str, fmt: str = T.DEFAULT_FORMAT, symmetric: bool = False, name: str = GOLD) -> str:

@@ -16,32 +16,28 @@ from caudal.operators.lookup import flag_key_match
 from caudal.plans import layers as L
 
 
-def null_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """One row: for each ``output name -> column``, the rows where it is NULL.
+# The audited columns of each Silver table by the name of their count.
+CONSUMPTION_AUDIT = {
+    "total_nulos_consumo_m3": "consumo_m3",
+    "total_nulos_valor_conta": "valor_conta",
+    "total_nulos_data_vencimento": "data_vencimento",
+}
+CUTOFF_AUDIT = {"total_nulos_data_corte": "data_corte", "total_nulos_tempo_atraso_dias": "tempo_atraso_dias"}
 
-    Counts are NULL, not 0, on an empty input, as a SQL ``sum`` gives.
-    """
-    return df.agg(*[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(n) for n, c in columns.items()])
+
+def null_sums(columns: dict[str, str]) -> list[Column]:
+    """For each ``output name -> column``, the rows where it is NULL; NULL, not 0, without rows."""
+    return [F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(n) for n, c in columns.items()]
 
 
 def audit_consumption_nulls(silver_bills: DataFrame) -> DataFrame:
     """Bills whose consumption, bill amount or due date is NULL after cleaning."""
-    return null_counts(
-        silver_bills,
-        {
-            "total_nulos_consumo_m3": "consumo_m3",
-            "total_nulos_valor_conta": "valor_conta",
-            "total_nulos_data_vencimento": "data_vencimento",
-        },
-    )
+    return silver_bills.agg(*null_sums(CONSUMPTION_AUDIT))
 
 
 def audit_cutoff_nulls(silver_cutoffs: DataFrame) -> DataFrame:
     """Cutoffs whose date or days late is NULL after cleaning."""
-    return null_counts(
-        silver_cutoffs,
-        {"total_nulos_data_corte": "data_corte", "total_nulos_tempo_atraso_dias": "tempo_atraso_dias"},
-    )
+    return silver_cutoffs.agg(*null_sums(CUTOFF_AUDIT))
 
 
 def _profile(df: DataFrame, table: str) -> DataFrame:

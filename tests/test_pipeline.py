@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from caudal import jobs
 from caudal.plans import pipeline as P
+from caudal.plans import quality as Q
 from caudal.sources import feeds
+from caudal.sources import tables as T
 from caudal.sources.tables import MissingTableError
 from tests.conftest import data_dir
 
@@ -55,3 +57,14 @@ def test_model_tables_link_to_customers(spark):
         assert table.join(ids, "id_cliente", "left_anti").count() == 0
     bills = jobs.model_bills(spark, source)
     assert bills.count() == bills.select("id_conta").distinct().count()
+
+
+@pytest.mark.parametrize("rows", [None, 0])
+def test_audits_counted_during_the_write_equal_those_of_the_saved_tables(spark, rows):
+    source, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bills, cutoffs = feeds.consumption_feed(spark, source), feeds.cutoff_feed(spark, source)
+    P.write_bronze(*(feed if rows is None else feed.limit(rows) for feed in (bills, cutoffs)), root)
+    audits = P.write_silver(spark, root)
+    for name, audit, table in (("audit_consumption_nulls", Q.audit_consumption_nulls, P.SILVER_BILLS), ("audit_cutoff_nulls", Q.audit_cutoff_nulls, P.SILVER_CUTOFFS)):
+        saved = audit(T.read_saved_table(spark, T.layer_path(root, T.SILVER, table))).first().asDict()
+        assert audits[name] == saved and (None in saved.values()) == (rows == 0)
