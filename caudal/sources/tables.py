@@ -114,21 +114,27 @@ def csv_records(spark: SparkSession, path: str, width: int, encoding: str = "UTF
     return records.select(*columns, F.col("_metadata.file_path").alias("arquivo_csv"), F.monotonically_increasing_id().alias("ordem"))
 
 
-def rows_under_header(records: DataFrame, headers: Sequence[str], names: Sequence[str]) -> DataFrame:
+def first_records(records: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """The place of each file's first record (``ordem``), and whether it is exactly ``headers`` (``certo``)."""
+    is_header = F.col(f"c{len(headers)}").isNull()
+    for i, header in enumerate(headers):
+        is_header = is_header & F.col(f"c{i}").eqNullSafe(F.lit(header))
+    first = records.groupBy("arquivo_csv").agg(F.min(F.struct("ordem", is_header.alias("certo"))).alias("inicio"))
+    return first.select("arquivo_csv", "inicio.*")
+
+
+def rows_under_header(records: DataFrame, headers: Sequence[str], names: Sequence[str], *extra: str) -> DataFrame:
     """The data rows of ``csv_records``, renamed; fails unless every file starts with exactly ``headers``.
 
     Only that first record is dropped: the same text further down is data.  Empty fields become
-    NULL; all other text stays as it is.
+    NULL; all other text stays as it is.  ``extra`` names columns of ``records`` to keep.
     """
-    is_header = F.col(f"c{len(headers)}").isNull()
-    for i, header in enumerate(headers):
-        is_header = is_header & F.col(f"c{i}").eqNullSafe(F.lit(header))
-    first = records.groupBy("arquivo_csv").agg(F.min(F.struct("ordem", is_header.alias("certo"))).alias("inicio")).select("arquivo_csv", "inicio.*")
+    first = first_records(records, headers)
     wrong = first.where(~F.col("certo")).select("arquivo_csv").first()
     if wrong:
         raise FeedLayoutError(f"{wrong[0]}: the header is not {', '.join(headers)}")
     values = [F.when(F.col(f"c{i}") != "", F.col(f"c{i}")).alias(name) for i, name in enumerate(names)]
-    return records.join(first.select("ordem"), "ordem", "left_anti").select(*values)
+    return records.join(first.select("ordem"), "ordem", "left_anti").select(*values, *extra)
 
 
 def csv_scan(
