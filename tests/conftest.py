@@ -28,7 +28,7 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = local_session(cores=4, shuffle_partitions=4, **{"spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
+    session = local_session(cores=4, shuffle_partitions=4, **{"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"), "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
