@@ -31,7 +31,7 @@ from caudal.llm.words import SOLID, as_bytes, owners, pair_hash, split_words
 
 BITMAP_BITS = 1 << 27
 SPARK_BITMAP_BITS = 1 << 15  # bits of one bitmap of Spark's bitmap functions
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 RANKING_PARTS = 100
 UNKNOWN = "und"
 
