@@ -1,6 +1,7 @@
 """Join documents whose sets of five-word runs overlap by Jaccard similarity.
 
-**Method: signature trees.**  Within a group of documents that may be linked,
+**Method: signature trees.**  Two similar sets always share one of their rarest
+runs, so documents that may be linked are first grouped by these.  Within a group
 each has a bitmap of its runs.  A binary tree is built over them whose nodes hold
 the OR of the bitmaps below and the range of set sizes.  Two nodes are compared
 by the largest overlap that any two documents below them can have; only if that
@@ -14,9 +15,10 @@ a thousand comparisons and no link between different components is lost.
    ``BANDS`` keys of three minimum hashes.  Of equal sets one goes on.
 2. Documents that share a key are tied to the key's smallest id.  At a
    similarity of 0.75 a pair shares no key with a probability of 4e-12.
-3. The components of these ties are the groups for the trees.  Small ones share
-   a task; one of more than ``GROUP_RUNS`` runs is cut into blocks, and each pair
-   of blocks is a task of its own.
+3. The components of these ties are compared.  Small ones share a task; one of
+   more than ``GROUP_RUNS`` runs is cut into blocks, and each pair of blocks is a
+   task of its own.  A large component mostly holds chance ties; shared rare runs
+   split it into small groups, and each of these gets a tree.
 4. The components of the links found give the result.
 """
 
@@ -170,13 +172,44 @@ def _links(rows: pa.Table, percent: int) -> pa.Table:
     """Links that connect all linked documents of each component in the task."""
     rows = rows.sort_by([("component", "ascending"), ("id", "ascending")])
     sets = [np.unique(runs[lo:hi]) for _, runs, bounds in _sets(rows["text"]) for lo, hi in zip(bounds, bounds[1:], strict=False)]
-    ids, groups = rows["id"].to_numpy(), rows["component"].to_numpy()
-    bounds = np.flatnonzero(np.diff(groups, prepend=groups[0] - 1, append=groups[-1] + 1)).tolist()
-    links = [(ids[lo + i], ids[lo + j]) for lo, hi in zip(bounds, bounds[1:], strict=False) for i, j in SignatureTree(sets[lo:hi]).links(percent)]
+    ids, groups = rows["id"].to_numpy(), groups_by_rare_runs(sets, rows["component"].to_numpy(), percent)
+    order = np.argsort(groups, kind="stable")
+    bounds = np.flatnonzero(np.diff(groups[order], prepend=-1, append=len(ids))).tolist()
+    members = [order[lo:hi] for lo, hi in zip(bounds, bounds[1:], strict=False) if hi - lo > 1]
+    links = [(ids[own[i]], ids[own[j]]) for own in members for i, j in SignatureTree([sets[k] for k in own]).links(percent)]
     a, b = zip(*links, strict=True) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def groups_by_rare_runs(sets: list[np.ndarray], component: np.ndarray, percent: int) -> np.ndarray:
+    """A group number for each set; similar sets of one component are in one group.
+
+    Of a set of n runs, a similar one has at least ``percent`` of n.  So if each set lists its rarest
+    runs, one more than it may lack, similar sets have a listed run in common.
+    """
+    sizes = np.array([len(x) for x in sets], dtype=np.int64)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, run, times = np.unique(np.concatenate(sets) ^ mix(component.astype(np.uint64))[owner], return_inverse=True, return_counts=True)
+    rarest_first = np.lexsort((run, times[run], owner))
+    place = np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    listed = rarest_first[place <= (sizes - (percent * sizes + 99) // 100)[owner]]
+    listed = listed[times[run[listed]] > 1]
+    listed = listed[np.argsort(run[listed], kind="stable")]
+    owner, run = owner[listed], run[listed]
+    first = np.flatnonzero(np.diff(run, prepend=-1))
+    holders = np.diff(first, append=len(run))
+    group = np.arange(len(sets))
+    while len(run):
+        least = np.repeat(np.minimum.reduceat(group[owner], first), holders)
+        joined = group.copy()
+        np.minimum.at(joined, group[owner], least)
+        joined = joined[joined]
+        if (joined == group).all():
+            break
+        group = joined
+    return group
+
+
 class SignatureTree:
     """A binary tree over sets of hashes; a node is a range of ``order``."""
 

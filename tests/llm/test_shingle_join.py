@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from caudal.llm import shingle_join
 from caudal.llm.components import components
 from caudal.llm.shingle_join import link_near_duplicates, without_near_duplicates
@@ -51,6 +53,16 @@ def test_matches_brute_force(spark, monkeypatch):
     assert {r.doc_id for r in without_near_duplicates(docs).collect()} == {c for _, c in expected.values()}
 
 
+def test_rare_runs_split_a_component_of_chance_ties():
+    """Sets that share frequent runs only are apart; similar ones stay together, but not across components."""
+    frequent = list(range(10))
+    sets = [np.array(frequent + list(range(100 * i, 100 * i + 30)), np.uint64) for i in range(1, 40)]
+    sets += [np.append(sets[0], np.uint64(7_000)), np.array(frequent, np.uint64), sets[1]]
+    group = shingle_join.groups_by_rare_runs(sets, np.array([5] * 41 + [6]), 75)
+    assert group[39] == group[0]
+    assert len(set(group)) == 41
+
+
 def test_null_and_equal_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (5, "a b c"), (5, "a b c"), (3, "a b c"), (9, None)], "doc_id long, text string")
     rows = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in link_near_duplicates(docs).collect())
