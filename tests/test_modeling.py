@@ -72,6 +72,15 @@ def test_risk_model_beats_earlier_cuts_on_later_months(spark):
     assert _area_under_curve(rows, "risco") > _area_under_curve(rows, "cortes_anteriores")
 
 
+def test_risk_scores_are_plain_columns(spark):
+    bills = spark.createDataFrame([_bill(m, "10", name) for m in range(1, 10) for name in ("ana", "bia")], BILLS)
+    cuts = [("ana", 9, dt.date(2024, m, 20), "efetivado", "rioclaro", "alto") for m in (2, 4, 5, 6)]
+    scored = CR.cutoff_risk_evaluation(bills, spark.createDataFrame(cuts, CUTOFFS))
+    assert "UDF" not in scored._jdf.queryExecution().executedPlan().toString()
+    july = {r.nome_cliente: r.risco for r in scored.where("mes = '2024-07-01'").collect()}
+    assert 0 <= july["bia"] < 0.5 < july["ana"] <= 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_customer_groups_are_balanced_and_tighter_than_quartiles(spark, scale):
     rows = jobs.customer_clusters_profile(spark, data_dir(scale)).collect()
