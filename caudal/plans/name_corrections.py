@@ -43,7 +43,8 @@ def customer_name_corrections(silver_bills: DataFrame, silver_cutoffs: DataFrame
     unknown = cut.join(billed, KEY, "left_anti")
     nearby = billed.join(unknown.select("cidade", "bairro").distinct(), ["cidade", "bairro"], "left_semi").withColumnRenamed("nome_cliente", "sugestao")
     forms = [rows.select("*", F.explode(shortened(F.col(name))).alias("forma")) for rows, name in ((unknown, KEY[0]), (nearby, "sugestao"))]
-    pairs = forms[0].join(forms[1], ["cidade", "bairro", "forma"]).select(*KEY, "sugestao").distinct()
+    # A name has hundreds of forms, which Spark's size estimate leaves out: broadcasting them could fill the driver.
+    pairs = forms[0].hint("merge").join(forms[1], ["cidade", "bairro", "forma"]).select(*KEY, "sugestao").distinct()
     near = pairs.withColumn("distancia", F.levenshtein("nome_cliente", "sugestao")).where(F.col("distancia") <= MOST_EDITS)
     by_distance = near.groupBy(*KEY, "distancia").agg(F.min("sugestao").alias("sugestao"), F.count(F.lit(1)).alias("candidatos"))
     nearest = by_distance.groupBy(*KEY).agg(F.min(F.struct("distancia", "sugestao", "candidatos")).alias("melhor"))

@@ -41,6 +41,14 @@ def test_corrections_match_a_comparison_of_all_names(spark):
     assert {tuple(r[:3]): tuple(r[3:]) for r in found.collect()} == expected and len(expected) > 8
 
 
+def test_shortened_names_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([("ana lima", "anil", "centro")], "nome_cliente string, cidade string, bairro string").write.parquet(f"{tmp_path}/bills")
+    bills = spark.read.parquet(f"{tmp_path}/bills")
+    cuts = bills.withColumnsRenamed({"cidade": "cidade_corte_derivada", "bairro": "bairro_corte_derivado"})
+    plan = customer_name_corrections(bills, cuts)._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "Join" in line and "forma#" in line and "SortMergeJoin" not in line] == []
+
+
 def test_survival_counts_customers_not_cut_so_far(spark):
     source, last = data_dir("sf0.001"), dt.date(2024, 12, 31)
     bills, cutoffs = L.silver_consumption(feeds.consumption_feed(spark, source)), L.silver_cutoffs(feeds.cutoff_feed(spark, source))
