@@ -466,9 +466,9 @@ def cutoff_risk_model_evaluation(spark: SparkSession, source_dir: str) -> DataFr
 
 def delinquency_factors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cutoff rate and lateness of bills by region, consumption and amount."""
-    return DL.delinquency_factors(
-        _dedup_silver_bills(spark, source_dir), _dedup_silver_cutoffs(spark, source_dir), feeds.cutoff_orders(spark, source_dir)
-    )
+    bills = _dedup_silver_bills(spark, source_dir, "regiao", "consumo_m3", "valor_conta")
+    cutoffs = _dedup_silver_cutoffs(spark, source_dir, "status_corte", "tempo_atraso_dias")
+    return DL.delinquency_factors(bills, cutoffs, feeds.cutoff_orders(spark, source_dir))
 
 
 def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:

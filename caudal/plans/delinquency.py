@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from caudal.operators.ranking import quantile_cuts, quantile_group
 from caudal.plans import delivery as D
 from caudal.plans import layers as L
+from caudal.sources.tables import saved_rows
 
 CARRIED_OUT = "efetivado"
 
@@ -24,6 +25,8 @@ def delinquency_factors(bills: DataFrame, cutoffs: DataFrame, orders: DataFrame)
     consumption and amount; ties share a quartile.  A bill cut by several
     cutoffs counts once, with the longest lateness.
     """
+    # Each measure's quartiles and the report read them.
+    bills = saved_rows(bills.select("arquivo", "linha", "regiao", "consumo_m3", "valor_conta"))
     carried_out = cutoffs.where(F.col("status_corte") == CARRIED_OUT).select(
         F.col("arquivo").alias("arquivo_corte"), F.col("linha").alias("linha_corte"), "tempo_atraso_dias"
     )
