@@ -436,12 +436,12 @@ def model_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def consumption_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consumption forecast per city for the three months after the latest one."""
-    return FC.consumption_forecast(_dedup_silver_bills(spark, source_dir))
+    return FC.consumption_forecast(_dedup_silver_bills(spark, source_dir, "cidade", "mes_referencia", "consumo_m3"))
 
 
 def consumption_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecasts of the last half of 2024 beside the true totals."""
-    return FC.consumption_forecast_backtest(_dedup_silver_bills(spark, source_dir))
+    return FC.consumption_forecast_backtest(_dedup_silver_bills(spark, source_dir, "cidade", "mes_referencia", "consumo_m3"))
 
 
 def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

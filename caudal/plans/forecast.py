@@ -62,7 +62,7 @@ def forecast_from(monthly: DataFrame, first: dt.date, horizon: int, keys: tuple[
 
 def consumption_forecast(silver_bills: DataFrame, keys: tuple[str, ...] = ("cidade",), horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Forecast the ``horizon`` months after the latest billing month of the feed."""
-    monthly = monthly_consumption(silver_bills, keys)
+    monthly = monthly_consumption(silver_bills, keys).checkpoint()
     following = monthly.agg(F.add_months(F.max("mes"), 1)).first()[0]
     return forecast_from(monthly, following or BACKTEST_FROM, horizon, keys)
 
@@ -74,7 +74,7 @@ def consumption_forecast_backtest(silver_bills: DataFrame, first: dt.date = BACK
     ``ultimo`` are 0 where the city has no bill, ``previsto`` sees no month from
     ``first`` on.
     """
-    monthly = monthly_consumption(silver_bills)
+    monthly = monthly_consumption(silver_bills).checkpoint()
     known = forecast_from(monthly, first, months).select("cidade", "mes", F.col("consumo_previsto").alias("previsto"))
     real = monthly.where(F.col("mes") >= F.lit(first)).select("cidade", "mes", F.col("consumo").alias("real"))
     last = monthly.where(F.col("mes") == F.add_months(F.lit(first), -1)).select("cidade", F.col("consumo").alias("ultimo"))
