@@ -451,7 +451,8 @@ def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_clusters_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's consumption, bill and lateness with its behaviour group."""
-    return CG.customer_groups(CG.customer_measures(_dedup_silver_bills(spark, source_dir), _silver_cutoffs(spark, source_dir)))
+    bills = _dedup_silver_bills(spark, source_dir, *L.BILL_KEY, "consumo_m3", "valor_conta")
+    return CG.customer_groups(CG.customer_measures(bills, _silver_cutoffs(spark, source_dir)))
 
 
 def cutoff_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
