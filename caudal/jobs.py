@@ -481,7 +481,9 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
 
 def identity_resolution_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resolved identities against the registry numbers that cutoff orders name."""
-    bills, cutoffs = (D.first_arrival(feed) for feed in _feeds(spark, source_dir))
+    bills, cutoffs = _feeds(spark, source_dir)
+    bills = D.first_arrival(bills.select(*feeds.DELIVERY_COLUMNS, *L.BILL_KEY))
+    cutoffs = D.first_arrival(cutoffs.select(*feeds.DELIVERY_COLUMNS, "nome_cliente", "localidade"))
     return ID.identity_resolution_evaluation(bills, cutoffs, feeds.registry(spark, source_dir), feeds.cutoff_orders(spark, source_dir))
 
 
