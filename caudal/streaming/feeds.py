@@ -10,7 +10,7 @@ stopped, and writes through sinks that are exactly-once across retries:
 * first-arrival deduplication joins each micro-batch with the lines of the same
   delivered files that earlier batches emitted, and saves what is new under its
   batch id.  The output table is its state: rows are stored in order of file, so
-  a batch opens only the row groups of its own files, however long the history;
+  a batch reads only the pages of its own files, however long the history;
 * running aggregates run in update mode and write each micro-batch's changed
   rows under its batch id.
 
@@ -67,11 +67,12 @@ def first_arrivals(copies: DataFrame, emitted: DataFrame | None, retention_days:
 
     With ``retention_days``, only emitted rows from that many days before the
     first of ``copies`` on are looked at: older ones can hold nothing back.
+
+    Rows are exchanged once, by line; everything else happens where a line's copies meet.
     """
     columns = copies.columns
     values = [c for c in columns if c not in (*LINE_ID, "recebido_em")]
-    distinct = copies.dropDuplicates([*LINE_ID, "recebido_em"])
-    lines = distinct.groupBy(*LINE_ID).agg(F.array_sort(F.collect_list(F.struct("recebido_em", *values))).alias("__copias"))
+    lines = copies.repartition(*LINE_ID).groupBy(*LINE_ID).agg(F.array_sort(F.collect_set(F.struct("recebido_em", *values))).alias("__copias"))
     if emitted is None:
         lines = lines.withColumn("__ultimo", F.lit(None).cast("timestamp_ntz"))
     else:
@@ -107,7 +108,7 @@ def dedup_lines(stream: DataFrame, table: str, checkpoint: str, retention_days:
         emitted = None
         if batch_id > 0:
             emitted = emitted_before(batch.sparkSession.read.schema(saved).parquet(table), batch, batch_id)
-        new = first_arrivals(batch, emitted, retention_days).repartitionByRange("arquivo", "linha").sortWithinPartitions("arquivo")
+        new = first_arrivals(batch, emitted, retention_days).sortWithinPartitions("arquivo")
         new.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH}={batch_id}"))
 
     query = (

@@ -78,6 +78,13 @@ def test_stream_dedup_without_retention_equals_batch_dedup(spark):
     assert_same_rows(out.collect(), batch.collect())
 
 
+def test_new_lines_are_exchanged_once(spark):
+    copies = spark.createDataFrame([("a.csv", 2, _t(0), "x"), ("a.csv", 2, _t(0), "x"), ("a.csv", 2, _t(5), "x")], SCHEMA)
+    new = S.first_arrivals(copies, None, 60)
+    assert new.count() == 1
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_late_first_copy_is_kept(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = os.path.join(run, "landing")
