@@ -133,3 +133,18 @@ def test_type_profile_goes_by_the_majority(spark):
         ("half", "texto", 4, 0, None),
         ("nothing", "texto", 0, 0, None),
     ]
+
+
+def test_only_headers_are_exchanged(spark):
+    """However large the files are, dropping their headers moves no data row."""
+    path = _write("\n".join([HEADER, *ROWS, HEADER]) + "\n")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df = tables.csv_scan(spark, path, feeds.CUTOFF_HEADERS, feeds.CUTOFF_COLUMNS)
+        assert df.count() == 4
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "FileScan parquet" in plan
