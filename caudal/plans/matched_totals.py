@@ -56,11 +56,11 @@ def _best_per_key(rows: DataFrame, key: list[str], order: list[Column], k: int)
 
 def top_late_heavy_consumers(bills: DataFrame, cutoffs: DataFrame, k: int = R.TOP_K) -> DataFrame:
     """The ``k`` Gold rows with the highest consumption, then longest lateness, from ``k`` rows per key and feed."""
-    heavy = bills.where(F.col("consumo_m3").isNotNull()).select(*L.BILL_KEY, *_bill_key(), "consumo_m3")
+    heavy = bills.where(F.col("consumo_m3").isNotNull()).select(*_bill_key(), "consumo_m3")
     late = cutoffs.where(F.col("tempo_atraso_dias").isNotNull()).select(*_cutoff_key(), "tempo_atraso_dias", "status_corte")
     heavy = _best_per_key(heavy.dropna(subset=_KEY), _KEY, [F.desc("consumo_m3")], k)
     late = _best_per_key(late.dropna(subset=_KEY), _KEY, [F.desc("tempo_atraso_dias"), F.asc_nulls_last("status_corte")], k)
-    return R.top_late_heavy_consumers(heavy.join(late, _KEY), k)
+    return R.top_late_heavy_consumers(heavy.join(late, _KEY).withColumnsRenamed(dict(zip(_KEY, L.BILL_KEY))), k)
 
 
 def avg_consumption_by_neighborhood(bills: DataFrame, cutoffs: DataFrame) -> DataFrame:

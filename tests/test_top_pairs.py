@@ -22,6 +22,15 @@ def test_top_lists_from_the_best_rows_per_key_equal_those_over_all_pairs(spark):
         assert MT.explore_top_consumers(bills_feed, cutoffs_feed, k).collect() == X.explore_top_consumers(joined, k).collect()
 
 
+def test_rows_are_sorted_with_each_column_once(spark, monkeypatch):
+    sorted_columns, best = [], MT._best_per_key
+    monkeypatch.setattr(MT, "_best_per_key", lambda rows, *args: sorted_columns.append(rows.columns) or best(rows, *args))
+    source = data_dir("sf0.001")
+    top = MT.top_late_heavy_consumers(L.silver_consumption(feeds.consumption_feed(spark, source)), L.silver_cutoffs(feeds.cutoff_feed(spark, source)))
+    assert sorted_columns[0] == ["__nome", "__cidade", "__bairro", "consumo_m3"]
+    assert top.columns == ["nome_cliente", "cidade", "bairro", "consumo_m3", "tempo_atraso_dias", "status_corte"]
+
+
 def test_preview_shows_gold_rows(spark):
     source = data_dir("sf0.001")
     bills, cutoffs = L.silver_consumption(feeds.consumption_feed(spark, source)), L.silver_cutoffs(feeds.cutoff_feed(spark, source))
