@@ -3,8 +3,8 @@
 A delivered line is identified by its file name and line number.  The same
 line can be loaded twice (identical rows with one arrival time) or delivered
 again in a later load (same values, later arrival time).  All jobs here are
-hash aggregations keyed by file and line, which combine map-side, so a
-repeated line never gathers more than its copies in one place.
+aggregations keyed by file and line, so a repeated line never gathers more than
+its copies in one place.
 """
 
 from __future__ import annotations
@@ -26,11 +26,15 @@ def first_arrival(feed: DataFrame) -> DataFrame:
     Copies with equal arrival time are identical, so any serves.  Different
     lines with equal values all stay.  Running it on its own output changes
     nothing.
+
+    Rows go to their line first and are sorted only there.  An aggregate that keeps text sorts
+    its rows, and doing so where they are read would take memory for a whole part of a file,
+    though hardly any copies lie in one part.
     """
     cols = feed.columns
     others = [c for c in cols if c not in LINE_ID]
     best = F.min_by(F.struct(*others), F.col("recebido_em")).alias("__first")
-    return feed.groupBy(*LINE_ID).agg(best).select(*LINE_ID, "__first.*").select(*cols)
+    return feed.repartition(*LINE_ID).groupBy(*LINE_ID).agg(best).select(*LINE_ID, "__first.*").select(*cols)
 
 
 def delivered_bills(feed: DataFrame, *columns: str) -> DataFrame:
