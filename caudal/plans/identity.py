@@ -55,10 +55,15 @@ def locality_places(locality: str) -> tuple[Column, Column]:
     return part(1, text), part(2, F.lit(None).cast("string"))
 
 
+def _identity(name: Column | str, city: Column | str, place: Column | str) -> Column:
+    """The identity made of a folded name and folded places."""
+    key = F.regexp_replace(name, " ", "")
+    return F.when(key != "", F.concat_ws("|", key, *[F.coalesce(c, F.lit("")) for c in (city, place)]))
+
+
 def identity(name: Column | str, city: Column | str, place: Column | str) -> Column:
     """The resolved identity of a record as text; NULL without a name."""
-    key = F.regexp_replace(fold_text(name), " ", "")
-    return F.when(key != "", F.concat_ws("|", key, *[F.coalesce(fold_place(c), F.lit("")) for c in (city, place)]))
+    return _identity(fold_text(name), fold_place(city), fold_place(place))
 
 
 def customer_identity_resolution(consumption_feed: DataFrame, cutoff_feed: DataFrame, registry: DataFrame) -> DataFrame:
@@ -73,7 +78,6 @@ def customer_identity_resolution(consumption_feed: DataFrame, cutoff_feed: DataF
     def records(df: DataFrame, name: str, city: Column, place: Column, source: str) -> DataFrame:
         number = F.col("id_cliente") if source == "numeros_cadastro" else F.lit(None).cast("long")
         return df.select(
-            identity(name, city, place).alias("identidade"),
             fold_text(name).alias("nome"),
             fold_place(city).alias("cidade"),
             fold_place(place).alias("bairro"),
@@ -84,15 +88,14 @@ def customer_identity_resolution(consumption_feed: DataFrame, cutoff_feed: DataF
     bills = records(consumption_feed, "nome_cliente", F.col("cidade"), F.col("bairro"), "linhas_conta")
     cuts = records(cutoff_feed, "nome_cliente", *locality_places("localidade"), "linhas_corte")
     registered = records(registry, "nome", F.col("cidade"), F.col("bairro"), "numeros_cadastro")
+    counts = [F.sum(c).alias(c) for c in ("numeros_cadastro", "linhas_conta", "linhas_corte")]
+    # Only numbers are aggregated over single records: the smallest of texts would need them all sorted.
+    spellings = bills.unionByName(cuts).unionByName(registered).groupBy("nome", "cidade", "bairro").agg(F.min("id_cliente").alias("id_cliente"), *counts)
     return (
-        bills.unionByName(cuts)
-        .unionByName(registered)
+        spellings.select(_identity("nome", "cidade", "bairro").alias("identidade"), "*")
         .where(F.col("identidade").isNotNull())
         .groupBy("identidade")
-        .agg(
-            *[F.min(c).alias(c) for c in ("nome", "cidade", "bairro", "id_cliente")],
-            *[F.sum(c).alias(c) for c in ("numeros_cadastro", "linhas_conta", "linhas_corte")],
-        )
+        .agg(*[F.min(c).alias(c) for c in ("nome", "cidade", "bairro", "id_cliente")], *counts)
     )
 
 
