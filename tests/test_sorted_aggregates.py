@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from caudal.plans import cutoff_risk as CR
 from caudal.plans import delivery as D
 from caudal.plans import identity as ID
 
@@ -36,3 +37,14 @@ def test_records_of_one_spelling_are_counted_without_sorting_them(spark, lines):
     rows = {r.identidade: (r.nome, r.id_cliente, r.numeros_cadastro, r.linhas_conta, r.linhas_corte) for r in found.collect()}
     assert rows == {"ana|anil|centro": ("a na", 7, 1, 3, 1), "bia||": ("bia", None, 0, 1, 0)}
     assert "HashAggregate" in _plan(found).rsplit("Union", 1)[0].splitlines()[-2]
+
+
+def test_a_month_counts_its_distinct_dates_without_sets(spark):
+    # Made-up bills and cutoffs of one customer in one month.
+    bill = "nome_cliente string, cidade string, bairro string, data_vencimento date, consumo_m3 double, valor_conta double"
+    bills = spark.createDataFrame([("ana", "anil", "centro", dt.date(2024, 1, d), 1.0 * d, 2.0) for d in (1, 31, 31)], bill)
+    cut = "nome_cliente string, cidade_corte_derivada string, bairro_corte_derivado string, data_corte date, status_corte string, tempo_atraso_dias int"
+    cuts = spark.createDataFrame([("ana", "anil", "centro", dt.date(2024, 1, 31), "efetivado", 40)] * 2, cut)
+    months = CR._activity(bills, cuts)
+    assert [(r.conta, r.corte, r.outro, r.atraso, r.consumo) for r in months.collect()] == [(2, 1, 0, 40.0, 31.0)]
+    assert "ObjectHashAggregate" not in _plan(months)
